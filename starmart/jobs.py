@@ -9,10 +9,15 @@ can be overridden by keyword.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starmart.plans import marts, sales
-from starmart.sources import read_table
+from starmart import streaming
+from starmart.plans import checks, diagnostics, marts, reports, sales, snapshots, updates, warehouse
+from starmart.session import materialize
+from starmart.sources import TableStore, describe_table, preview, read_table, table_path
 
 # Default parameters of the parameterised jobs.
 DEFAULT_STATE_PREFIX = "Kot"
@@ -84,8 +89,6 @@ def dim_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales fact over the cleaned lines and their dimensions."""
-    from starmart.session import materialize
-
     lines = materialize(int_sales(spark, data_dir))
     return marts.fact_sales(lines, marts.build_dimensions(lines))
 
@@ -95,3 +98,334 @@ def locations_by_state_prefix(
 ) -> DataFrame:
     """Destinations whose resolved state starts with ``prefix``."""
     return marts.locations_by_prefix(dim_location(spark, data_dir), prefix)
+
+
+# ------------------------------------------------------------------ reports
+
+
+def _report(fn):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        return fn(int_sales(spark, data_dir))
+
+    job.__doc__ = fn.__doc__
+    job.__name__ = fn.__name__
+    return job
+
+
+daily_sales_summary = _report(reports.daily_sales_summary)
+monthly_category_revenue = _report(reports.monthly_category_revenue)
+revenue_by_state = _report(reports.revenue_by_state)
+top_skus_by_revenue = _report(reports.top_skus_by_revenue)
+cancellation_rate_by_channel = _report(reports.cancellation_rate_by_channel)
+return_rate_by_category = _report(reports.return_rate_by_category)
+b2b_share_by_month = _report(reports.b2b_share_by_month)
+promotion_usage = _report(reports.promotion_usage)
+top_cities_by_state = _report(reports.top_cities_by_state)
+weekday_weekend_sales = _report(reports.weekday_weekend_sales)
+quarter_sales_summary = _report(reports.quarter_sales_summary)
+service_level_mix = _report(reports.service_level_mix)
+fulfilment_status_mix = _report(reports.fulfilment_status_mix)
+size_mix_by_category = _report(reports.size_mix_by_category)
+order_basket_stats = _report(reports.order_basket_stats)
+top_postal_codes = _report(reports.top_postal_codes)
+weekly_revenue_change = _report(reports.weekly_revenue_change)
+running_monthly_revenue = _report(reports.running_monthly_revenue)
+category_rank_by_state = _report(reports.category_rank_by_state)
+status_courier_funnel = _report(reports.status_courier_funnel)
+zero_value_lines = _report(reports.zero_value_lines)
+approx_distinct_orders_by_state = _report(reports.approx_distinct_orders_by_state)
+approx_distinct_skus_by_month = _report(reports.approx_distinct_skus_by_month)
+approx_order_value_quantiles = _report(reports.approx_order_value_quantiles)
+frequent_skus = _report(reports.frequent_skus)
+state_name_variants = _report(diagnostics.state_name_variants)
+dimension_attribute_drift = _report(diagnostics.dimension_attribute_drift)
+order_attribute_conflicts = _report(diagnostics.order_attribute_conflicts)
+postal_code_city_conflicts = _report(diagnostics.postal_code_city_conflicts)
+sku_style_mismatches = _report(diagnostics.sku_style_mismatches)
+
+
+# -------------------------------------------------------------- diagnostics
+
+
+def state_lookup_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lookup codes listed more than once, and the name that wins."""
+    return diagnostics.state_lookup_conflicts(state_lookup(spark, data_dir))
+
+
+def dropped_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows discarded by line de-duplication, with the row kept instead."""
+    return diagnostics.dropped_duplicate_lines(raw_sales(spark, data_dir))
+
+
+def _star(spark: SparkSession, data_dir: str):
+    lines = materialize(int_sales(spark, data_dir))
+    dims = marts.build_dimensions(lines)
+    return lines, dims
+
+
+def surrogate_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hash keys shared by different natural keys, in any dimension or the fact."""
+    lines, dims = _star(spark, data_dir)
+    return diagnostics.surrogate_key_collisions(lines, dims)
+
+
+def fact_missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows with a missing dimension key, per key."""
+    return diagnostics.fact_missing_keys(fact_sales(spark, data_dir))
+
+
+def courier_status_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned lines the fact repeats because of the courier-status rule."""
+    lines = int_sales(spark, data_dir)
+    return diagnostics.courier_status_collisions(lines, marts.dim_order_status(lines))
+
+
+def fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts and totals from raw export to cleaned lines to fact."""
+    lines, dims = _star(spark, data_dir)
+    return diagnostics.fact_reconciliation(raw_sales(spark, data_dir), lines, marts.fact_sales(lines, dims))
+
+
+# ------------------------------------------------------------------ checks
+
+
+def _check_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    raw = raw_sales(spark, data_dir)
+    staged = sales.stage_sales(raw)
+    lines, dims = _star(spark, data_dir)
+    return {
+        "sale_report": raw,
+        "stg_sales": staged,
+        "int_sales": lines,
+        **dims,
+        "fact_sales": marts.fact_sales(lines, dims),
+    }
+
+
+def check_source_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five declared checks on the raw export."""
+    return checks.run_suite("sale_report", {"sale_report": raw_sales(spark, data_dir)})
+
+
+def check_stg_sales_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four declared checks on the staging view."""
+    return checks.run_suite("stg_sales", {"stg_sales": stg_sales(spark, data_dir)})
+
+
+def check_int_sales_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty declared checks on the cleaned lines."""
+    return checks.run_suite("int_sales", {"int_sales": int_sales(spark, data_dir)})
+
+
+def _dim_suite(name: str):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        lines = int_sales(spark, data_dir)
+        return checks.run_suite(name, {name: marts.BUILDERS[name](lines)})
+
+    job.__doc__ = f"The declared checks on {name}."
+    job.__name__ = f"check_{name}_rules"
+    return job
+
+
+check_dim_date_rules = _dim_suite("dim_date")
+check_dim_product_rules = _dim_suite("dim_product")
+check_dim_location_rules = _dim_suite("dim_location")
+check_dim_channel_rules = _dim_suite("dim_channel")
+check_dim_order_status_rules = _dim_suite("dim_order_status")
+
+
+def check_fact_sales_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty-one declared checks on the fact, foreign keys included."""
+    lines, dims = _star(spark, data_dir)
+    return checks.run_suite("fact_sales", {**dims, "fact_sales": marts.fact_sales(lines, dims)})
+
+
+def validate_sales_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All 83 declared checks, one report row each."""
+    return checks.validate(_check_tables(spark, data_dir))
+
+
+def check_source_freshness(
+    spark: SparkSession, data_dir: str, as_of: str = DEFAULT_FRESHNESS_AS_OF
+) -> DataFrame:
+    """Staleness of the raw export at ``as_of``: pass, warn or error."""
+    return checks.source_freshness(raw_sales(spark, data_dir), as_of)
+
+
+# --------------------------------------------------------- loads and builds
+
+
+def load_sale_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the raw export (replacing any earlier load) and return it."""
+    result = warehouse.load_export(TableStore(spark), raw_sales(spark, data_dir))
+    return result.table
+
+
+def describe_sale_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns, types and positions of the loaded export."""
+    return describe_table(raw_sales(spark, data_dir))
+
+
+def preview_sale_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five rows of the export as a load check."""
+    return preview(raw_sales(spark, data_dir), 5)
+
+
+def seed_state_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the state lookup exactly as given."""
+    return warehouse.seed_lookup(TableStore(spark), state_lookup(spark, data_dir))
+
+
+def quarantine_invalid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows failing the source rules, with reasons; the rest are stored
+    as the accepted export."""
+    return warehouse.quarantine_invalid_lines(TableStore(spark), raw_sales(spark, data_dir))
+
+
+def build_sales_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full warehouse build; row counts of the eight relations."""
+    return warehouse.build_sales_mart(TableStore(spark), raw_sales(spark, data_dir), state_lookup(spark, data_dir))
+
+
+def publish_marts_to_namespace(
+    spark: SparkSession, data_dir: str, namespace: str | None = DEFAULT_NAMESPACE
+) -> DataFrame:
+    """Write the six marts into a caller-named namespace."""
+    return warehouse.publish_marts(TableStore(spark), int_sales(spark, data_dir), namespace)
+
+
+# ---------------------------------------------------------------- re-exports
+
+
+def merge_sales_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the re-exports into the stored cleaned lines and return them."""
+    line_store = updates.SalesLineStore(TableStore(spark), state_lookup(spark, data_dir))
+    line_store.initialize(raw_sales(spark, data_dir))
+    line_store.apply(sales_updates(spark, data_dir))
+    return line_store.lines()
+
+
+def merged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned lines after the re-exports, as one lazy plan (no store)."""
+    return updates.merge_sales_updates(
+        raw_sales(spark, data_dir), sales_updates(spark, data_dir), state_lookup(spark, data_dir)
+    )
+
+
+def sales_as_of(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_SALES_AS_OF) -> DataFrame:
+    """Cleaned lines using only re-exports made up to ``as_of``."""
+    return updates.sales_as_of(
+        raw_sales(spark, data_dir), sales_updates(spark, data_dir), state_lookup(spark, data_dir), as_of
+    )
+
+
+def refresh_marts_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild and replace the dimensions and the fact from the merged lines."""
+    return warehouse.refresh_marts(TableStore(spark), merged_lines(spark, data_dir))
+
+
+def new_order_lines_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merged cleaned lines first seen in the re-export feed."""
+    return updates.new_lines_from_exports(merged_lines(spark, data_dir), raw_sales(spark, data_dir))
+
+
+def line_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and latest status class of every re-exported line."""
+    return updates.line_status_changes(raw_sales(spark, data_dir), sales_updates(spark, data_dir))
+
+
+def line_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Version history of re-exported lines, stored as a table."""
+    history = updates.line_status_history(raw_sales(spark, data_dir), sales_updates(spark, data_dir))
+    return TableStore(spark).replace(history, "line_status_history")
+
+
+def late_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Re-export rows exported more than thirty days after their order date."""
+    return updates.late_export_rows(sales_updates(spark, data_dir))
+
+
+def repeated_export_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows delivered more than once in the re-export feed."""
+    return updates.repeated_export_deliveries(sales_updates(spark, data_dir))
+
+
+def export_volume_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily volume of the re-export feed."""
+    return updates.export_volume_by_day(sales_updates(spark, data_dir), raw_sales(spark, data_dir))
+
+
+def dimension_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History of dimension attributes over two builds: the initial export,
+    then after the re-exports (valid from the newest export instant)."""
+    store = TableStore(spark)
+    first = materialize(int_sales(spark, data_dir))
+    history = snapshots.snapshot(
+        snapshots.empty_history(spark),
+        snapshots.dimension_members(marts.build_dimensions(first)),
+        F.lit(None).cast("timestamp"),
+    )
+    history = store.replace(history, "dimension_history")
+    second = materialize(merged_lines(spark, data_dir))
+    built_at = sales_updates(spark, data_dir).agg(F.max("exported_at")).scalar()
+    history = snapshots.snapshot(history, snapshots.dimension_members(marts.build_dimensions(second)), built_at)
+    return store.replace(history, "dimension_history", reads_itself=True)
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _run_id() -> str:
+    return uuid.uuid4().hex
+
+
+def stream_sales_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the re-export feed into the stored cleaned lines, then return them."""
+    run = _run_id()
+    line_store = updates.SalesLineStore(TableStore(spark), state_lookup(spark, data_dir), name=f"sales_lines_stream_{run}")
+    line_store.initialize(raw_sales(spark, data_dir))
+    job = streaming.SalesExportStream(line_store)
+    feed = streaming.read_feed(spark, table_path(data_dir, "sale_report_updates"))
+    job.start(feed, streaming.stream_checkpoint(spark, f"sales_exports_{run}")).awaitTermination()
+    return line_store.lines()
+
+
+def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the re-export feed, keeping the per-date sales table current."""
+    run = _run_id()
+    line_store = updates.SalesLineStore(TableStore(spark), state_lookup(spark, data_dir), name=f"sales_lines_daily_{run}")
+    line_store.initialize(raw_sales(spark, data_dir))
+    job = streaming.SalesExportStream(line_store, daily=True, daily_table=f"daily_sales_{run}")
+    job.initialize_daily()
+    feed = streaming.read_feed(spark, table_path(data_dir, "sale_report_updates"))
+    job.start(feed, streaming.stream_checkpoint(spark, f"daily_revenue_{run}")).awaitTermination()
+    return job.daily_rows()
+
+
+def stream_export_file_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the re-export feed, counting rows and lines per export file."""
+    run = _run_id()
+    monitor = streaming.ExportFileMonitor(TableStore(spark), table=f"export_file_batches_{run}")
+    feed = streaming.read_feed(spark, table_path(data_dir, "sale_report_updates"))
+    monitor.start(feed, streaming.stream_checkpoint(spark, f"file_counts_{run}")).awaitTermination()
+    return monitor.counts()
+
+
+def late_row_watermark_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming daily revenue of re-export rows, finalised per date after a
+    30-day lateness bound; later rows are dropped."""
+    run = _run_id()
+    store = TableStore(spark)
+    feed = streaming.read_feed(spark, table_path(data_dir, "sale_report_updates"), max_files_per_trigger=1)
+    result = streaming.finalized_daily_revenue(feed, state_lookup(spark, data_dir))
+    target = store.path(f"daily_revenue_final_{run}")
+    query = (
+        result.writeStream.outputMode("append")
+        .format("parquet")
+        .option("path", target)
+        .option("checkpointLocation", streaming.stream_checkpoint(spark, f"watermark_{run}"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return spark.read.parquet(target)
