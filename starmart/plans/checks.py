@@ -120,3 +120,73 @@ def source_freshness(raw: DataFrame, as_of: datetime | str) -> DataFrame:
     return check_freshness(
         raw, parse_date("date", lenient=True), as_of, FRESHNESS_WARN_DAYS, FRESHNESS_ERROR_DAYS
     )
+
+
+# ----------------------------------------------------------- reference SQL
+
+
+def _sql_literal(v) -> str:
+    return f"'{v}'" if isinstance(v, str) else str(v)
+
+
+def check_sql(check: Check) -> str:
+    """A one-row SELECT of (check_id, relation, failures) for ``check``."""
+    c = check.column
+    rel = check.relation
+    scope = f" AND ({check.where})" if check.where else ""
+    if check.kind == "not_null":
+        failures = f"(SELECT count(*) FROM {rel} WHERE {c} IS NULL{scope})"
+    elif check.kind == "unique":
+        failures = (
+            f"(SELECT count(*) FROM (SELECT {c} FROM {rel} WHERE {c} IS NOT NULL{scope} "
+            f"GROUP BY {c} HAVING count(*) > 1))"
+        )
+    elif check.kind == "accepted_values":
+        values = ", ".join(_sql_literal(v) for v in check.values)
+        failures = f"(SELECT count(DISTINCT {c}) FROM {rel} WHERE {c} IS NOT NULL AND {c} NOT IN ({values}){scope})"
+    elif check.kind == "min":
+        failures = f"(SELECT count(*) FROM {rel} WHERE {c} < {check.bound}{scope})"
+    elif check.kind == "max":
+        failures = f"(SELECT count(*) FROM {rel} WHERE {c} > {check.bound}{scope})"
+    elif check.kind == "relationships":
+        failures = (
+            f"(SELECT count(*) FROM {rel} WHERE {c} IS NOT NULL{scope} AND {c} NOT IN "
+            f"(SELECT {check.parent_column} FROM {check.parent} WHERE {check.parent_column} IS NOT NULL))"
+        )
+    else:
+        raise ValueError(check.kind)
+    return f"SELECT '{check.check_id}' AS check_id, '{rel}' AS relation, {failures} AS failures"
+
+
+def suite_sql(checks: list[Check]) -> str:
+    """The report of ``checks`` over the input tables and the star schema."""
+    from starmart.plans.marts import star_sql
+    from starmart.plans.sales import INT_SALES_SQL, STG_SALES_SQL
+
+    body = "\nUNION ALL\n".join(check_sql(c) for c in checks)
+    report = f"""SELECT check_id, relation, CAST(failures AS BIGINT) AS failures,
+       CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status
+FROM ({body})"""
+    return star_sql(INT_SALES_SQL, f"""SELECT * FROM (WITH stg_sales AS ({STG_SALES_SQL}) {report})""")
+
+
+CHECK_SOURCE_RULES_SQL = suite_sql(SOURCE_CHECKS)
+CHECK_STG_SALES_RULES_SQL = suite_sql(STG_SALES_CHECKS)
+CHECK_INT_SALES_RULES_SQL = suite_sql(INT_SALES_CHECKS)
+CHECK_DIM_DATE_RULES_SQL = suite_sql(DIM_DATE_CHECKS)
+CHECK_DIM_PRODUCT_RULES_SQL = suite_sql(DIM_PRODUCT_CHECKS)
+CHECK_DIM_LOCATION_RULES_SQL = suite_sql(DIM_LOCATION_CHECKS)
+CHECK_DIM_CHANNEL_RULES_SQL = suite_sql(DIM_CHANNEL_CHECKS)
+CHECK_DIM_ORDER_STATUS_RULES_SQL = suite_sql(DIM_ORDER_STATUS_CHECKS)
+CHECK_FACT_SALES_RULES_SQL = suite_sql(FACT_SALES_CHECKS)
+VALIDATE_SALES_MART_SQL = suite_sql(ALL_CHECKS)
+
+CHECK_SOURCE_FRESHNESS_SQL = """SELECT newest_order_date, age_days,
+       CASE WHEN newest_order_date IS NULL OR age_days > 30 THEN 'error'
+            WHEN age_days > 7 THEN 'warn' ELSE 'pass' END AS status
+FROM (SELECT newest_order_date,
+             (epoch(TIMESTAMPTZ '2025-07-08 00:00:00+00') - epoch(CAST(newest_order_date AS TIMESTAMP))) / 86400.0
+                 AS age_days
+      FROM (SELECT max(CAST(try_strptime('20' || substr(date, 7, 2) || '-' || substr(date, 1, 2) || '-' ||
+                                         substr(date, 4, 2), '%Y-%m-%d') AS DATE)) AS newest_order_date
+            FROM sale_report))"""

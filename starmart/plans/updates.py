@@ -256,3 +256,94 @@ class SalesLineStore:
     def lines(self) -> DataFrame:
         """The cleaned lines: lowest index per ``(order_id, sku)``."""
         return dedup_lines(self.rows()).select(*CLEAN_COLUMNS)
+
+
+# ----------------------------------------------------------- reference SQL
+
+_RAW_COLS_SQL = ", ".join(f'"{c}"' for c in RAW_SALES_COLUMNS)
+
+
+def newest_versions_sql(updates_filter: str = "TRUE") -> str:
+    """Newest raw version per line over the initial export and the re-export
+    rows matching ``updates_filter``, in the staging layout."""
+    return f"""SELECT "index", order_id, date, status, fulfilment, sales_channel, ship_service_level, style, sku,
+       category, size, asin, courier_status, qty AS quantity, currency, amount, ship_city, ship_state,
+       ship_postal_code, ship_country, promotion_ids AS promotion_id, b2b, fulfilled_by
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY "index" ORDER BY src DESC, exported_at DESC, export_file DESC) AS rn
+    FROM (SELECT {_RAW_COLS_SQL}, 0 AS src, CAST(NULL AS TIMESTAMPTZ) AS exported_at, CAST(NULL AS VARCHAR) AS export_file
+          FROM sale_report
+          UNION ALL
+          SELECT {_RAW_COLS_SQL}, 1 AS src, exported_at, export_file FROM sale_report_updates
+          WHERE {updates_filter})
+) WHERE rn = 1"""
+
+
+def _merged_sql(updates_filter: str = "TRUE") -> str:
+    from starmart.plans.sales import cleaned_lines_sql
+
+    return cleaned_lines_sql(newest_versions_sql(updates_filter))
+
+
+MERGE_SALES_UPDATES_SQL = _merged_sql()
+
+SALES_AS_OF_SQL = _merged_sql("exported_at <= TIMESTAMPTZ '2025-01-01 00:00:00+00'")
+
+NEW_ORDER_LINES_FROM_EXPORTS_SQL = f"""SELECT row_id, order_id, order_date, order_status, sku, quantity, amount, order_value,
+       ship_state, is_cancelled
+FROM ({MERGE_SALES_UPDATES_SQL}) AS merged
+WHERE row_id NOT IN (SELECT "index" FROM sale_report)"""
+
+_VERSIONS_SQL = """WITH deliveries AS (SELECT DISTINCT ON (export_file, "index") * FROM sale_report_updates),
+versions AS (
+    SELECT "index", status, courier_status, qty, 0 AS src, CAST(NULL AS TIMESTAMPTZ) AS exported_at,
+           CAST(NULL AS VARCHAR) AS export_file
+    FROM sale_report WHERE "index" IN (SELECT "index" FROM deliveries)
+    UNION ALL
+    SELECT "index", status, courier_status, qty, 1, exported_at, export_file FROM deliveries
+),
+ordered AS (
+    SELECT *, row_number() OVER w AS v, count(*) OVER (PARTITION BY "index") AS n,
+           lead(exported_at) OVER w AS next_from
+    FROM versions WINDOW w AS (PARTITION BY "index" ORDER BY src, exported_at, export_file)
+)
+"""
+
+
+def _status_class_sql(expr: str) -> str:
+    from starmart.plans.sales import STATUS_CLASS_SQL
+
+    return STATUS_CLASS_SQL.format(s=f"lower({expr})")
+
+
+LINE_STATUS_CHANGES_SQL = _VERSIONS_SQL + f"""SELECT "index", versions, first_status, latest_status,
+       first_status <> latest_status AS changed, in_base
+FROM (SELECT "index", max(n) AS versions,
+             {_status_class_sql('arg_min_null(status, v)')} AS first_status,
+             {_status_class_sql('arg_max_null(status, v)')} AS latest_status,
+             bool_or(src = 0) AS in_base
+      FROM ordered GROUP BY "index")"""
+
+LINE_STATUS_HISTORY_SQL = _VERSIONS_SQL + """SELECT "index", CAST(v AS INT) AS version, exported_at AS valid_from,
+       next_from AS valid_to, v = n AS is_current, status, courier_status, qty
+FROM ordered"""
+
+LATE_EXPORT_ROWS_SQL = """SELECT DISTINCT export_file, "index", order_date, exported_at,
+       CAST(CAST(timezone('UTC', exported_at) AS DATE) - order_date AS INT) AS lag_days
+FROM (SELECT *, CAST(try_strptime('20' || substr(date, 7, 2) || '-' || substr(date, 1, 2) || '-' || substr(date, 4, 2),
+                                  '%Y-%m-%d') AS DATE) AS order_date
+      FROM sale_report_updates WHERE date IS NOT NULL)
+WHERE CAST(timezone('UTC', exported_at) AS DATE) - order_date > 30"""
+
+REPEATED_EXPORT_DELIVERIES_SQL = """SELECT c.export_file, c."index", c.copies, d.variants = 1 AS identical
+FROM (SELECT export_file, "index", count(*) AS copies FROM sale_report_updates GROUP BY 1, 2 HAVING count(*) >= 2) c
+JOIN (SELECT export_file, "index", count(*) AS variants
+      FROM (SELECT DISTINCT * FROM sale_report_updates) GROUP BY 1, 2) d
+  ON c.export_file = d.export_file AND c."index" = d."index\""""
+
+EXPORT_VOLUME_BY_DAY_SQL = """SELECT CAST(timezone('UTC', u.exported_at) AS DATE) AS export_day,
+       count(DISTINCT u.export_file) AS files, count(*) AS rows, count(DISTINCT u."index") AS lines,
+       count(DISTINCT u."index") FILTER (WHERE s."index" IS NOT NULL) AS restated_lines,
+       count(DISTINCT u."index") FILTER (WHERE s."index" IS NULL) AS new_lines
+FROM sale_report_updates u LEFT JOIN (SELECT "index" FROM sale_report) s ON u."index" = s."index"
+GROUP BY 1"""

@@ -130,3 +130,63 @@ def refresh_marts(store: TableStore, merged_lines: DataFrame) -> DataFrame:
     """Rebuild and replace the dimensions and the fact from merged cleaned
     lines; returns the stored fact."""
     return build_star(materialize(merged_lines), store)["fact_sales"]
+
+
+# ----------------------------------------------------------- reference SQL
+
+LOAD_SALE_REPORT_SQL = "SELECT * FROM sale_report"
+
+SEED_STATE_LOOKUP_SQL = "SELECT * FROM state_lookup"
+
+DESCRIBE_SALE_REPORT_SQL = """SELECT column_name,
+       CASE data_type WHEN 'VARCHAR' THEN 'string' ELSE lower(data_type) END AS data_type,
+       CAST(ordinal_position AS INT) AS position
+FROM information_schema.columns WHERE table_name = 'sale_report'"""
+
+QUARANTINE_INVALID_LINES_SQL = """SELECT "index", reasons FROM (
+    SELECT "index", list_filter([
+        CASE WHEN order_id IS NULL THEN 'order_id_missing' END,
+        CASE WHEN date IS NULL THEN 'date_missing' END,
+        CASE WHEN date IS NOT NULL AND try_strptime(date, '%m-%d-%y') IS NULL THEN 'date_invalid' END,
+        CASE WHEN sku IS NULL THEN 'sku_missing' END,
+        CASE WHEN currency IS NOT NULL AND currency <> 'INR' THEN 'currency_not_inr' END,
+        CASE WHEN ship_country IS NOT NULL AND ship_country <> 'IN' THEN 'country_not_in' END
+    ], lambda x: x IS NOT NULL) AS reasons
+    FROM sale_report)
+WHERE len(reasons) > 0"""
+
+
+def _star_counts(lines_sql: str, relations: list[str], extra: str = "") -> str:
+    from starmart.plans.marts import star_sql
+
+    parts = "\nUNION ALL\n".join(
+        f"SELECT '{r}' AS relation{extra}, count(*) AS row_count FROM {r}" for r in relations
+    )
+    return star_sql(lines_sql, parts)
+
+
+def _int_sales_sql() -> str:
+    from starmart.plans.sales import INT_SALES_SQL
+
+    return INT_SALES_SQL
+
+
+MART_RELATIONS = ["dim_date", "dim_product", "dim_location", "dim_channel", "dim_order_status", "fact_sales"]
+
+BUILD_SALES_MART_SQL = _star_counts(_int_sales_sql(), ["int_sales", *MART_RELATIONS]) + (
+    "\nUNION ALL SELECT 'stg_sales' AS relation, count(*) AS row_count FROM sale_report"
+)
+
+PUBLISH_MARTS_TO_NAMESPACE_SQL = _star_counts(
+    _int_sales_sql(), MART_RELATIONS, extra=", 'analytics_test' AS namespace"
+)
+
+
+def _merged_fact_sql() -> str:
+    from starmart.plans.marts import star_sql
+    from starmart.plans.updates import MERGE_SALES_UPDATES_SQL
+
+    return star_sql(MERGE_SALES_UPDATES_SQL, "SELECT * FROM fact_sales")
+
+
+REFRESH_MARTS_AFTER_MERGE_SQL = _merged_fact_sql()
