@@ -55,7 +55,12 @@ def read_csv(
     exports often add.  Declared columns missing from the file come back as
     NULL; without a schema, types are inferred.
     """
-    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", False)
+    reader = (
+        spark.read.option("header", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
     if schema is None:
         df = reader.option("inferSchema", True).csv(path)
         if normalize_headers:
@@ -72,11 +77,11 @@ def read_csv(
             continue
         text = F.col(f"`{field.name}`")
         if isinstance(field.dataType, (T.LongType, T.IntegerType, T.ShortType)):
-            value = F.try_cast(F.try_cast(text, "decimal(38,6)"), field.dataType)
+            value = text.try_cast("decimal(38,6)").try_cast(field.dataType)
         elif isinstance(field.dataType, T.BooleanType):
-            value = F.try_cast(F.trim(text), "boolean")
+            value = F.trim(text).try_cast("boolean")
         else:
-            value = F.try_cast(text, field.dataType)
+            value = text.try_cast(field.dataType)
         cols.append(value.alias(field.name))
     return raw.select(*cols)
 
