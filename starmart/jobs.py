@@ -87,10 +87,18 @@ def dim_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.dim_order_status(int_sales(spark, data_dir))
 
 
+def _star(spark: SparkSession, data_dir: str):
+    """Cleaned lines and their five dimensions, each written once to the
+    checkpoint folder: several outputs read them, and the dimensions' sizes
+    are checked before they are broadcast."""
+    lines = materialize(int_sales(spark, data_dir))
+    return lines, marts.build_dimensions(lines, keep=materialize)
+
+
 def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales fact over the cleaned lines and their dimensions."""
-    lines = materialize(int_sales(spark, data_dir))
-    return marts.fact_sales(lines, marts.build_dimensions(lines))
+    lines, dims = _star(spark, data_dir)
+    return marts.fact_sales(lines, dims)
 
 
 def locations_by_state_prefix(
@@ -157,12 +165,6 @@ def dropped_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.dropped_duplicate_lines(raw_sales(spark, data_dir))
 
 
-def _star(spark: SparkSession, data_dir: str):
-    lines = materialize(int_sales(spark, data_dir))
-    dims = marts.build_dimensions(lines)
-    return lines, dims
-
-
 def surrogate_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hash keys shared by different natural keys, in any dimension or the fact."""
     lines, dims = _star(spark, data_dir)
@@ -190,15 +192,17 @@ def fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _check_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Every relation the declared checks read.  The fact feeds six checks,
+    so it is written once to the checkpoint folder rather than re-joined per
+    check."""
     raw = raw_sales(spark, data_dir)
-    staged = sales.stage_sales(raw)
     lines, dims = _star(spark, data_dir)
     return {
         "sale_report": raw,
-        "stg_sales": staged,
+        "stg_sales": sales.stage_sales(raw),
         "int_sales": lines,
         **dims,
-        "fact_sales": marts.fact_sales(lines, dims),
+        "fact_sales": materialize(marts.fact_sales(lines, dims)),
     }
 
 
@@ -237,7 +241,8 @@ check_dim_order_status_rules = _dim_suite("dim_order_status")
 def check_fact_sales_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty-one declared checks on the fact, foreign keys included."""
     lines, dims = _star(spark, data_dir)
-    return checks.run_suite("fact_sales", {**dims, "fact_sales": marts.fact_sales(lines, dims)})
+    fact = materialize(marts.fact_sales(lines, dims))
+    return checks.run_suite("fact_sales", {**dims, "fact_sales": fact})
 
 
 def validate_sales_mart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,10 @@ from starmart.operators.dedup import (
     dropped_rows,
     first_of_group,
     keep_first,
+    keep_lowest_id,
+    members_of_key_sets,
     one_per_key,
+    split_key_sets,
 )
 from starmart.operators.joins import (
     attach_composite_key,
@@ -73,7 +76,9 @@ __all__ = [
     "frequent_values",
     "grand_total",
     "keep_first",
+    "keep_lowest_id",
     "latest_version",
+    "members_of_key_sets",
     "one_per_key",
     "ratio",
     "reduce_lookup",
@@ -83,6 +88,7 @@ __all__ = [
     "select_columns",
     "share_of_total",
     "share_within",
+    "split_key_sets",
     "top_k",
     "top_k_per_group",
     "version_history",

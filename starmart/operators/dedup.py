@@ -12,7 +12,7 @@ being funnelled whole into one reducer:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,16 +35,94 @@ def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Colu
     return df.withColumn(_RN, F.row_number().over(w)).where(F.col(_RN) == 1).drop(_RN)
 
 
+def keep_lowest_id(df: DataFrame, keys: Sequence[str], id_col: str) -> DataFrame:
+    """Keep one row per key: the one with the lowest ``id_col``.
+
+    ``id_col`` must be unique and never NULL.  The surviving id of each key is
+    found by a narrow hash aggregate (partial ``min`` in every map task, so a
+    hot key is reduced before it moves); the full rows are then kept by a
+    semi join on the id, whose shuffle -- when the id set is too large to
+    broadcast -- is keyed by the unique id and so evenly spread.  NULL keys
+    form one group.  Same result as :func:`keep_first` ordered by ``id_col``.
+    """
+    survivors = df.groupBy(*keys).agg(F.min(F.col(id_col)).alias("__survivor")).select(
+        F.col("__survivor").alias(id_col)
+    )
+    return df.join(survivors, id_col, "left_semi")
+
+
 def one_per_key(
-    df: DataFrame, keys: Sequence[str], attrs: Sequence[str], order_by: str | Column
+    df: DataFrame, keys: Sequence[str], attrs: Sequence[str], order_by: str
 ) -> DataFrame:
-    """One row per key, carrying ``attrs`` from the row that is first by
-    ``order_by`` (e.g. the lowest row id).  With no attributes this is a
-    ``distinct`` of the keys.  Output columns are ``keys`` then ``attrs``."""
+    """One row per key, carrying ``attrs`` from the row with the lowest
+    ``order_by`` (a unique, never NULL row id).  With no attributes this is a
+    ``distinct`` of the keys.  Output columns are ``keys`` then ``attrs``.
+
+    The first row id per key is a hash aggregate of fixed-width values with
+    map-side partial aggregation; the attributes are then fetched by an
+    equi-join on that unique id (a broadcast when the member count is within
+    the checked bound).
+    """
     if not attrs:
         return df.select(*keys).distinct()
-    picked = F.min_by(F.struct(*[F.col(a) for a in attrs]), order_by).alias("__first")
-    return df.groupBy(*keys).agg(picked).select(*keys, *[F.col(f"__first.{a}").alias(a) for a in attrs])
+    firsts = df.groupBy(*keys).agg(F.min(F.col(order_by)).alias(order_by)).select(order_by)
+    return _rows_by_id(df, firsts, order_by).select(*keys, *attrs)
+
+
+def _rows_by_id(df: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
+    from starmart.operators.joins import broadcast_if_small
+
+    return df.join(broadcast_if_small(ids), id_col, "left_semi")
+
+
+def members_of_key_sets(
+    df: DataFrame,
+    specs: Mapping[str, tuple[Sequence[str], Sequence[str]]],
+    order_by: str,
+) -> dict[str, DataFrame]:
+    """:func:`one_per_key` for several key sets, from one pass over ``df``.
+
+    ``specs`` maps a name to ``(keys, attrs)``.  One grouping-sets hash
+    aggregate (rows expanded once per set before the map-side partial
+    aggregation, one shuffle) finds every set's members and their first row
+    id (``order_by`` must be unique and never NULL); a second join fetches
+    the attributes of those rows.  Returns the combined members, with a
+    ``__set`` column naming each row's set; split it with
+    :func:`split_key_sets`.
+    """
+    names = list(specs)
+    columns = list(dict.fromkeys(k for keys, _ in specs.values() for k in keys))
+    grouping = df.groupingSets([[F.col(k) for k in specs[n][0]] for n in names], *columns)
+    agg = grouping.agg(F.grouping_id().alias("__gid"), F.min(F.col(order_by)).alias("__first"))
+    width = len(columns)
+    set_name = None
+    for name in names:
+        keys = set(specs[name][0])
+        gid = sum(1 << (width - 1 - i) for i, c in enumerate(columns) if c not in keys)
+        set_name = (F.when(F.col("__gid") == gid, F.lit(name)) if set_name is None
+                    else set_name.when(F.col("__gid") == gid, F.lit(name)))
+    members = agg.withColumn("__set", set_name).drop("__gid")
+    attrs = list(dict.fromkeys(a for _, spec_attrs in specs.values() for a in spec_attrs))
+    if not attrs:
+        return members
+    with_attrs = [n for n in names if specs[n][1]]
+    wanted = members.where(F.col("__set").isin(*with_attrs)).select(F.col("__first").alias(order_by)).distinct()
+    firsts = _rows_by_id(df, wanted, order_by).select(
+        F.col(order_by).alias("__first"), *[F.col(a).alias(f"__attr_{a}") for a in attrs]
+    )
+    return members.join(firsts, "__first", "left")
+
+
+def split_key_sets(
+    members: DataFrame, specs: Mapping[str, tuple[Sequence[str], Sequence[str]]]
+) -> dict[str, DataFrame]:
+    """The members of each key set of :func:`members_of_key_sets`, as
+    ``keys`` then ``attrs`` columns."""
+    out = {}
+    for name, (keys, attrs) in specs.items():
+        rows = members.where(F.col("__set") == name)
+        out[name] = rows.select(*keys, *[F.col(f"__attr_{a}").alias(a) for a in attrs])
+    return out
 
 
 def first_of_group(df: DataFrame, keys: Sequence[str], order_col: str, carry: Sequence[str]) -> DataFrame:

@@ -59,8 +59,9 @@ def check_expression(df: DataFrame, predicate: Column | str) -> DataFrame:
 
 
 def check_relationship(df: DataFrame, col: str, parent: DataFrame, field: str) -> DataFrame:
-    """Child rows with a non-NULL key that has no parent row."""
-    keys = broadcast_if_small(parent.select(F.col(field).alias("__parent_key")).distinct())
+    """Child rows with a non-NULL key that has no parent row.  An anti join
+    only tests existence, so repeated parent keys need no de-duplication."""
+    keys = broadcast_if_small(parent.select(F.col(field).alias("__parent_key")))
     child = df.where(F.col(col).isNotNull())
     return child.join(keys, child[col] == keys["__parent_key"], "left_anti")
 

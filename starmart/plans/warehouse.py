@@ -83,8 +83,9 @@ def quarantine_reasons(raw: DataFrame) -> DataFrame:
 def quarantine_invalid_lines(store: TableStore, raw: DataFrame) -> DataFrame:
     """Split the raw export: rows failing a rule go, with their reasons, to
     the quarantine table; the rest, unchanged, to the accepted table.  Returns
-    ``(index, reasons)`` of the quarantined rows as stored."""
-    tagged = materialize(quarantine_reasons(raw))
+    ``(index, reasons)`` of the quarantined rows as stored.  The rules are
+    row-local, so each table is written by its own scan of the export."""
+    tagged = quarantine_reasons(raw)
     bad = F.size("reasons") > 0
     quarantined = store.replace(tagged.where(bad), QUARANTINE_TABLE)
     store.replace(tagged.where(~bad).drop("reasons"), ACCEPTED_TABLE)
@@ -95,7 +96,7 @@ def build_star(lines: DataFrame, store: TableStore, namespace: str | None = None
     """Write the five dimensions, then the fact (which reads the stored
     dimensions), each replacing its table.  Returns the stored tables."""
     stored: dict[str, DataFrame] = {}
-    for name, dim in marts.build_dimensions(lines).items():
+    for name, dim in marts.build_dimensions(lines, keep=materialize).items():
         stored[name] = store.replace(dim, name, namespace)
     stored["fact_sales"] = store.replace(marts.fact_sales(lines, stored), "fact_sales", namespace)
     return stored

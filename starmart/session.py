@@ -10,6 +10,7 @@ inside the warehouse.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -76,11 +77,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the checkpoint folder and read it back.
+    """Write ``df`` once as a Parquet table in the checkpoint folder and read
+    it back.
 
     Used where several outputs consume the same expensive intermediate result:
-    the work runs once, and the reliable checkpoint survives lost executors
-    (unlike a local checkpoint) and cuts the lineage.
+    the work runs once, the files on shared storage survive lost executors
+    (unlike cached or locally checkpointed blocks), and the lineage is cut.
+    Parquet keeps it columnar and compressed, and the planner sees its real
+    size.  Each call writes a new folder of its own.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    target = os.path.join(checkpoint_dir(spark), "tables", uuid.uuid4().hex)
+    df.write.parquet(target)
+    return spark.read.parquet(target)

@@ -18,7 +18,10 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(
-    spark: SparkSession, data_dir: str, name: str, schema: T.StructType | None = None
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    schema: T.StructType | None = None,
 ) -> DataFrame:
     """Read a Parquet table with an explicit schema, bound by column name.
 

@@ -21,10 +21,12 @@ def duckdb_for(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(value, digits: int):
+    """Comparable form of a value; floats keep ``digits`` significant digits,
+    since sums of doubles depend on the order of addition."""
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"
-        return round(value, digits) + 0.0
+        return float(f"{value:.{digits}g}") + 0.0
     if isinstance(value, dt.datetime):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -40,7 +42,7 @@ def _norm(value, digits: int):
     return value
 
 
-def normalize(rows, digits: int = 6) -> Counter:
+def normalize(rows, digits: int = 10) -> Counter:
     return Counter(tuple(_norm(v, digits) for v in row) for row in rows)
 
 
@@ -52,7 +54,7 @@ def duck_rows(con, sql: str):
     return con.execute(sql).fetchall()
 
 
-def diff(spark_result, duck_result, digits: int = 6, limit: int = 5) -> str:
+def diff(spark_result, duck_result, digits: int = 10, limit: int = 5) -> str:
     """Empty when both multisets of rows are equal; else a short report."""
     a, b = normalize(spark_result, digits), normalize(duck_result, digits)
     if a == b:
