@@ -19,8 +19,9 @@ def grand_total(df: DataFrame, col: str) -> Column:
 
 
 def ratio(num: Column, den: Column) -> Column:
-    """``num / den`` as double; NULL when the denominator is 0 or NULL."""
-    return F.when(den != 0, num.cast("double") / den.cast("double"))
+    """``num / den`` as double; NULL when the denominator is 0 or NULL.  The
+    denominator is referenced once, so a scalar subquery runs once."""
+    return F.try_divide(num.cast("double"), den.cast("double"))
 
 
 def share_of_total(df: DataFrame, col: str, out: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import surrogate_key
-from starmart.operators import dropped_rows
+from starmart.operators import broadcast_if_small, dropped_rows
 from starmart.plans import marts
 from starmart.plans.sales import LINE_KEY
 
@@ -147,7 +147,8 @@ def courier_status_collisions(lines: DataFrame, order_status_dim: DataFrame) ->
         "order_status", "is_cancelled", F.coalesce(F.col("courier_status"), sentinel).alias("__courier")
     ).agg(F.count(F.lit(1)).alias("copies"))
     probe = lines.withColumn("__courier", F.coalesce(F.col("courier_status"), sentinel))
-    joined = probe.join(F.broadcast(matches.where(F.col("copies") > 1)), ["order_status", "is_cancelled", "__courier"])
+    repeated = broadcast_if_small(matches.where(F.col("copies") > 1))
+    joined = probe.join(repeated, ["order_status", "is_cancelled", "__courier"])
     return joined.select("row_id", "order_id", "sku", "order_status", "courier_status", F.col("copies").cast("bigint"))
 
 
