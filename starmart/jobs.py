@@ -387,7 +387,9 @@ def _run_id() -> str:
 def stream_sales_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the re-export feed into the stored cleaned lines, then return them."""
     run = _run_id()
-    line_store = updates.SalesLineStore(TableStore(spark), state_lookup(spark, data_dir), name=f"sales_lines_stream_{run}")
+    line_store = updates.SalesLineStore(
+        TableStore(spark), state_lookup(spark, data_dir), name=f"{updates.SalesLineStore.TABLE}_{run}"
+    )
     line_store.initialize(raw_sales(spark, data_dir))
     job = streaming.SalesExportStream(line_store)
     feed = streaming.read_feed(spark, table_path(data_dir, "sale_report_updates"))
@@ -398,9 +400,11 @@ def stream_sales_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the re-export feed, keeping the per-date sales table current."""
     run = _run_id()
-    line_store = updates.SalesLineStore(TableStore(spark), state_lookup(spark, data_dir), name=f"sales_lines_daily_{run}")
+    line_store = updates.SalesLineStore(
+        TableStore(spark), state_lookup(spark, data_dir), name=f"{updates.SalesLineStore.TABLE}_{run}"
+    )
     line_store.initialize(raw_sales(spark, data_dir))
-    job = streaming.SalesExportStream(line_store, daily=True, daily_table=f"daily_sales_{run}")
+    job = streaming.SalesExportStream(line_store, daily=True, daily_table=f"{streaming.exports.DAILY_TABLE}_{run}")
     job.initialize_daily()
     feed = streaming.read_feed(spark, table_path(data_dir, "sale_report_updates"))
     job.start(feed, streaming.stream_checkpoint(spark, f"daily_revenue_{run}")).awaitTermination()
@@ -410,7 +414,7 @@ def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_export_file_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the re-export feed, counting rows and lines per export file."""
     run = _run_id()
-    monitor = streaming.ExportFileMonitor(TableStore(spark), table=f"export_file_batches_{run}")
+    monitor = streaming.ExportFileMonitor(TableStore(spark), table=f"{streaming.exports.FILE_COUNTS_TABLE}_{run}")
     feed = streaming.read_feed(spark, table_path(data_dir, "sale_report_updates"))
     monitor.start(feed, streaming.stream_checkpoint(spark, f"file_counts_{run}")).awaitTermination()
     return monitor.counts()
@@ -423,7 +427,7 @@ def late_row_watermark_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     store = TableStore(spark)
     feed = streaming.read_feed(spark, table_path(data_dir, "sale_report_updates"), max_files_per_trigger=1)
     result = streaming.finalized_daily_revenue(feed, state_lookup(spark, data_dir))
-    target = store.path(f"daily_revenue_final_{run}")
+    target = store.path(f"{streaming.exports.WATERMARK_TABLE}_{run}")
     query = (
         result.writeStream.outputMode("append")
         .format("parquet")

@@ -58,7 +58,10 @@ def resolve_lookup(
     small = reduce_lookup(lookup, key, value, priority).select(
         F.col(key).alias("__lk_key"), F.col(value).alias("__lk_value")
     )
-    small = broadcast_if_small(small, max_rows)
+    # Reducing only removes rows, so checking the lookup as given bounds the
+    # reduced one, without running the reduction twice.
+    if fits_in(lookup, max_rows):
+        small = F.broadcast(small)
     joined = df.withColumn("__lk_probe", F.upper(c)).join(
         small, F.col("__lk_probe") == F.col("__lk_key"), "left"
     )

@@ -18,21 +18,10 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from starmart.functions.dates import epoch_seconds
 from starmart.operators.joins import broadcast_if_small
 
-REPORT_SCHEMA = T.StructType(
-    [
-        T.StructField("check_id", T.StringType(), False),
-        T.StructField("relation", T.StringType(), False),
-        T.StructField("failures", T.LongType(), False),
-        T.StructField("status", T.StringType(), False),
-    ]
-)
-
-
 # ---------------------------------------------------------------- violations
 
 
