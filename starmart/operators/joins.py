@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest side, in rows, that is broadcast without a shuffle.  Dimension rows
-# are narrow (a few short strings), so this stays well under executor memory.
-BROADCAST_MAX_ROWS = 2_000_000
+# are narrow (a few short strings, about 100 bytes), so a broadcast stays near
+# 50 MB per executor; larger sides take a shuffle join.
+BROADCAST_MAX_ROWS = 500_000
 
 
 def fits_in(df: DataFrame, max_rows: int) -> bool:
