@@ -25,9 +25,11 @@ def fits_in(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when its checked size is within the bound."""
-    return F.broadcast(df) if fits_in(df, max_rows) else df
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """``df`` marked for broadcast when its checked size is within the bound
+    (:data:`BROADCAST_MAX_ROWS` unless given)."""
+    bound = BROADCAST_MAX_ROWS if max_rows is None else max_rows
+    return F.broadcast(df) if fits_in(df, bound) else df
 
 
 def reduce_lookup(lookup: DataFrame, key: str, value: str, priority: str) -> DataFrame:
@@ -44,7 +46,7 @@ def resolve_lookup(
     priority: str,
     out_col: str,
     matched_col: str | None = None,
-    max_rows: int = BROADCAST_MAX_ROWS,
+    max_rows: int | None = None,
 ) -> DataFrame:
     """Map ``upper(col)`` through a code lookup, keeping the value when no code
     matches.
@@ -61,7 +63,7 @@ def resolve_lookup(
     )
     # Reducing only removes rows, so checking the lookup as given bounds the
     # reduced one, without running the reduction twice.
-    if fits_in(lookup, max_rows):
+    if fits_in(lookup, BROADCAST_MAX_ROWS if max_rows is None else max_rows):
         small = F.broadcast(small)
     joined = df.withColumn("__lk_probe", F.upper(c)).join(
         small, F.col("__lk_probe") == F.col("__lk_key"), "left"
@@ -77,7 +79,7 @@ def attach_key(
     dim: DataFrame,
     on: Sequence[str],
     sk: str,
-    max_rows: int = BROADCAST_MAX_ROWS,
+    max_rows: int | None = None,
 ) -> DataFrame:
     """Fetch a dimension's key by equality on ``on`` (one or several columns).
 
@@ -94,7 +96,7 @@ def attach_key(
 
 
 def attach_composite_key(
-    df: DataFrame, dim: DataFrame, on: Sequence[str], sk: str, max_rows: int = BROADCAST_MAX_ROWS
+    df: DataFrame, dim: DataFrame, on: Sequence[str], sk: str, max_rows: int | None = None
 ) -> DataFrame:
     """:func:`attach_key` by several columns; any NULL part gives a NULL key."""
     return attach_key(df, dim, on, sk, max_rows)
@@ -106,7 +108,7 @@ def attach_nullable_key(
     on: Sequence[str],
     sentinels: Mapping[str, str | None],
     sk: str,
-    max_rows: int = BROADCAST_MAX_ROWS,
+    max_rows: int | None = None,
 ) -> DataFrame:
     """Like :func:`attach_key`, but the columns of ``sentinels`` compare after
     replacing NULL by the sentinel on both sides, so NULLs match.
