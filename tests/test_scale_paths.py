@@ -14,18 +14,23 @@ from tests.rows import GOLDEN_ROWS, lookup_frame, raw_frame, with_changes
 
 
 def test_fact_without_broadcasts_matches(spark, small_dir, monkeypatch):
+    """With every side above the broadcast bound, the cleaning, the
+    dimensions and the fact run on shuffle joins and give the same rows."""
     raw = read_table(spark, small_dir, "sale_report")
     states = read_table(spark, small_dir, "state_lookup")
-    lines = clean_sales(stage_sales(raw), states)
-    dims = marts.build_dimensions(lines)
-    broadcast = spark_rows(marts.fact_sales(lines, dims))
+
+    def build():
+        lines = clean_sales(stage_sales(raw), states)
+        return marts.fact_sales(lines, marts.build_dimensions(lines))
+
+    broadcast = spark_rows(build())
     monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 0)
     previous = {k: spark.conf.get(k, None) for k in ("spark.sql.autoBroadcastJoinThreshold",
                                                      "spark.sql.adaptive.autoBroadcastJoinThreshold")}
     try:
         for key in previous:
             spark.conf.set(key, "-1")
-        shuffled = marts.fact_sales(lines, dims)
+        shuffled = build()
         rows = spark_rows(shuffled)
         plan = shuffled._jdf.queryExecution().executedPlan().toString()
     finally:
@@ -35,10 +40,7 @@ def test_fact_without_broadcasts_matches(spark, small_dir, monkeypatch):
             else:
                 spark.conf.set(key, value)
     assert "SortMergeJoin" in plan
-    # The lines were planned before the bound changed: only their small state
-    # lookup may still be broadcast, never a dimension.
-    broadcast_joins = [line for line in plan.splitlines() if "BroadcastHashJoin" in line]
-    assert all("__lk_probe" in line for line in broadcast_joins)
+    assert "BroadcastHashJoin" not in plan
     assert not diff(rows, broadcast)
 
 
