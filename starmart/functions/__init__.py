@@ -13,6 +13,7 @@ from starmart.functions.cleansing import (
     uppercase,
 )
 from starmart.functions.dates import (
+    date_names,
     date_parts,
     day_name,
     day_of_week,
@@ -36,6 +37,7 @@ __all__ = [
     "abs_or_zero",
     "clamp_non_negative",
     "classify",
+    "date_names",
     "date_parts",
     "day_name",
     "day_of_week",

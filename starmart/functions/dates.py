@@ -62,6 +62,11 @@ def month_name(col: str | Column) -> Column:
     return F.date_format(_col(col), "MMMM")
 
 
+def date_names(col: str | Column) -> dict[str, Column]:
+    """Full English day and month names."""
+    return {"day_name": day_name(col), "month_name": month_name(col)}
+
+
 def is_weekday(col: str | Column) -> Column:
     """False on Saturday and Sunday, otherwise true -- also for a NULL date."""
     return F.when(F.dayofweek(_col(col)).isin(1, 7), F.lit(False)).otherwise(F.lit(True))

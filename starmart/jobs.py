@@ -247,7 +247,7 @@ def check_fact_sales_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_sales_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 83 declared checks, one report row each."""
-    return checks.validate(_check_tables(spark, data_dir))
+    return checks.quality_report(_check_tables(spark, data_dir))
 
 
 def check_source_freshness(

@@ -110,9 +110,11 @@ def run_suite(relation: str, tables: dict[str, DataFrame]) -> DataFrame:
     return run_checks(tables, SUITES[relation])
 
 
-def validate(tables: dict[str, DataFrame]) -> DataFrame:
-    """The report of all 83 declared checks; failures never stop the others."""
-    return run_checks(tables, ALL_CHECKS)
+def quality_report(tables: dict[str, DataFrame], suite: list[Check] | None = None) -> DataFrame:
+    """One report row per check of ``suite`` (all 83 declared checks by
+    default): table, check id, failures and status.  Failures never stop the
+    other checks, and nothing raises."""
+    return run_checks(tables, ALL_CHECKS if suite is None else suite)
 
 
 def source_freshness(raw: DataFrame, as_of: datetime | str) -> DataFrame:

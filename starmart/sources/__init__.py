@@ -14,6 +14,8 @@ from starmart.sources.store import (
     describe_table,
     preview,
     publish_view,
+    replace_table,
+    scan_table,
 )
 
 __all__ = [
@@ -30,6 +32,8 @@ __all__ = [
     "publish_view",
     "read_csv",
     "read_table",
+    "replace_table",
+    "scan_table",
     "snake_case",
     "table_path",
 ]

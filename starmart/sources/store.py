@@ -115,6 +115,18 @@ class TableStore:
         )
 
 
+def scan_table(spark: SparkSession, name: str) -> DataFrame:
+    """A named table or view of the session catalog (a stored table,
+    ``namespace.table``, or a view published with :func:`publish_view`)."""
+    return spark.table(name)
+
+
+def replace_table(df: DataFrame, name: str, namespace: str | None = None, root: str | None = None) -> DataFrame:
+    """Replace table ``name`` in full under ``namespace`` (trimmed; blank means
+    the default) and return the stored rows."""
+    return TableStore(df.sparkSession, root).replace(df, name, namespace)
+
+
 def describe_table(df: DataFrame) -> DataFrame:
     """Column names, lower-case type names and 1-based positions of ``df``."""
     rows = [

@@ -91,7 +91,7 @@ def test_state_prefix_analysis(golden):
 
 def test_all_declared_checks_pass(spark, golden):
     raw, lines, dims, fact = golden
-    report = checks.validate(
+    report = checks.quality_report(
         {"sale_report": raw, "stg_sales": stage_sales(raw), "int_sales": lines, **dims, "fact_sales": fact}
     ).collect()
     assert len(report) == 83
