@@ -124,7 +124,7 @@ def source_freshness(raw: DataFrame, as_of: datetime | str) -> DataFrame:
     )
 
 
-# ----------------------------------------------------------- reference SQL
+# ------------------------------------------------------ expected-result SQL
 
 
 def _sql_literal(v) -> str:

@@ -225,7 +225,7 @@ def sku_style_mismatches(lines: DataFrame) -> DataFrame:
     )
 
 
-# ----------------------------------------------------------- reference SQL
+# ------------------------------------------------------ expected-result SQL
 
 
 def _over_star(body: str) -> str:

@@ -284,7 +284,7 @@ def frequent_skus(lines: DataFrame, min_share: float = 0.01) -> DataFrame:
     return frequent_values(lines, "sku", min_share, "est_lines", "share")
 
 
-# ----------------------------------------------------------- reference SQL
+# ------------------------------------------------------ expected-result SQL
 #
 # DuckDB statements of what each report returns, over the cleaned lines
 # (named ``int_sales``) of the input tables.

@@ -258,7 +258,7 @@ class SalesLineStore:
         return dedup_lines(self.rows()).select(*CLEAN_COLUMNS)
 
 
-# ----------------------------------------------------------- reference SQL
+# ------------------------------------------------------ expected-result SQL
 
 _RAW_COLS_SQL = ", ".join(f'"{c}"' for c in RAW_SALES_COLUMNS)
 

@@ -133,7 +133,7 @@ def refresh_marts(store: TableStore, merged_lines: DataFrame) -> DataFrame:
     return build_star(materialize(merged_lines), store)["fact_sales"]
 
 
-# ----------------------------------------------------------- reference SQL
+# ------------------------------------------------------ expected-result SQL
 
 LOAD_SALE_REPORT_SQL = "SELECT * FROM sale_report"
 

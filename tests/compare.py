@@ -1,4 +1,4 @@
-"""Comparison of Spark results with DuckDB reference results."""
+"""Comparison of Spark results with results DuckDB computes from the same tables."""
 
 from __future__ import annotations
 
