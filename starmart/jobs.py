@@ -350,6 +350,11 @@ def late_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return updates.late_export_rows(sales_updates(spark, data_dir))
 
 
+def export_lag_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export file: volume and the lag from order date to export."""
+    return updates.export_lag_by_file(sales_updates(spark, data_dir))
+
+
 def repeated_export_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows delivered more than once in the re-export feed."""
     return updates.repeated_export_deliveries(sales_updates(spark, data_dir))

@@ -168,6 +168,31 @@ def late_export_rows(updates: DataFrame, max_lag_days: int = 30) -> DataFrame:
     return dated.withColumn("lag_days", lag.cast("int")).where(F.col("lag_days") > max_lag_days)
 
 
+def export_lag_by_file(updates: DataFrame, max_lag_days: int = 30) -> DataFrame:
+    """Per export file: rows delivered, distinct lines, and the smallest,
+    largest and average lag in whole days from order date to the UTC export
+    date over its distinct deliveries with a date, plus how many of those
+    exceed ``max_lag_days``.  Shows which files carry late rows, to tune the
+    lateness bound of the streams."""
+    per_file = updates.groupBy("export_file").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("index").alias("lines")
+    )
+    dated = _distinct_deliveries(updates).select(
+        "export_file",
+        F.datediff(utc_date("exported_at"), parse_date("date", lenient=True)).alias("lag"),
+    ).where(F.col("lag").isNotNull())
+    lags = dated.groupBy("export_file").agg(
+        F.min("lag").cast("int").alias("min_lag_days"),
+        F.max("lag").cast("int").alias("max_lag_days"),
+        F.avg("lag").alias("avg_lag_days"),
+        F.count_if(F.col("lag") > max_lag_days).alias("late_rows"),
+    )
+    return per_file.join(lags, "export_file", "left").select(
+        "export_file", "rows", "lines", "min_lag_days", "max_lag_days", "avg_lag_days",
+        F.coalesce(F.col("late_rows"), F.lit(0)).cast("bigint").alias("late_rows"),
+    )
+
+
 def repeated_export_deliveries(updates: DataFrame) -> DataFrame:
     """``(export_file, index)`` pairs delivered more than once, and whether all
     their copies are identical (NULL equal to NULL)."""
@@ -335,6 +360,20 @@ FROM (SELECT *, CAST(try_strptime('20' || substr(date, 7, 2) || '-' || substr(da
       FROM sale_report_updates WHERE date IS NOT NULL)
 WHERE CAST(timezone('UTC', exported_at) AS DATE) - order_date > 30"""
 
+EXPORT_LAG_BY_FILE_SQL = """WITH lags AS (
+    SELECT export_file,
+           CAST(timezone('UTC', exported_at) AS DATE)
+             - CAST(try_strptime('20' || substr(date, 7, 2) || '-' || substr(date, 1, 2) || '-' || substr(date, 4, 2),
+                                 '%Y-%m-%d') AS DATE) AS lag
+    FROM (SELECT DISTINCT ON (export_file, "index") * FROM sale_report_updates)
+)
+SELECT f.export_file, f.rows, f.lines, CAST(l.min_lag AS INT) AS min_lag_days, CAST(l.max_lag AS INT) AS max_lag_days,
+       l.avg_lag AS avg_lag_days, coalesce(l.late_rows, 0) AS late_rows
+FROM (SELECT export_file, count(*) AS rows, count(DISTINCT "index") AS lines FROM sale_report_updates GROUP BY 1) f
+LEFT JOIN (SELECT export_file, min(lag) AS min_lag, max(lag) AS max_lag, avg(lag) AS avg_lag,
+                  count(*) FILTER (WHERE lag > 30) AS late_rows
+           FROM lags WHERE lag IS NOT NULL GROUP BY 1) l ON f.export_file = l.export_file"""
+
 REPEATED_EXPORT_DELIVERIES_SQL = """SELECT c.export_file, c."index", c.copies, d.variants = 1 AS identical
 FROM (SELECT export_file, "index", count(*) AS copies FROM sale_report_updates GROUP BY 1, 2 HAVING count(*) >= 2) c
 JOIN (SELECT export_file, "index", count(*) AS variants
