@@ -85,15 +85,8 @@ def materialize(df: DataFrame) -> DataFrame:
     (unlike cached or locally checkpointed blocks), and the lineage is cut.
     Parquet keeps it columnar and compressed, and the planner sees its real
     size.  Each call writes a new folder of its own.
-
-    A result with fewer partitions than the cluster has cores (it came from
-    an input that could not be split) is written as that many files, so its
-    readers run in parallel; larger results keep their partitioning.
     """
     spark = df.sparkSession
     target = os.path.join(checkpoint_dir(spark), "tables", uuid.uuid4().hex)
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
     df.write.parquet(target)
     return spark.read.parquet(target)
