@@ -81,7 +81,8 @@ def members_of_key_sets(
     df: DataFrame,
     specs: Mapping[str, tuple[Sequence[str], Sequence[str]]],
     order_by: str,
-) -> dict[str, DataFrame]:
+    keep=None,
+) -> DataFrame:
     """:func:`one_per_key` for several key sets, from one pass over ``df``.
 
     ``specs`` maps a name to ``(keys, attrs)``.  One grouping-sets hash
@@ -90,7 +91,9 @@ def members_of_key_sets(
     id (``order_by`` must be unique and never NULL); a second join fetches
     the attributes of those rows.  Returns the combined members, with a
     ``__set`` column naming each row's set; split it with
-    :func:`split_key_sets`.
+    :func:`split_key_sets`.  ``keep`` (for instance writing to the checkpoint
+    folder) is applied to the aggregate before its size is checked and to the
+    result, so the aggregation over ``df`` runs once.
     """
     names = list(specs)
     columns = list(dict.fromkeys(k for keys, _ in specs.values() for k in keys))
@@ -104,6 +107,8 @@ def members_of_key_sets(
         set_name = (F.when(F.col("__gid") == gid, F.lit(name)) if set_name is None
                     else set_name.when(F.col("__gid") == gid, F.lit(name)))
     members = agg.withColumn("__set", set_name).drop("__gid")
+    if keep is not None:
+        members = keep(members)
     attrs = list(dict.fromkeys(a for _, spec_attrs in specs.values() for a in spec_attrs))
     if not attrs:
         return members
@@ -112,7 +117,8 @@ def members_of_key_sets(
     firsts = _rows_by_id(df, wanted, order_by).select(
         F.col(order_by).alias("__first"), *[F.col(a).alias(f"__attr_{a}") for a in attrs]
     )
-    return members.join(firsts, "__first", "left")
+    result = members.join(firsts, "__first", "left")
+    return keep(result) if keep is not None else result
 
 
 def split_key_sets(
