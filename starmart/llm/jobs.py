@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.llm import simhash, toxicity
+from starmart.llm import decontamination, packing, secrets, simhash, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -26,3 +26,18 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(_table(spark, data_dir, "documents"), shingle=3, radius=3)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that repeat a benchmark item, with the place of the overlap."""
+    return decontamination.benchmark_overlaps(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passwords, keys and tokens found in every document."""
+    return secrets.scan_documents(_table(spark, data_dir, "documents"))
+
+
+def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's tokens laid out in sequences of 1024."""
+    return packing.pack_documents(_table(spark, data_dir, "documents"))

@@ -168,3 +168,13 @@ def score_documents(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
         scores, "doc_id long, score double, predicted int"
     )
     return scored.select("doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "score", "predicted")
+
+
+def drop_toxic(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
+    """``docs`` without the rows that :func:`score_documents` predicts as toxic."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            yield batch.filter(pa.array(model.score(batch.column("text")) < 0.5))
+
+    return docs.mapInArrow(keep, docs.schema)
