@@ -9,8 +9,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starmart.llm import decontamination, packing, secrets, simhash, toxicity
+from starmart.llm import decontamination, language, packing, quality, secrets, simhash, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -41,3 +42,17 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's tokens laid out in sequences of 1024."""
     return packing.pack_documents(_table(spark, data_dir, "documents"))
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, by a model fitted on those with a known one."""
+    docs = _table(spark, data_dir, "documents")
+    return language.identify_languages(docs, language.train(docs))
+
+
+def rate_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document.  A document's host is its source; sites keep
+    their languages apart, so a language is a path of the host."""
+    docs = _table(spark, data_dir, "documents")
+    model = quality.train(docs, _table(spark, data_dir, "labels"))
+    return quality.rate_documents(docs, model, host=F.col("source"), path=F.col("lang"))
