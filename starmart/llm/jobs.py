@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import decontamination, language, packing, quality, secrets, simhash, toxicity
+from starmart.llm import decontamination, language, ngram_scores, packing, quality, secrets, simhash, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -56,3 +56,8 @@ def rate_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents")
     model = quality.train(docs, _table(spark, data_dir, "labels"))
     return quality.rate_documents(docs, model, host=F.col("source"), path=F.col("lang"))
+
+
+def score_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the rest of the corpus predicts each document's words."""
+    return ngram_scores.score_documents(_table(spark, data_dir, "documents"))
