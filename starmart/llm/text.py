@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 # Bytes handled by one vectorized step; the temporary arrays take about 40 times as much.
 BLOCK_BYTES = 1 << 20
 # Characters of text after which a batch is handed on, to bound memory.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 _IS_WORD = np.zeros(256, np.uint8)
 _IS_WORD[[*range(ord("0"), ord("9") + 1), *range(ord("a"), ord("z") + 1), *range(ord("A"), ord("Z") + 1)]] = 1

@@ -10,10 +10,10 @@ import numpy as np
 from tokenizers import Tokenizer
 
 # Places where a byte-level tokenizer always starts anew: before white space, and
-# between an ASCII letter and punctuation.  White space stays with what follows.
-_PIECE = re.compile(r"\s*[A-Za-z]++(?=[\s!-/:-@\[-`{-~]|\Z)|\s*\S+|\s+")
+# between a Latin letter and ASCII punctuation.  White space stays with what follows.
+_PIECE = re.compile(r"\s*[A-Za-zÀ-ÖØ-öø-ɏ]++(?=[\s!-/:-@\[-`{-~]|\Z)|\s*\S+|\s+")
 #: Different pieces that a process remembers, at some 200 bytes each.
-KNOWN_PIECES = 800_000
+KNOWN_PIECES = 400_000
 #: Characters looked up in one step; longer texts are cut where a piece ends.
 BLOCK_CHARS = 1_000_000
 _BLOCK = re.compile(rf"(?s).{{{BLOCK_CHARS}}}.*?\S(?=\s)|.+")
