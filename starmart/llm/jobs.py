@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import decontamination, language, ngram_scores, packing, quality, secrets, simhash, toxicity
+from starmart.llm import decontamination, language, neighbours, ngram_scores, packing, quality, secrets, simhash, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -61,3 +61,9 @@ def rate_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the rest of the corpus predicts each document's words."""
     return ngram_scores.score_documents(_table(spark, data_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one, among all."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 50 = 0"), k=5)
