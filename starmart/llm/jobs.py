@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import decontamination, language, neighbours, ngram_scores, packing, quality, secrets, simhash, toxicity
+from starmart.llm import decontamination, language, neighbours, ngram_scores, packing, quality, repeats, secrets, simhash, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -67,3 +67,9 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest embeddings of every fiftieth one, among all."""
     vectors = _table(spark, data_dir, "embeddings")
     return neighbours.nearest(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without passages of 100 bytes or more
+    that start earlier in the corpus, as counts and a digest."""
+    return repeats.remove_repeats(_table(spark, data_dir, "documents")).drop("kept")
