@@ -161,15 +161,11 @@ def check_sql(check: Check) -> str:
 
 
 def suite_sql(checks: list[Check]) -> str:
-    """The report of ``checks`` over the input tables and the star schema."""
-    from starmart.plans.marts import star_sql
-    from starmart.plans.sales import INT_SALES_SQL, STG_SALES_SQL
-
+    """The report of ``checks`` over the checked relations as tables."""
     body = "\nUNION ALL\n".join(check_sql(c) for c in checks)
-    report = f"""SELECT check_id, relation, CAST(failures AS BIGINT) AS failures,
+    return f"""SELECT check_id, relation, CAST(failures AS BIGINT) AS failures,
        CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status
 FROM ({body})"""
-    return star_sql(INT_SALES_SQL, f"""SELECT * FROM (WITH stg_sales AS ({STG_SALES_SQL}) {report})""")
 
 
 CHECK_SOURCE_RULES_SQL = suite_sql(SOURCE_CHECKS)

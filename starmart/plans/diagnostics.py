@@ -226,29 +226,24 @@ def sku_style_mismatches(lines: DataFrame) -> DataFrame:
 
 
 # ------------------------------------------------------ expected-result SQL
-
-
-def _over_star(body: str) -> str:
-    from starmart.plans.marts import star_sql
-    from starmart.plans.sales import INT_SALES_SQL
-
-    return star_sql(INT_SALES_SQL, body)
-
+#
+# DuckDB statements over the input tables and the warehouse's relations
+# (``int_sales``, the dimensions and ``fact_sales``) as tables.
 
 STATE_LOOKUP_CONFLICTS_SQL = """SELECT state_code, list(state_name ORDER BY priority) AS names,
        arg_min(state_name, priority) AS chosen_name, count(*) AS rows
 FROM state_lookup GROUP BY state_code HAVING count(*) >= 2"""
 
-STATE_NAME_VARIANTS_SQL = _over_star("""SELECT lower(regexp_replace(ship_state, '^\\s+|\\s+$', '', 'g')) AS normal_form,
+STATE_NAME_VARIANTS_SQL = """SELECT lower(regexp_replace(ship_state, '^\\s+|\\s+$', '', 'g')) AS normal_form,
        list_sort(list(DISTINCT ship_state)) AS variants, count(*) AS lines
-FROM int_sales WHERE ship_state IS NOT NULL GROUP BY 1 HAVING count(DISTINCT ship_state) >= 2""")
+FROM int_sales WHERE ship_state IS NOT NULL GROUP BY 1 HAVING count(DISTINCT ship_state) >= 2"""
 
 DROPPED_DUPLICATE_LINES_SQL = """SELECT "index", order_id, sku, kept_index, status IS NOT DISTINCT FROM kept_status AS same_status
 FROM (SELECT *, first_value("index") OVER w AS kept_index, first_value(status) OVER w AS kept_status
       FROM sale_report WINDOW w AS (PARTITION BY order_id, sku ORDER BY "index"))
 WHERE "index" <> kept_index"""
 
-SURROGATE_KEY_COLLISIONS_SQL = _over_star("""SELECT relation, key_value, count(*) AS natural_keys FROM (
+SURROGATE_KEY_COLLISIONS_SQL = """SELECT relation, key_value, count(*) AS natural_keys FROM (
     SELECT DISTINCT 'dim_date' AS relation, date_sk AS key_value, CAST(order_date AS VARCHAR) AS a, NULL AS b, NULL AS c FROM dim_date
     UNION ALL SELECT DISTINCT 'dim_product', product_sk, sku, style, size FROM dim_product
     UNION ALL SELECT DISTINCT 'dim_location', location_sk, ship_city, ship_state, CAST(ship_postal_code AS VARCHAR) FROM dim_location
@@ -257,7 +252,7 @@ SURROGATE_KEY_COLLISIONS_SQL = _over_star("""SELECT relation, key_value, count(*
     UNION ALL SELECT DISTINCT 'fact_sales', md5(concat_ws('-', coalesce(order_id, '_dbt_utils_surrogate_key_null_'),
                                                           coalesce(sku, '_dbt_utils_surrogate_key_null_'))),
                               order_id, sku, NULL FROM int_sales
-) GROUP BY relation, key_value HAVING count(*) >= 2""")
+) GROUP BY relation, key_value HAVING count(*) >= 2"""
 
 
 def _drift_sql(relation: str, keys: list[str], attr: str) -> str:
@@ -270,7 +265,7 @@ FROM int_sales GROUP BY {part}
 HAVING count(DISTINCT {attr}) + max(CASE WHEN {attr} IS NULL THEN 1 ELSE 0 END) >= 2"""
 
 
-DIMENSION_ATTRIBUTE_DRIFT_SQL = _over_star(
+DIMENSION_ATTRIBUTE_DRIFT_SQL = (
     "\nUNION ALL\n".join(
         [
             _drift_sql("dim_product", ["sku", "style", "size"], "asin"),
@@ -281,7 +276,7 @@ DIMENSION_ATTRIBUTE_DRIFT_SQL = _over_star(
     )
 )
 
-FACT_MISSING_KEYS_SQL = _over_star("""SELECT key_column, null_rows,
+FACT_MISSING_KEYS_SQL = """SELECT key_column, null_rows,
        CASE WHEN total > 0 THEN null_rows / total ELSE 0.0 END AS null_share
 FROM (SELECT count(*) AS total,
              count(*) FILTER (WHERE date_sk IS NULL) AS date_sk,
@@ -290,28 +285,28 @@ FROM (SELECT count(*) AS total,
              count(*) FILTER (WHERE channel_sk IS NULL) AS channel_sk,
              count(*) FILTER (WHERE order_status_sk IS NULL) AS order_status_sk
       FROM fact_sales)
-UNPIVOT (null_rows FOR key_column IN (date_sk, product_sk, location_sk, channel_sk, order_status_sk))""")
+UNPIVOT (null_rows FOR key_column IN (date_sk, product_sk, location_sk, channel_sk, order_status_sk))"""
 
-COURIER_STATUS_COLLISIONS_SQL = _over_star("""SELECT s.row_id, s.order_id, s.sku, s.order_status, s.courier_status, count(*) AS copies
+COURIER_STATUS_COLLISIONS_SQL = """SELECT s.row_id, s.order_id, s.sku, s.order_status, s.courier_status, count(*) AS copies
 FROM int_sales s JOIN dim_order_status os ON s.order_status = os.order_status
      AND coalesce(s.courier_status, 'unknown') = coalesce(os.courier_status, 'unknown')
      AND s.is_cancelled = os.is_cancelled
-GROUP BY s.row_id, s.order_id, s.sku, s.order_status, s.courier_status HAVING count(*) > 1""")
+GROUP BY s.row_id, s.order_id, s.sku, s.order_status, s.courier_status HAVING count(*) > 1"""
 
-FACT_RECONCILIATION_SQL = _over_star("""SELECT (SELECT count(*) FROM sale_report) AS raw_rows,
+FACT_RECONCILIATION_SQL = """SELECT (SELECT count(*) FROM sale_report) AS raw_rows,
        (SELECT count(*) FROM sale_report) - (SELECT count(*) FROM int_sales) AS dropped_duplicates,
        (SELECT count(*) FROM int_sales) AS clean_lines,
        (SELECT count(*) FROM fact_sales) AS fact_rows,
        (SELECT count(*) FROM fact_sales) - (SELECT count(*) FROM int_sales) AS extra_fact_rows,
        (SELECT coalesce(sum(order_value), 0.0) FROM int_sales) AS clean_value,
-       (SELECT coalesce(sum(order_value), 0.0) FROM fact_sales) AS fact_value""")
+       (SELECT coalesce(sum(order_value), 0.0) FROM fact_sales) AS fact_value"""
 
 
 def _varies_sql(col: str) -> str:
     return f"count(DISTINCT {col}) + max(CASE WHEN {col} IS NULL THEN 1 ELSE 0 END) >= 2"
 
 
-ORDER_ATTRIBUTE_CONFLICTS_SQL = _over_star(
+ORDER_ATTRIBUTE_CONFLICTS_SQL = (
     """SELECT order_id, lines, conflicting FROM (
     SELECT order_id, count(*) AS lines,
            list_filter(["""
@@ -321,13 +316,13 @@ ORDER_ATTRIBUTE_CONFLICTS_SQL = _over_star(
 WHERE len(conflicting) > 0"""
 )
 
-POSTAL_CODE_CITY_CONFLICTS_SQL = _over_star("""SELECT ship_postal_code, list_sort(list(DISTINCT ship_city)) AS cities, count(*) AS lines
-FROM int_sales WHERE ship_postal_code IS NOT NULL GROUP BY ship_postal_code HAVING count(DISTINCT ship_city) >= 2""")
+POSTAL_CODE_CITY_CONFLICTS_SQL = """SELECT ship_postal_code, list_sort(list(DISTINCT ship_city)) AS cities, count(*) AS lines
+FROM int_sales WHERE ship_postal_code IS NOT NULL GROUP BY ship_postal_code HAVING count(DISTINCT ship_city) >= 2"""
 
-SKU_STYLE_MISMATCHES_SQL = _over_star("""SELECT sku, style, size, lines, reason FROM (
+SKU_STYLE_MISMATCHES_SQL = """SELECT sku, style, size, lines, reason FROM (
     SELECT sku, style, size, count(*) AS lines,
            CASE WHEN sku IS NULL OR style IS NULL THEN 'missing'
                 WHEN NOT coalesce(starts_with(sku, style || '-'), false) THEN 'style'
                 WHEN NOT coalesce(ends_with(sku, '-' || size), false) THEN 'size' END AS reason
     FROM int_sales GROUP BY sku, style, size)
-WHERE reason IS NOT NULL""")
+WHERE reason IS NOT NULL"""

@@ -286,145 +286,136 @@ def frequent_skus(lines: DataFrame, min_share: float = 0.01) -> DataFrame:
 
 # ------------------------------------------------------ expected-result SQL
 #
-# DuckDB statements of what each report returns, over the cleaned lines
-# (named ``int_sales``) of the input tables.
-
-
-def _over_lines(body: str) -> str:
-    from starmart.plans.sales import INT_SALES_SQL
-
-    if body.startswith("WITH "):
-        return f"WITH int_sales AS ({INT_SALES_SQL}),\n{body[len('WITH '):]}"
-    return f"WITH int_sales AS ({INT_SALES_SQL})\n{body}"
-
+# DuckDB statements of what each report returns, over the cleaned lines as a
+# table named ``int_sales``.
 
 MONTH_SQL = "strftime(order_date, '%Y-%m')"
 
-DAILY_SALES_SUMMARY_SQL = _over_lines("""SELECT order_date, count(DISTINCT order_id) AS orders, count(*) AS lines,
+DAILY_SALES_SUMMARY_SQL = """SELECT order_date, count(DISTINCT order_id) AS orders, count(*) AS lines,
        CAST(sum(quantity) AS BIGINT) AS units, sum(order_value) AS revenue,
        count(*) FILTER (WHERE is_cancelled) AS cancelled_lines
-FROM int_sales GROUP BY order_date""")
+FROM int_sales GROUP BY order_date"""
 
-MONTHLY_CATEGORY_REVENUE_SQL = _over_lines(f"""SELECT {MONTH_SQL} AS month, category, count(*) AS lines,
+MONTHLY_CATEGORY_REVENUE_SQL = f"""SELECT {MONTH_SQL} AS month, category, count(*) AS lines,
        CAST(sum(quantity) AS BIGINT) AS units, sum(order_value) AS revenue
-FROM int_sales GROUP BY 1, 2""")
+FROM int_sales GROUP BY 1, 2"""
 
-REVENUE_BY_STATE_SQL = _over_lines("""SELECT ship_state, lines, orders, revenue,
+REVENUE_BY_STATE_SQL = """SELECT ship_state, lines, orders, revenue,
        CASE WHEN sum(revenue) OVER () <> 0 THEN revenue / sum(revenue) OVER () END AS revenue_share
 FROM (SELECT ship_state, count(*) AS lines, count(DISTINCT order_id) AS orders, sum(order_value) AS revenue
-      FROM int_sales GROUP BY ship_state)""")
+      FROM int_sales GROUP BY ship_state)"""
 
-TOP_SKUS_BY_REVENUE_SQL = _over_lines("""SELECT CAST(rank AS INT) AS rank, sku, revenue, units, lines FROM (
+TOP_SKUS_BY_REVENUE_SQL = """SELECT CAST(rank AS INT) AS rank, sku, revenue, units, lines FROM (
     SELECT row_number() OVER (ORDER BY revenue DESC, sku ASC) AS rank, *
     FROM (SELECT sku, sum(order_value) AS revenue, CAST(sum(quantity) AS BIGINT) AS units, count(*) AS lines
           FROM int_sales WHERE sku IS NOT NULL GROUP BY sku))
-WHERE rank <= 10""")
+WHERE rank <= 10"""
 
-CANCELLATION_RATE_BY_CHANNEL_SQL = _over_lines("""SELECT sales_channel, fulfilment, ship_service_level, count(*) AS lines,
+CANCELLATION_RATE_BY_CHANNEL_SQL = """SELECT sales_channel, fulfilment, ship_service_level, count(*) AS lines,
        count(*) FILTER (WHERE is_cancelled) AS cancelled_lines,
        (count(*) FILTER (WHERE is_cancelled)) / count(*) AS cancel_rate
-FROM int_sales GROUP BY 1, 2, 3""")
+FROM int_sales GROUP BY 1, 2, 3"""
 
-RETURN_RATE_BY_CATEGORY_SQL = _over_lines("""SELECT category, dispatched_lines, returned_lines,
+RETURN_RATE_BY_CATEGORY_SQL = """SELECT category, dispatched_lines, returned_lines,
        CASE WHEN dispatched_lines > 0 THEN returned_lines / dispatched_lines END AS return_rate
 FROM (SELECT category,
              count(*) FILTER (WHERE order_status IN ('shipped', 'delivered', 'returned', 'exception')) AS dispatched_lines,
              count(*) FILTER (WHERE order_status = 'returned') AS returned_lines
-      FROM int_sales GROUP BY category)""")
+      FROM int_sales GROUP BY category)"""
 
-B2B_SHARE_BY_MONTH_SQL = _over_lines(f"""SELECT month, lines, b2b_lines, revenue, b2b_revenue,
+B2B_SHARE_BY_MONTH_SQL = f"""SELECT month, lines, b2b_lines, revenue, b2b_revenue,
        CASE WHEN revenue <> 0 THEN b2b_revenue / revenue END AS b2b_revenue_share
 FROM (SELECT {MONTH_SQL} AS month, count(*) AS lines, count(*) FILTER (WHERE b2b) AS b2b_lines,
              sum(order_value) AS revenue, coalesce(sum(order_value) FILTER (WHERE b2b), 0.0) AS b2b_revenue
-      FROM int_sales GROUP BY 1)""")
+      FROM int_sales GROUP BY 1)"""
 
-PROMOTION_USAGE_SQL = _over_lines("""SELECT promotion_code, count(*) AS lines, count(DISTINCT order_id) AS orders,
+PROMOTION_USAGE_SQL = """SELECT promotion_code, count(*) AS lines, count(DISTINCT order_id) AS orders,
        sum(order_value) AS revenue
 FROM (SELECT order_id, order_value,
              unnest(list_distinct(list_filter(list_transform(string_split(promotion_id, ','), lambda x: trim(x)),
                                               lambda x: x <> ''))) AS promotion_code
       FROM int_sales WHERE promotion_id <> 'unknown')
-GROUP BY promotion_code""")
+GROUP BY promotion_code"""
 
-TOP_CITIES_BY_STATE_SQL = _over_lines("""SELECT ship_state, CAST(rank AS INT) AS rank, ship_city, orders, lines FROM (
+TOP_CITIES_BY_STATE_SQL = """SELECT ship_state, CAST(rank AS INT) AS rank, ship_city, orders, lines FROM (
     SELECT *, row_number() OVER (PARTITION BY ship_state ORDER BY orders DESC, lines DESC, ship_city ASC) AS rank
     FROM (SELECT ship_state, ship_city, count(DISTINCT order_id) AS orders, count(*) AS lines
           FROM int_sales GROUP BY 1, 2))
-WHERE rank <= 3""")
+WHERE rank <= 3"""
 
-WEEKDAY_WEEKEND_SALES_SQL = _over_lines("""SELECT day_type, count(*) AS lines, sum(order_value) AS revenue,
+WEEKDAY_WEEKEND_SALES_SQL = """SELECT day_type, count(*) AS lines, sum(order_value) AS revenue,
        sum(order_value) / count(*) AS avg_line_value
 FROM (SELECT *, CASE WHEN order_date IS NULL THEN NULL
                      WHEN dayofweek(order_date) IN (0, 6) THEN 'weekend' ELSE 'weekday' END AS day_type
       FROM int_sales)
-GROUP BY day_type""")
+GROUP BY day_type"""
 
-QUARTER_SALES_SUMMARY_SQL = _over_lines("""SELECT CAST(year(order_date) AS BIGINT) AS year,
+QUARTER_SALES_SUMMARY_SQL = """SELECT CAST(year(order_date) AS BIGINT) AS year,
        coalesce('Q' || CAST(quarter(order_date) AS VARCHAR), 'Q4') AS quarter_label,
        count(DISTINCT order_id) AS orders, count(*) AS lines, sum(order_value) AS revenue
-FROM int_sales GROUP BY 1, 2""")
+FROM int_sales GROUP BY 1, 2"""
 
-SERVICE_LEVEL_MIX_SQL = _over_lines("""SELECT fulfilment, ship_service_level, lines,
+SERVICE_LEVEL_MIX_SQL = """SELECT fulfilment, ship_service_level, lines,
        lines / sum(lines) OVER (PARTITION BY fulfilment) AS share
-FROM (SELECT fulfilment, ship_service_level, count(*) AS lines FROM int_sales GROUP BY 1, 2)""")
+FROM (SELECT fulfilment, ship_service_level, count(*) AS lines FROM int_sales GROUP BY 1, 2)"""
 
-FULFILMENT_STATUS_MIX_SQL = _over_lines("""SELECT fulfilment, order_status, lines,
+FULFILMENT_STATUS_MIX_SQL = """SELECT fulfilment, order_status, lines,
        lines / sum(lines) OVER (PARTITION BY fulfilment) AS share, revenue
 FROM (SELECT fulfilment, order_status, count(*) AS lines, sum(order_value) AS revenue
-      FROM int_sales GROUP BY 1, 2)""")
+      FROM int_sales GROUP BY 1, 2)"""
 
-SIZE_MIX_BY_CATEGORY_SQL = _over_lines("""SELECT category, size, units,
+SIZE_MIX_BY_CATEGORY_SQL = """SELECT category, size, units,
        CASE WHEN sum(units) OVER (PARTITION BY category) <> 0
             THEN units / sum(units) OVER (PARTITION BY category) END AS unit_share
-FROM (SELECT category, size, CAST(sum(quantity) AS BIGINT) AS units FROM int_sales GROUP BY 1, 2)""")
+FROM (SELECT category, size, CAST(sum(quantity) AS BIGINT) AS units FROM int_sales GROUP BY 1, 2)"""
 
-ORDER_BASKET_STATS_SQL = _over_lines("""SELECT order_id, count(*) AS lines, count(DISTINCT sku) AS distinct_skus,
+ORDER_BASKET_STATS_SQL = """SELECT order_id, count(*) AS lines, count(DISTINCT sku) AS distinct_skus,
        CAST(sum(quantity) AS BIGINT) AS units, sum(order_value) AS order_total,
        bool_or(is_cancelled) AS any_cancelled, min(order_date) AS order_date
-FROM int_sales WHERE order_id IS NOT NULL GROUP BY order_id""")
+FROM int_sales WHERE order_id IS NOT NULL GROUP BY order_id"""
 
-TOP_POSTAL_CODES_SQL = _over_lines("""SELECT CAST(rank AS INT) AS rank, ship_postal_code, orders, lines, revenue FROM (
+TOP_POSTAL_CODES_SQL = """SELECT CAST(rank AS INT) AS rank, ship_postal_code, orders, lines, revenue FROM (
     SELECT row_number() OVER (ORDER BY orders DESC, lines DESC, ship_postal_code ASC) AS rank, *
     FROM (SELECT ship_postal_code, count(DISTINCT order_id) AS orders, count(*) AS lines,
                  sum(order_value) AS revenue
           FROM int_sales WHERE ship_postal_code IS NOT NULL GROUP BY 1))
-WHERE rank <= 20""")
+WHERE rank <= 20"""
 
-WEEKLY_REVENUE_CHANGE_SQL = _over_lines("""WITH weeks AS (
+WEEKLY_REVENUE_CHANGE_SQL = """WITH weeks AS (
     SELECT CAST(date_trunc('week', order_date) AS DATE) AS week_start, sum(order_value) AS revenue,
            count(*) AS lines
     FROM int_sales WHERE order_date IS NOT NULL GROUP BY 1
 )
 SELECT w.week_start, w.revenue, w.lines, p.revenue AS prev_revenue, w.revenue - p.revenue AS change
-FROM weeks w LEFT JOIN weeks p ON p.week_start = w.week_start - INTERVAL 7 DAY""")
+FROM weeks w LEFT JOIN weeks p ON p.week_start = w.week_start - INTERVAL 7 DAY"""
 
-RUNNING_MONTHLY_REVENUE_SQL = _over_lines(f"""SELECT month, revenue, lines,
+RUNNING_MONTHLY_REVENUE_SQL = f"""SELECT month, revenue, lines,
        sum(revenue) OVER (PARTITION BY substr(month, 1, 4) ORDER BY month
                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ytd_revenue
 FROM (SELECT {MONTH_SQL} AS month, sum(order_value) AS revenue, count(*) AS lines
-      FROM int_sales WHERE order_date IS NOT NULL GROUP BY 1)""")
+      FROM int_sales WHERE order_date IS NOT NULL GROUP BY 1)"""
 
-CATEGORY_RANK_BY_STATE_SQL = _over_lines("""SELECT ship_state, category, revenue, lines,
+CATEGORY_RANK_BY_STATE_SQL = """SELECT ship_state, category, revenue, lines,
        CAST(rank() OVER (PARTITION BY ship_state ORDER BY revenue DESC) AS INT) AS rank
-FROM (SELECT ship_state, category, sum(order_value) AS revenue, count(*) AS lines FROM int_sales GROUP BY 1, 2)""")
+FROM (SELECT ship_state, category, sum(order_value) AS revenue, count(*) AS lines FROM int_sales GROUP BY 1, 2)"""
 
-STATUS_COURIER_FUNNEL_SQL = _over_lines("""SELECT order_status, courier_status, lines, lines / sum(lines) OVER () AS share
-FROM (SELECT order_status, courier_status, count(*) AS lines FROM int_sales GROUP BY 1, 2)""")
+STATUS_COURIER_FUNNEL_SQL = """SELECT order_status, courier_status, lines, lines / sum(lines) OVER () AS share
+FROM (SELECT order_status, courier_status, count(*) AS lines FROM int_sales GROUP BY 1, 2)"""
 
-ZERO_VALUE_LINES_SQL = _over_lines("""SELECT row_id, order_id, sku, order_status,
+ZERO_VALUE_LINES_SQL = """SELECT row_id, order_id, sku, order_status,
        CASE WHEN quantity = 0 AND amount = 0 THEN 'both' WHEN quantity = 0 THEN 'quantity' ELSE 'amount' END AS reason
-FROM int_sales WHERE NOT is_cancelled AND order_value = 0""")
+FROM int_sales WHERE NOT is_cancelled AND order_value = 0"""
 
 # Exact counterparts of the estimating reports: tests check the estimates
 # against these within the allowed error.
-EXACT_DISTINCT_ORDERS_BY_STATE_SQL = _over_lines("""SELECT ship_state, count(DISTINCT order_id) AS orders, count(*) AS lines
-FROM int_sales GROUP BY ship_state""")
+EXACT_DISTINCT_ORDERS_BY_STATE_SQL = """SELECT ship_state, count(DISTINCT order_id) AS orders, count(*) AS lines
+FROM int_sales GROUP BY ship_state"""
 
-EXACT_DISTINCT_SKUS_BY_MONTH_SQL = _over_lines(f"""SELECT {MONTH_SQL} AS month, count(DISTINCT sku) AS skus, count(*) AS lines
-FROM int_sales WHERE NOT is_cancelled GROUP BY 1""")
+EXACT_DISTINCT_SKUS_BY_MONTH_SQL = f"""SELECT {MONTH_SQL} AS month, count(DISTINCT sku) AS skus, count(*) AS lines
+FROM int_sales WHERE NOT is_cancelled GROUP BY 1"""
 
-SKU_LINE_COUNTS_SQL = _over_lines("""SELECT sku, count(*) AS lines, sum(count(*)) OVER () AS total
-FROM int_sales GROUP BY sku""")
+SKU_LINE_COUNTS_SQL = """SELECT sku, count(*) AS lines, sum(count(*)) OVER () AS total
+FROM int_sales GROUP BY sku"""
 
-CATEGORY_ORDER_VALUES_SQL = _over_lines("""SELECT category, list(order_value ORDER BY order_value) AS values_sorted
-FROM int_sales WHERE NOT is_cancelled GROUP BY category""")
+CATEGORY_ORDER_VALUES_SQL = """SELECT category, list(order_value ORDER BY order_value) AS values_sorted
+FROM int_sales WHERE NOT is_cancelled GROUP BY category"""

@@ -285,40 +285,6 @@ class SalesLineStore:
 
 # ------------------------------------------------------ expected-result SQL
 
-_RAW_COLS_SQL = ", ".join(f'"{c}"' for c in RAW_SALES_COLUMNS)
-
-
-def newest_versions_sql(updates_filter: str = "TRUE") -> str:
-    """Newest raw version per line over the initial export and the re-export
-    rows matching ``updates_filter``, in the staging layout."""
-    return f"""SELECT "index", order_id, date, status, fulfilment, sales_channel, ship_service_level, style, sku,
-       category, size, asin, courier_status, qty AS quantity, currency, amount, ship_city, ship_state,
-       ship_postal_code, ship_country, promotion_ids AS promotion_id, b2b, fulfilled_by
-FROM (
-    SELECT *, row_number() OVER (PARTITION BY "index" ORDER BY src DESC, exported_at DESC, export_file DESC) AS rn
-    FROM (SELECT {_RAW_COLS_SQL}, 0 AS src, CAST(NULL AS TIMESTAMPTZ) AS exported_at, CAST(NULL AS VARCHAR) AS export_file
-          FROM sale_report
-          UNION ALL
-          SELECT {_RAW_COLS_SQL}, 1 AS src, exported_at, export_file FROM sale_report_updates
-          WHERE {updates_filter})
-) WHERE rn = 1"""
-
-
-def _merged_sql(updates_filter: str = "TRUE") -> str:
-    from starmart.plans.sales import cleaned_lines_sql
-
-    return cleaned_lines_sql(newest_versions_sql(updates_filter))
-
-
-MERGE_SALES_UPDATES_SQL = _merged_sql()
-
-SALES_AS_OF_SQL = _merged_sql("exported_at <= TIMESTAMPTZ '2025-01-01 00:00:00+00'")
-
-NEW_ORDER_LINES_FROM_EXPORTS_SQL = f"""SELECT row_id, order_id, order_date, order_status, sku, quantity, amount, order_value,
-       ship_state, is_cancelled
-FROM ({MERGE_SALES_UPDATES_SQL}) AS merged
-WHERE row_id NOT IN (SELECT "index" FROM sale_report)"""
-
 _VERSIONS_SQL = """WITH deliveries AS (SELECT DISTINCT ON (export_file, "index") * FROM sale_report_updates),
 versions AS (
     SELECT "index", status, courier_status, qty, 0 AS src, CAST(NULL AS TIMESTAMPTZ) AS exported_at,
@@ -334,21 +300,6 @@ ordered AS (
 )
 """
 
-
-def _status_class_sql(expr: str) -> str:
-    from starmart.plans.sales import STATUS_CLASS_SQL
-
-    return STATUS_CLASS_SQL.format(s=f"lower({expr})")
-
-
-LINE_STATUS_CHANGES_SQL = _VERSIONS_SQL + f"""SELECT "index", versions, first_status, latest_status,
-       first_status <> latest_status AS changed, in_base
-FROM (SELECT "index", max(n) AS versions,
-             {_status_class_sql('arg_min_null(status, v)')} AS first_status,
-             {_status_class_sql('arg_max_null(status, v)')} AS latest_status,
-             bool_or(src = 0) AS in_base
-      FROM ordered GROUP BY "index")"""
-
 LINE_STATUS_HISTORY_SQL = _VERSIONS_SQL + """SELECT "index", CAST(v AS INT) AS version, exported_at AS valid_from,
        next_from AS valid_to, v = n AS is_current, status, courier_status, qty
 FROM ordered"""

@@ -155,39 +155,3 @@ QUARANTINE_INVALID_LINES_SQL = """SELECT "index", reasons FROM (
     ], lambda x: x IS NOT NULL) AS reasons
     FROM sale_report)
 WHERE len(reasons) > 0"""
-
-
-def _star_counts(lines_sql: str, relations: list[str], extra: str = "") -> str:
-    from starmart.plans.marts import star_sql
-
-    parts = "\nUNION ALL\n".join(
-        f"SELECT '{r}' AS relation{extra}, count(*) AS row_count FROM {r}" for r in relations
-    )
-    return star_sql(lines_sql, parts)
-
-
-def _int_sales_sql() -> str:
-    from starmart.plans.sales import INT_SALES_SQL
-
-    return INT_SALES_SQL
-
-
-MART_RELATIONS = ["dim_date", "dim_product", "dim_location", "dim_channel", "dim_order_status", "fact_sales"]
-
-BUILD_SALES_MART_SQL = _star_counts(_int_sales_sql(), ["int_sales", *MART_RELATIONS]) + (
-    "\nUNION ALL SELECT 'stg_sales' AS relation, count(*) AS row_count FROM sale_report"
-)
-
-PUBLISH_MARTS_TO_NAMESPACE_SQL = _star_counts(
-    _int_sales_sql(), MART_RELATIONS, extra=", 'analytics_test' AS namespace"
-)
-
-
-def _merged_fact_sql() -> str:
-    from starmart.plans.marts import star_sql
-    from starmart.plans.updates import MERGE_SALES_UPDATES_SQL
-
-    return star_sql(MERGE_SALES_UPDATES_SQL, "SELECT * FROM fact_sales")
-
-
-REFRESH_MARTS_AFTER_MERGE_SQL = _merged_fact_sql()

@@ -126,7 +126,7 @@ def md5(text: str) -> str:
 
 def test_surrogate_key_vectors(spark):
     df = spark.createDataFrame(
-        [(dt.date(2022, 4, 30), "A-1", "SET389-S", "mumbai", "maharashtra", 400081, "pending", None, False)],
+        [(dt.date(2022, 4, 30), "A-1", "SET389-S", "morvani", "velkora", 400081, "pending", None, False)],
         "d date, o string, s string, c string, st string, p bigint, os string, cs string, x boolean",
     )
     row = df.select(
@@ -134,7 +134,7 @@ def test_surrogate_key_vectors(spark):
     ).first()
     assert row[0] == md5("2022-04-30") == "5f3e592d2eb0a72b4b86a7b3735461b1"
     assert row[1] == md5("A-1-SET389-S")
-    assert row[2] == md5("mumbai-maharashtra-400081")
+    assert row[2] == md5("morvani-velkora-400081")
     assert row[3] == md5(f"pending-{NULL_PART}-false")
 
 

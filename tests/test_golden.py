@@ -31,13 +31,13 @@ def test_cleaned_lines(golden):
         for r in lines.collect()
     }
     assert got == {
-        0: ("delivered", "shipped", 2, 100.5, 201.0, "mumbai", "maharashtra", False),
-        2: ("cancelled", "cancelled", 0, 0.0, 0.0, "mumbai", "maharashtra", True),
-        3: ("returned", "shipped", 1, 250.0, 250.0, "jaipur", "rajasthan", False),
+        0: ("delivered", "shipped", 2, 100.5, 201.0, "morvani", "velkora", False),
+        2: ("cancelled", "cancelled", 0, 0.0, 0.0, "morvani", "velkora", True),
+        3: ("returned", "shipped", 1, 250.0, 250.0, "jelpur", "tarnisha", False),
         4: ("pending", None, 0, 80.0, 0.0, "unknown", "unknown", False),
-        5: ("exception", "shipped", 3, 10.0, 30.0, "jaipur", "Rajasthan", False),
-        6: ("shipped", "shipped", 1, 20.0, 20.0, "mohali", "punjab ", False),
-        7: ("unknown", "unshipped", 1, 0.0, 0.0, "puri", "Odisha", False),
+        5: ("exception", "shipped", 3, 10.0, 30.0, "jelpur", "Tarnisha", False),
+        6: ("shipped", "shipped", 1, 20.0, 20.0, "moli", "pelnab ", False),
+        7: ("unknown", "unshipped", 1, 0.0, 0.0, "pirun", "Elrisa", False),
     }
 
 
@@ -46,7 +46,7 @@ def test_fills_and_kept_case(golden):
     r4 = lines.where("row_id = 4").first()
     assert (r4.currency, r4.ship_country, r4.promotion_id, r4.fulfilled_by) == ("INR", "unknown", "unknown", "unknown")
     r0 = lines.where("row_id = 0").first()
-    assert (r0.promotion_id, r0.fulfilled_by, r0.order_date) == ("P1,P2", "Easy Ship", dt.date(2022, 4, 30))
+    assert (r0.promotion_id, r0.fulfilled_by, r0.order_date) == ("P1,P2", "Quick Ship", dt.date(2022, 4, 30))
 
 
 def test_dimensions(golden):
@@ -61,12 +61,12 @@ def test_dimensions(golden):
 
     locations = dims["dim_location"].collect()
     assert len(locations) == 6
-    assert not any(r.ship_city == "pune" for r in locations)
-    assert sum(r.ship_city == "jaipur" for r in locations) == 2
+    assert not any(r.ship_city == "pelu" for r in locations)
+    assert sum(r.ship_city == "jelpur" for r in locations) == 2
     assert sum(r.ship_postal_code is None for r in locations) == 1
 
     channels = {(r.sales_channel, r.fulfilment, r.ship_service_level): r for r in dims["dim_channel"].collect()}
-    assert len(channels) == 3 and channels[("web", "merchant", "standard")].fulfilled_by == "Easy Ship"
+    assert len(channels) == 3 and channels[("web", "merchant", "standard")].fulfilled_by == "Quick Ship"
 
     statuses = dims["dim_order_status"].collect()
     assert len(statuses) == 7 and sum(r.courier_status is None for r in statuses) == 1
@@ -83,9 +83,9 @@ def test_fact(golden):
 
 def test_state_prefix_analysis(golden):
     _, _, dims, _ = golden
-    rows = marts.locations_by_prefix(dims["dim_location"], "Raj").collect()
+    rows = marts.locations_by_prefix(dims["dim_location"], "Tar").collect()
     assert [(r.ship_city, r.ship_state, r.ship_postal_code, r.ship_country) for r in rows] == [
-        ("jaipur", "Rajasthan", 302001, "in")
+        ("jelpur", "Tarnisha", 302001, "in")
     ]
 
 

@@ -60,7 +60,7 @@ def test_lookup_kept_exactly(spark):
     lookup = lookup_frame(spark)
     stored = warehouse.seed_lookup(store, lookup)
     assert not diff(spark_rows(stored), spark_rows(lookup))
-    assert stored.where(F.col("state_name") == "andaman and nicobar ").count() == 1
+    assert stored.where(F.col("state_name") == "omber and nilsa ").count() == 1
 
 
 def test_csv_round_trip_with_export_headers(spark):
