@@ -10,9 +10,12 @@ after one step:
    places have a common distance below ``PERIOD`` at which both are sampled.
    The strings that start there are named by their hashes and compared over
    the whole corpus.
-2. Only a place at such a distance before a repeated name can start a repeated
-   string.  These strings are named and compared in turn, each with its equals,
-   and all but the first are removed.
+2. Where a sampled string is repeated, one longer by ``PERIOD`` is named.  If
+   it starts earlier too, all shorter ones inside it do, which settles the
+   inner part of long passages.
+3. Only a place less than ``PERIOD`` before a repeated sample can start a
+   repeated string.  Those still open are named and compared in turn, each with
+   its equals, and all but the first are removed.
 
 Documents are put in order of their ids and handled in blocks.  Names are sorted
 in tables that each hold a range of hashes; a block sends a name once, however
@@ -23,7 +26,7 @@ entry for each block.
 from __future__ import annotations
 
 import gc
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
 from hashlib import sha256
 
 import numpy as np
@@ -32,7 +35,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.text import mix, slices, utf8
+from starmart.llm.text import distinct, mix, slices, utf8
 from starmart.session import materialize
 
 LENGTH = 100
@@ -41,54 +44,88 @@ PERIOD = 73
 COVER = (0, 1, 3, 7, 15, 31, 36, 54, 63)
 #: Names in one table, on average.
 TABLE_NAMES = 3_000_000
-_SEED_BYTES, _NAME_BYTES = 5, 8  # a false hit of a seed costs time, one of a name a passage
+#: For each step: bytes of a name, and whether only earlier places count.  A false
+#: hit of the first costs time, one of the others a passage.
+STEPS = ((5, False), (8, True), (8, True))
 _NO_ID = -(2**63)
 
-_SAMPLED = np.zeros(PERIOD, bool)
-_SAMPLED[list(COVER)] = True
 _CODES = np.random.default_rng(5).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_STEP = 1 << 15
 _BASE = 0xD1342543DE82EF95
 
 
-def names(data: np.ndarray, length: int) -> np.ndarray:
-    """A 64-bit hash of the ``length`` bytes from each position."""
-    total, done = np.zeros(len(data) + 1, np.uint64), 0
-    part, size = _CODES[data], 1  # hashes of strings whose length is a power of two
-    while size <= length and len(part):
-        if length & size:
-            n = max(min(len(total), len(part) - done), 0)
-            total = total[:n] * np.uint64(pow(_BASE, size, 2**64)) + part[done : done + n]
-            done += size
-        if 2 * size <= length:
-            part = part[:-size] * np.uint64(pow(_BASE, size, 2**64)) + part[size:]
-        size *= 2
-    return mix(total[: max(len(data) - length + 1, 0)])
+def _powers(base: int, n: int) -> np.ndarray:
+    out = np.full(n, base, np.uint64)
+    out[0] = 1
+    return np.cumprod(out, dtype=np.uint64)
 
 
-def _places(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each byte of a block: its place in its document, and the bytes from it to the end."""
-    size = np.diff(rows)
-    place = (np.arange(rows[-1]) - np.repeat(rows[:-1], size)).astype(np.int32)
-    return place, np.repeat(size, size).astype(np.int32) - place
+_INVERSE = _powers(pow(_BASE, -1, 2**64), _STEP)
 
 
-def sampled_names(data: np.ndarray, rows: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sampled positions with room for the shortened string, and the names there."""
-    short = length - PERIOD + 1
-    place, left = _places(rows)
-    at = np.flatnonzero(_SAMPLED[place % PERIOD] & (left >= short))
-    return at, names(data, short)[at]
+def names(data: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+    """A 64-bit hash of the ``length`` bytes from each position of ``at``, which ascends."""
+    out = np.zeros(len(at), np.uint64)
+    powers = _powers(_BASE, _STEP + length)
+    edges = np.searchsorted(at, np.arange(0, len(data) + _STEP, _STEP))
+    for i, (a, b) in enumerate(zip(edges, edges[1:])):
+        if b > a:
+            begin = i * _STEP
+            part = _CODES[data[begin : begin + _STEP + length]]
+            total = np.zeros(len(part) + 1, np.uint64)
+            np.cumsum(part * powers[: len(part)], out=total[1:])
+            place = at[a:b] - begin
+            out[a:b] = (total[place + length] - total[place]) * _INVERSE[place]
+    return mix(out)
+
+
+def _samples(rows: np.ndarray, short: int) -> np.ndarray:
+    """Sampled positions of a block that have room for ``short`` bytes in their document."""
+    longest = int(np.diff(rows).max(initial=0))
+    every = (np.arange(0, longest + 1, PERIOD)[:, None] + np.array(COVER)).ravel()
+    room = np.searchsorted(every, np.diff(rows) - short, "right")
+    return np.concatenate([np.zeros(0, np.int64), *(every[:n] + a for n, a in zip(room, rows))])
+
 
+def _spread(at: np.ndarray, before: np.ndarray | int, after: int, size: int) -> np.ndarray:
+    """True from ``before`` bytes ahead of each position to ``after`` behind its start."""
+    edge = np.bincount(at - before, minlength=size + 1) - np.bincount(at + after, minlength=size + 1)
+    return np.cumsum(edge[:size]) > 0
 
-def candidate_names(data: np.ndarray, rows: np.ndarray, length: int, repeated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions less than ``PERIOD`` before a repeated sample that have room
-    for a whole string, and the names there."""
-    place, left = _places(rows)
-    edge = np.zeros(len(data) + 1, np.int32)
-    np.add.at(edge, repeated - np.minimum(place[repeated], PERIOD - 1), 1)
-    np.add.at(edge, repeated + 1, -1)
-    at = np.flatnonzero((np.cumsum(edge[:-1]) > 0) & (left >= length))
-    return at, names(data, length)[at]
+
+def search(data: np.ndarray, rows: np.ndarray, length: int) -> Generator[np.ndarray, np.ndarray, np.ndarray]:
+    """Find the bytes of a block to remove.
+
+    Yields the names to compare in each of :data:`STEPS`, takes for each whether
+    it is known from elsewhere, and returns a mask of the block's bytes.
+    """
+    short = length - PERIOD + 1
+    at = _samples(rows, short)
+    repeated = at[(yield names(data, at, short))]
+    document = np.searchsorted(rows, repeated, "right") - 1
+    start, end = rows[document], rows[np.minimum(document + 1, len(rows) - 1)]
+    roomy = repeated[repeated + length + PERIOD <= end]
+    inner = roomy[(yield names(data, roomy, length + PERIOD))]
+    settled = _spread(inner, 0, PERIOD + 1, len(data))
+    near = _spread(repeated, np.minimum(repeated - start, PERIOD - 1), 1, len(data))
+    at = np.flatnonzero(near & ~settled)
+    at = at[at + length <= rows[np.searchsorted(rows, at, "right")]]
+    again = at[(yield names(data, at, length))]
+    return _spread(inner, 0, length + PERIOD, len(data)) | _spread(again, 0, length, len(data))
+
+
+def advance(found: Generator, answers: list[np.ndarray]) -> np.ndarray:
+    """Run a search over the steps that have ``answers``, one for each distinct
+    name, ascending; gives what it yields next or returns at the end."""
+    asked = next(found)
+    for (_, earlier), known in zip(STEPS, answers):
+        _, first, place, count = np.unique(asked, return_index=True, return_inverse=True, return_counts=True)
+        here = first[place] != np.arange(len(place)) if earlier else count[place] > 1
+        try:
+            asked = found.send(known[place] | here)
+        except StopIteration as end:
+            return end.value
+    return asked
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,10 +172,11 @@ def _compared(asked: DataFrame, width: int, earlier: bool) -> DataFrame:
     return materialize(asked.groupBy("table").applyInArrow(compare, "block long, table long, n long, bits binary"))
 
 
-def _answers(answers: pa.Table) -> np.ndarray:
-    parts = answers.sort_by("table").to_pylist()
-    bits = [np.unpackbits(np.frombuffer(p["bits"], np.uint8), count=p["n"]).astype(bool) for p in parts]
-    return np.concatenate([np.zeros(0, bool), *bits])
+def _answers(answers: pa.Table, n_steps: int) -> list[np.ndarray]:
+    """Each step's answers to a block, in the order of its names."""
+    parts = sorted(answers.to_pylist(), key=lambda p: (p["step"], p["table"]))
+    bits = [(p["step"], np.unpackbits(np.frombuffer(p["bits"], np.uint8), count=p["n"]).astype(bool)) for p in parts]
+    return [np.concatenate([np.zeros(0, bool), *(b for at, b in bits if at == step)]) for step in range(n_steps)]
 
 
 def _release_shuffles(spark: SparkSession) -> None:
@@ -168,49 +206,34 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, table_names: int = TAB
     n_tables = 1 + total * len(COVER) // PERIOD // table_names
     _release_shuffles(spark)
 
-    def ask_samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                found = np.unique(sampled_names(*_read(row), length)[1])
-                yield from _asked(row["block"], found, n_tables, _SEED_BYTES).to_batches()
+    def asking(step: int):
+        def ask(left: pa.Table, right: pa.Table) -> pa.Table:
+            row = left.to_pylist()[0]
+            asked = advance(search(*_read(row), length), _answers(right, step))
+            return _asked(row["block"], distinct(asked), n_tables, STEPS[step][0])
 
-    samples = _compared(blocks.mapInArrow(ask_samples, _ASK), _SEED_BYTES, earlier=False)
-    _release_shuffles(spark)
-
-    def candidates(row: dict, answers: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        data, rows = _read(row)
-        at, found = sampled_names(data, rows, length)
-        _, place, count = np.unique(found, return_inverse=True, return_counts=True)
-        repeated = at[(_answers(answers) | (count > 1))[place]]
-        return data, rows, *candidate_names(data, rows, length, repeated)
+        return ask
 
-    def ask_candidates(left: pa.Table, right: pa.Table) -> pa.Table:
-        row = left.to_pylist()[0]
-        return _asked(row["block"], np.unique(candidates(row, right)[3]), n_tables, _NAME_BYTES)
-
-    asked = blocks.groupBy("block").cogroup(samples.groupBy("block")).applyInArrow(ask_candidates, _ASK)
-    known = _compared(asked, _NAME_BYTES, earlier=True)
-    _release_shuffles(spark)
+    answers = spark.createDataFrame([], "block long, table long, n long, bits binary, step int")
+    for step, (width, earlier) in enumerate(STEPS):
+        asked = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(asking(step), _ASK)
+        answers = answers.union(_compared(asked, width, earlier).withColumn("step", F.lit(step)))
+        del asked
+        _release_shuffles(spark)
 
     def cut(left: pa.Table, right: pa.Table) -> pa.Table:
         row = left.to_pylist()[0]
-        of_samples = right.filter(pa.compute.field("step") == 0)
-        data, rows, at, found = candidates(row, of_samples)
-        _, first, place = np.unique(found, return_index=True, return_inverse=True)
-        again = at[_answers(right.filter(pa.compute.field("step") == 1))[place] | (first[place] != np.arange(len(at)))]
-        edge = np.zeros(len(data) + 1, np.int32)
-        edge[again] += 1
-        edge[again + length] -= 1
-        removed = np.cumsum(edge[:-1]) > 0
+        data, rows = _read(row)
+        removed = advance(search(data, rows, length), _answers(right, len(STEPS)))
         starts = removed & ~np.r_[False, removed[:-1]][: len(removed)]
-        starts[rows[:-1][rows[:-1] < len(data)]] = removed[rows[:-1][rows[:-1] < len(data)]]
+        first = rows[:-1][rows[:-1] < len(data)]
+        starts[first] = removed[first]
         out = []
         for doc_id, a, b in zip(np.frombuffer(row["docs"], np.int64).tolist(), rows.tolist(), rows[1:].tolist()):
             kept = data[a:b][~removed[a:b]].tobytes()
             out.append((doc_id, b - a, b - a - len(kept), int(starts[a:b].sum()), sha256(kept).hexdigest(), kept))
         return pa.table(dict(zip(["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"], map(list, zip(*out)))))
 
-    answers = samples.withColumn("step", F.lit(0)).union(known.withColumn("step", F.lit(1)))
     result = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
     )

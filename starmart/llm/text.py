@@ -45,6 +45,12 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values, ascending."""
+    values = np.sort(values)
+    return values[np.r_[True, values[1:] != values[:-1]][: len(values)]]
+
+
 def utf8(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a text column in one array, and the offsets of its rows."""
     texts = pc.fill_null(texts, "")

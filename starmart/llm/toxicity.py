@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.sampling import bounded_sample, held_out
-from starmart.llm.text import slices, word_hashes
+from starmart.llm.text import distinct, slices, word_hashes
 
 TERM_BITS = 20
 #: Labelled documents of each class that the model is fitted on, at most about so many.
@@ -67,7 +67,7 @@ def distinct_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct hashed words, ascending, and the rows' offsets."""
     hashes, offsets = word_hashes(texts)
     rows = np.repeat(np.arange(len(texts), dtype=np.int64), np.diff(offsets))
-    pairs = np.unique(rows << TERM_BITS | (hashes >> np.uint64(64 - TERM_BITS)).astype(np.int64))
+    pairs = distinct(rows << TERM_BITS | (hashes >> np.uint64(64 - TERM_BITS)).astype(np.int64))
     return pairs & (1 << TERM_BITS) - 1, np.searchsorted(pairs >> TERM_BITS, np.arange(len(texts) + 1))
 
 
