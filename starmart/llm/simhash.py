@@ -74,9 +74,11 @@ def covering_masks(radius: int, fixed: int = 0) -> list[int]:
     least one."""
     fixed %= 2**BITS
     tables = 2 ** (radius + 1)
+    # Powers of two come first, so that every mask keeps some more of the free bits while over ``radius`` are left.
+    vectors = sorted(range(1, tables), key=lambda v: (v.bit_count() > 1, v))
     free = [b for b in range(BITS) if not fixed >> b & 1]
     masks = {
-        fixed | sum(1 << b for i, b in enumerate(free) if ((i % (tables - 1) + 1) & t).bit_count() % 2)
+        fixed | sum(1 << b for i, b in enumerate(free) if (vectors[i % len(vectors)] & t).bit_count() % 2)
         for t in range(1, tables)
     }
     return sorted(m - 2**BITS if m >> BITS - 1 else m for m in masks)
@@ -112,6 +114,7 @@ def near_links(prints: DataFrame, radius: int, bucket_rows: int = BUCKET_ROWS) -
     """Links ``a, b`` that join all nodes whose fingerprints are chained by
     differences of at most ``radius`` bits.  ``prints`` has ``node`` and
     ``fingerprint``, each fingerprint once."""
+    bucket_rows = max(bucket_rows, 2**radius)  # what no mask can divide
     found: list[DataFrame] = []
     masks = {0: covering_masks(radius)}
     rows = prints.select("node", "fingerprint", F.lit(0).cast("long").alias("mask"))
