@@ -10,6 +10,7 @@ can be overridden by keyword.
 from __future__ import annotations
 
 import uuid
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,16 @@ from pyspark.sql import functions as F
 from starmart import streaming
 from starmart.plans import checks, diagnostics, marts, reports, sales, snapshots, updates, warehouse
 from starmart.session import materialize
-from starmart.sources import TableStore, describe_table, preview, read_table, table_path
+from starmart.sources import (
+    RAW_SALES_SCHEMA,
+    TableStore,
+    describe_table,
+    preview,
+    read_csv,
+    read_lookup_csv,
+    read_table,
+    table_path,
+)
 
 # Default parameters of the parameterised jobs.
 DEFAULT_STATE_PREFIX = "Kot"
@@ -263,12 +273,28 @@ def check_source_freshness(
 def load_sale_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the raw export (replacing any earlier load) and return it."""
     result = warehouse.load_export(TableStore(spark), raw_sales(spark, data_dir))
+    result.columns.show(len(result.table.columns), truncate=False)
+    result.sample.show(truncate=40)
     return result.table
 
 
+def load_sales_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Store a CSV export (replacing any earlier load) and return it, with the
+    texts that were no values of their columns' types."""
+    result = warehouse.load_export(TableStore(spark), read_csv(spark, path, RAW_SALES_SCHEMA), "sale_report_csv")
+    result.columns.show(len(result.table.columns), truncate=False)
+    result.sample.show(truncate=40)
+    return result.table
+
+
+def load_lookup_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Store the state lookup of a two-column CSV file, ranked by its order."""
+    return warehouse.seed_lookup(TableStore(spark), read_lookup_csv(spark, path), "state_lookup_csv")
+
+
 def describe_sale_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Columns, types and positions of the loaded export."""
-    return describe_table(raw_sales(spark, data_dir))
+    """Columns, types and positions of the export, exactly as its file has them."""
+    return describe_table(spark.read.parquet(table_path(data_dir, "sale_report")))
 
 
 def preview_sale_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -302,11 +328,24 @@ def publish_marts_to_namespace(
 # ---------------------------------------------------------------- re-exports
 
 
+def _stored_name(name: str, data_dir: str) -> str:
+    """A name that stays the same for one input folder, so that a later run
+    goes on where an earlier one stopped."""
+    return f"{name}_{crc32(data_dir.rstrip('/').encode()):08x}"
+
+
+def _line_store(spark: SparkSession, data_dir: str, name: str) -> updates.SalesLineStore:
+    """The stored lines of an input folder, begun with its initial export."""
+    store = updates.SalesLineStore(TableStore(spark), state_lookup(spark, data_dir), _stored_name(name, data_dir))
+    if not store.is_initialized():
+        store.initialize(raw_sales(spark, data_dir))
+    return store
+
+
 def merge_sales_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the re-exports into the stored cleaned lines and return them."""
-    line_store = updates.SalesLineStore(TableStore(spark), state_lookup(spark, data_dir))
-    line_store.initialize(raw_sales(spark, data_dir))
-    line_store.apply(sales_updates(spark, data_dir))
+    line_store = _line_store(spark, data_dir, updates.SalesLineStore.TABLE)
+    line_store.apply(sales_updates(spark, data_dir), "sale_report_updates")
     return line_store.lines()
 
 
@@ -391,37 +430,30 @@ def _run_id() -> str:
 
 def stream_sales_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the re-export feed into the stored cleaned lines, then return them."""
-    run = _run_id()
-    line_store = updates.SalesLineStore(
-        TableStore(spark), state_lookup(spark, data_dir), name=f"{updates.SalesLineStore.TABLE}_{run}"
-    )
-    line_store.initialize(raw_sales(spark, data_dir))
+    line_store = _line_store(spark, data_dir, "streamed_lines")
     job = streaming.SalesExportStream(line_store)
     feed = streaming.read_feed(spark, table_path(data_dir, "sale_report_updates"))
-    job.start(feed, streaming.stream_checkpoint(spark, f"sales_exports_{run}")).awaitTermination()
+    job.start(feed, streaming.stream_checkpoint(spark, _stored_name("sales_exports", data_dir))).awaitTermination()
     return line_store.lines()
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the re-export feed, keeping the per-date sales table current."""
-    run = _run_id()
-    line_store = updates.SalesLineStore(
-        TableStore(spark), state_lookup(spark, data_dir), name=f"{updates.SalesLineStore.TABLE}_{run}"
-    )
-    line_store.initialize(raw_sales(spark, data_dir))
-    job = streaming.SalesExportStream(line_store, daily=True, daily_table=f"{streaming.exports.DAILY_TABLE}_{run}")
-    job.initialize_daily()
+    line_store = _line_store(spark, data_dir, "daily_revenue_lines")
+    daily_table = _stored_name(streaming.exports.DAILY_TABLE, data_dir)
+    job = streaming.SalesExportStream(line_store, daily=True, daily_table=daily_table)
+    job.refresh_daily()
     feed = streaming.read_feed(spark, table_path(data_dir, "sale_report_updates"))
-    job.start(feed, streaming.stream_checkpoint(spark, f"daily_revenue_{run}")).awaitTermination()
+    job.start(feed, streaming.stream_checkpoint(spark, _stored_name("daily_revenue", data_dir))).awaitTermination()
     return job.daily_rows()
 
 
 def stream_export_file_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the re-export feed, counting rows and lines per export file."""
-    run = _run_id()
-    monitor = streaming.ExportFileMonitor(TableStore(spark), table=f"{streaming.exports.FILE_COUNTS_TABLE}_{run}")
+    table = _stored_name(streaming.exports.FILE_COUNTS_TABLE, data_dir)
+    monitor = streaming.ExportFileMonitor(TableStore(spark), table=table)
     feed = streaming.read_feed(spark, table_path(data_dir, "sale_report_updates"))
-    monitor.start(feed, streaming.stream_checkpoint(spark, f"file_counts_{run}")).awaitTermination()
+    monitor.start(feed, streaming.stream_checkpoint(spark, _stored_name("file_counts", data_dir))).awaitTermination()
     return monitor.counts()
 
 

@@ -40,17 +40,15 @@ def keep_lowest_id(df: DataFrame, keys: Sequence[str], id_col: str) -> DataFrame
 
     ``id_col`` must be unique and never NULL.  The surviving id of each key is
     found by a narrow hash aggregate (partial ``min`` in every map task, so a
-    hot key is reduced before it moves); the full rows are then kept by a
-    shuffled hash semi join on the id.  Its shuffle is keyed by the unique id,
-    so it is evenly spread whatever the key skew, and only the narrow id set
-    is held in memory (the hash side).  The survivor set grows with the input,
-    so it is never broadcast.  NULL keys form one group.  Same result as
+    hot key is reduced before it moves); the full rows are then kept by a semi
+    join on the id.  Its shuffle is keyed by the unique id, so it is evenly
+    spread whatever the key skew, and it can spill.  NULL keys form one group.  Same result as
     :func:`keep_first` ordered by ``id_col``.
     """
     survivors = df.groupBy(*keys).agg(F.min(F.col(id_col)).alias("__survivor")).select(
         F.col("__survivor").alias(id_col)
     )
-    return df.join(survivors.hint("shuffle_hash"), id_col, "left_semi")
+    return df.join(survivors, id_col, "left_semi")
 
 
 def one_per_key(

@@ -10,12 +10,9 @@ and count once.  Picking the newest version is order-independent and
 idempotent, so applying the same exports twice, or in another order, gives
 the same lines.
 
-:class:`SalesLineStore` keeps the newest cleaned version of every line as a
-stored table partitioned by ranges of the line index.  New lines get new,
-growing index values and re-exports mostly restate recent lines, so a batch
-rewrites only the few partitions it touches.  The de-duplicated cleaned lines
-(lowest index per ``(order_id, sku)``) are read through
-:meth:`SalesLineStore.lines`.
+:class:`SalesLineStore` keeps the cleaned versions of every line, delivery by
+delivery.  The de-duplicated cleaned lines (lowest index per ``(order_id,
+sku)``) are read through :meth:`SalesLineStore.lines`.
 """
 
 from __future__ import annotations
@@ -42,9 +39,6 @@ from starmart.sources import RAW_SALES_COLUMNS, TableStore
 SOURCE = "version_source"
 VERSION_COLUMNS = [SOURCE, "exported_at", "export_file"]
 
-# Index range held by one partition of the line store.
-DEFAULT_BUCKET_WIDTH = 1_000_000
-
 
 def _newest_first() -> list[Column]:
     return [F.col(SOURCE).desc(), F.col("exported_at").desc(), F.col("export_file").desc()]
@@ -69,11 +63,6 @@ def update_versions(updates: DataFrame) -> DataFrame:
     return updates.select(*RAW_SALES_COLUMNS, F.lit(1).alias(SOURCE), "exported_at", "export_file")
 
 
-def pooled_versions(raw: DataFrame, updates: DataFrame) -> DataFrame:
-    """All versions of all lines."""
-    return base_versions(raw).unionByName(update_versions(updates))
-
-
 def newest_versions(versions: DataFrame) -> DataFrame:
     """The newest version of each line (by index)."""
     return latest_version(versions, ["index"], _newest_first())
@@ -82,9 +71,13 @@ def newest_versions(versions: DataFrame) -> DataFrame:
 def merge_sales_updates(raw: DataFrame, updates: DataFrame, states: DataFrame) -> DataFrame:
     """Cleaned lines after applying the re-exports: newest version per line,
     then cleaned exactly as the initial export is (including keeping the
-    lowest index per ``(order_id, sku)``)."""
-    newest = newest_versions(pooled_versions(raw, updates)).select(*RAW_SALES_COLUMNS)
-    return clean_sales(stage_sales(newest), states)
+    lowest index per ``(order_id, sku)``).
+
+    A re-export beats the initial row, whose index is unique, so only the
+    re-exports are ordered."""
+    restated = newest_versions(update_versions(updates)).select(*RAW_SALES_COLUMNS)
+    untouched = raw.select(*RAW_SALES_COLUMNS).join(restated.select("index"), "index", "left_anti")
+    return clean_sales(stage_sales(untouched.unionByName(restated)), states)
 
 
 def sales_as_of(raw: DataFrame, updates: DataFrame, states: DataFrame, as_of: datetime | str) -> DataFrame:
@@ -222,61 +215,52 @@ def export_volume_by_day(updates: DataFrame, raw: DataFrame) -> DataFrame:
 
 
 class SalesLineStore:
-    """Newest cleaned version of every order line, stored and upserted by index.
-
-    Rows are the cleaned columns of a line plus its version ordering columns,
-    partitioned by ``line_bucket = floor(index / bucket_width)``.  An upsert
-    reads only the partitions its batch touches, keeps the newest version per
-    index among old and new rows, and swaps in just those partitions
-    (dynamic partition overwrite), after writing the merged rows to the
-    checkpoint folder so that no file is deleted while being read.
+    """Cleaned versions of every order line, stored by the delivery they came with.
+
+    Each delivery -- the initial export, a batch of re-exports -- is a folder of
+    its own and is never changed by a later one; the newest version of a line
+    wins when the lines are read.  A delivery counts once its write has ended,
+    so a stop at any point leaves the lines as they were, and writing it again
+    under the same name replaces what the first attempt left.
     """
 
     TABLE = "sales_lines"
+    INITIAL = "initial"
 
-    def __init__(
-        self,
-        store: TableStore,
-        states: DataFrame,
-        name: str = TABLE,
-        namespace: str | None = None,
-        bucket_width: int = DEFAULT_BUCKET_WIDTH,
-    ):
+    def __init__(self, store: TableStore, states: DataFrame, name: str = TABLE, namespace: str | None = None):
         self.store = store
         self.states = states
         self.name = name
         self.namespace = namespace
-        self.bucket_width = bucket_width
 
-    def _clean(self, versions: DataFrame) -> DataFrame:
+    def _write(self, versions: DataFrame, delivery: str) -> None:
         staged = stage_sales(versions, carry=VERSION_COLUMNS)
         cleaned = clean_rows(staged, self.states, carry=VERSION_COLUMNS)
-        return cleaned.withColumn(
-            "line_bucket", F.floor(F.col("row_id") / F.lit(self.bucket_width)).cast("bigint")
-        )
+        cleaned.write.mode("overwrite").parquet(f"{self.store.path(self.name, self.namespace)}/{delivery}")
+
+    def is_initialized(self) -> bool:
+        return self.INITIAL in self.store.complete_parts(self.name, self.namespace)
+
+    def initialize(self, raw: DataFrame) -> None:
+        """Store the lines of the initial export, whose index is unique."""
+        self._write(base_versions(raw), self.INITIAL)
 
-    def initialize(self, raw: DataFrame) -> DataFrame:
-        """Replace the store with the lines of the initial export."""
-        rows = self._clean(newest_versions(base_versions(raw)))
-        return self.store.replace(rows, self.name, self.namespace, partition_by=["line_bucket"])
+    def apply(self, updates: DataFrame, delivery: str) -> None:
+        """Add a batch of re-export rows (raw layout plus ``export_file`` and
+        ``exported_at``) as ``delivery``.  Rows that other deliveries hold too,
+        in any order, change nothing."""
+        self._write(newest_versions(update_versions(updates)), delivery)
 
     def rows(self) -> DataFrame:
-        """All stored line versions (one per index)."""
-        return self.store.read(self.name, self.namespace)
-
-    def apply(self, updates: DataFrame) -> None:
-        """Upsert a batch of re-export rows (raw layout plus ``export_file`` and
-        ``exported_at``).  Idempotent: applying a batch again changes nothing."""
-        incoming = self._clean(newest_versions(update_versions(updates))).persist()
-        try:
-            touched = [r[0] for r in incoming.select("line_bucket").distinct().collect()]
-            if not touched:
-                return
-            current = self.rows().where(F.col("line_bucket").isin(touched))
-            merged = latest_version(current.unionByName(incoming), ["row_id"], _newest_first())
-            self.store.upsert_partitions(merged, self.name, ["line_bucket"], self.namespace)
-        finally:
-            incoming.unpersist()
+        """The newest stored version of every line.  Only re-exported lines are
+        compared; the rest of the initial export is passed on as it is."""
+        folder = self.store.path(self.name, self.namespace)
+        later = [f"{folder}/{d}" for d in self.store.complete_parts(self.name, self.namespace) if d != self.INITIAL]
+        initial = self.store.spark.read.parquet(f"{folder}/{self.INITIAL}")
+        if not later:
+            return initial
+        newest = latest_version(self.store.spark.read.parquet(*later), ["row_id"], _newest_first())
+        return initial.join(newest.select("row_id"), "row_id", "left_anti").unionByName(newest)
 
     def lines(self) -> DataFrame:
         """The cleaned lines: lowest index per ``(order_id, sku)``."""

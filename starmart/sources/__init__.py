@@ -1,6 +1,6 @@
 """Inputs and outputs: declared schemas, table and CSV readers, the table store."""
 
-from starmart.sources.readers import load_lookup, read_csv, read_table, snake_case, table_path
+from starmart.sources.readers import read_csv, read_lookup_csv, read_table, snake_case, table_path
 from starmart.sources.schemas import (
     RAW_SALES_COLUMNS,
     RAW_SALES_SCHEMA,
@@ -27,7 +27,7 @@ __all__ = [
     "UPDATES_SCHEMA",
     "clean_namespace",
     "describe_table",
-    "load_lookup",
+    "read_lookup_csv",
     "preview",
     "publish_view",
     "read_csv",

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,61 +43,50 @@ def snake_case(header: str) -> str:
     return re.sub(r"[^0-9a-z]+", "_", header.strip().lower()).strip("_")
 
 
-def read_csv(
-    spark: SparkSession,
-    path: str,
-    schema: T.StructType | None = None,
-    normalize_headers: bool = True,
-) -> DataFrame:
-    """Load a CSV export with a header row.
-
-    Every field is first read as text and then cast by *column name* to the
-    declared type, because a schema handed to the CSV reader binds by
-    position.  Doubled quotes inside quoted fields are honoured.  Integer
-    columns accept a trailing ``.0`` (``400081.0``), which spreadsheet
-    exports often add.  Declared columns missing from the file come back as
-    NULL; without a schema, types are inferred.
+def _text_fields(spark: SparkSession, path: str) -> DataFrame:
+    """The fields of a CSV file with a header, as text.  Quoted fields may hold
+    commas, doubled quotes and line breaks; spaces are kept."""
+    reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+    reader = reader.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+    reader = reader.option("nullValue", "\0")  # empty fields are empty texts
+    return reader.csv(path)
+
+
+def _parsed(text: Column, kind: T.DataType) -> Column:
+    """A text's value, or NULL if it is none of the type ``kind``."""
+    if isinstance(kind, T.StringType):
+        return text
+    if isinstance(kind, T.BooleanType):
+        form, value = "(?i)^(true|false)$", text
+    elif isinstance(kind, T.IntegralType):
+        form, value = r"^[+-]?\d+(\.0*)?$", F.regexp_replace(text, r"\.0*$", "")
+    else:
+        form, value = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$", text
+    return F.when(text.rlike(form), value.try_cast(kind))
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Load a CSV export with a header row: the columns of ``schema``, and
+    ``rejected``.
+
+    Columns are bound by header, in lower snake case, never by position; one
+    that the file lacks is NULL.  An empty field is NULL.  Whole numbers may end
+    in ``.0``, as spreadsheets write them.  A text that is no value of its
+    column's type gives NULL and an entry ``column=text`` in ``rejected``, so
+    nothing is lost unseen.
     """
-    reader = (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-    )
-    if schema is None:
-        df = reader.option("inferSchema", True).csv(path)
-        if normalize_headers:
-            df = df.toDF(*[snake_case(c) for c in df.columns])
-        return df
-    raw = reader.option("inferSchema", False).csv(path)
-    if normalize_headers:
-        raw = raw.toDF(*[snake_case(c) for c in raw.columns])
-    present = set(raw.columns)
-    cols = []
-    for field in schema.fields:
-        if field.name not in present:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-            continue
-        text = F.col(f"`{field.name}`")
-        if isinstance(field.dataType, (T.LongType, T.IntegerType, T.ShortType)):
-            value = text.try_cast("decimal(38,6)").try_cast(field.dataType)
-        elif isinstance(field.dataType, T.BooleanType):
-            value = F.trim(text).try_cast("boolean")
-        else:
-            value = text.try_cast(field.dataType)
-        cols.append(value.alias(field.name))
-    return raw.select(*cols)
-
-
-def load_lookup(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Load a small code-to-name CSV, keeping the case and spaces of values."""
-    reader = (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-    )
-    raw = reader.csv(path)
-    return raw.select(
-        *[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields]
-    )
+    raw = _text_fields(spark, path)
+    raw = raw.toDF(*[snake_case(c) for c in raw.columns])
+    text = {f.name: F.nullif(F.col(f"`{f.name}`"), F.lit("")) if f.name in raw.columns else F.lit(None).cast("string") for f in schema}
+    values = {f.name: _parsed(text[f.name], f.dataType) for f in schema}
+    bad = [F.when(text[c].isNotNull() & value.isNull(), F.concat(F.lit(f"{c}="), text[c])) for c, value in values.items()]
+    rejected = F.filter(F.array(*bad), lambda x: x.isNotNull())
+    return raw.select(*[value.alias(c) for c, value in values.items()], rejected.alias("rejected"))
+
+
+def read_lookup_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Load a small two-column lookup file with a header: ``state_code``,
+    ``state_name``, exactly as written, and ``priority``, an entry's place in
+    the file, where the header is 1."""
+    raw = _text_fields(spark, path).toDF("state_code", "state_name").coalesce(1)
+    return raw.withColumn("priority", (F.monotonically_increasing_id() + 2).cast("int"))

@@ -4,8 +4,7 @@ Stored tables are Parquet folders under ``<root>/<namespace>/<name>``, where
 ``root`` defaults to the session's warehouse folder (shared storage on a
 cluster).  Each is also registered in the session catalog as an external
 table ``namespace.name``, so SQL users can query it by name.  Writes replace
-a table in full; :meth:`TableStore.upsert_partitions` replaces only the
-partitions a batch touches.
+a table in full.
 """
 
 from __future__ import annotations
@@ -58,14 +57,14 @@ class TableStore:
     def read(self, name: str, namespace: str | None = None) -> DataFrame:
         return self.spark.read.parquet(self.path(name, namespace))
 
-    def _register(self, name: str, namespace: str | None) -> None:
+    def _register(self, name: str, namespace: str | None, partitioned: bool) -> None:
         ns = clean_namespace(namespace)
         qualified = f"`{ns}`.`{name}`"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{ns}`")
         self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-        self.spark.catalog.createTable(
-            f"{ns}.{name}", path=self.path(name, namespace), source="parquet"
-        )
+        self.spark.catalog.createTable(qualified, path=self.path(name, namespace), source="parquet")
+        if partitioned:
+            self.spark.catalog.recoverPartitions(qualified)
 
     def replace(
         self,
@@ -90,29 +89,16 @@ class TableStore:
         target = self.path(name, namespace)
         writer.parquet(target)
         if register:
-            self._register(name, namespace)
+            self._register(name, namespace, bool(partition_by))
         return self.spark.read.parquet(target)
 
-    def upsert_partitions(
-        self,
-        df: DataFrame,
-        name: str,
-        partition_by: list[str],
-        namespace: str | None = None,
-    ) -> None:
-        """Replace only the partitions present in ``df`` (dynamic overwrite).
-
-        ``df`` usually merges the old rows of those partitions, so it is first
-        written to the checkpoint folder and only then swapped in.
-        """
-        df = materialize(df)
-        target = self.path(name, namespace)
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_by)
-            .parquet(target)
-        )
+    def complete_parts(self, name: str, namespace: str | None = None) -> list[str]:
+        """Folders of a table whose parts are written apart, as far as their
+        writes have ended."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path(name, namespace))
+        files = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        marks = files.globStatus(path.suffix("/*/_SUCCESS")) or []
+        return sorted(mark.getPath().getParent().getName() for mark in marks)
 
 
 def scan_table(spark: SparkSession, name: str) -> DataFrame:

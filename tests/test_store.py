@@ -7,6 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from starmart import jobs
 from starmart.plans import warehouse
 from starmart.sources import (
     RAW_SALES_COLUMNS,
@@ -15,6 +16,7 @@ from starmart.sources import (
     clean_namespace,
     describe_table,
     read_csv,
+    read_lookup_csv,
     read_table,
     snake_case,
 )
@@ -75,7 +77,9 @@ def test_csv_round_trip_with_export_headers(spark):
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(folder)
     )
     back = read_csv(spark, folder, RAW_SALES_SCHEMA)
-    assert back.schema == RAW_SALES_SCHEMA or [f.dataType for f in back.schema] == [f.dataType for f in RAW_SALES_SCHEMA]
+    assert back.where("size(rejected) > 0").count() == 0
+    back = back.drop("rejected")
+    assert [(f.name, f.dataType) for f in back.schema] == [(f.name, f.dataType) for f in RAW_SALES_SCHEMA]
     assert not diff(spark_rows(back), spark_rows(raw))
 
 
@@ -88,6 +92,37 @@ def test_csv_accepts_float_formatted_integers(spark):
     assert (row["index"], row["qty"], row["ship_postal_code"], row["amount"], row["order_id"]) == (7, 2, 400081, 1.5, None)
 
 
+def test_csv_reports_what_it_cannot_read(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-", dir="/tmp"), "bad.csv")
+    with open(path, "w") as handle:
+        handle.write('b2b,index,qty,Amount,extra,status\nmaybe,1,1.7,"1,234.50",x,"a ""b"",\nc"\nTrue,2,,"",y,""\n')
+    one, two = read_csv(spark, path, RAW_SALES_SCHEMA).orderBy("index").collect()
+    assert one.rejected == ["qty=1.7", "amount=1,234.50", "b2b=maybe"]
+    assert (one.qty, one.amount, one.b2b, one.status) == (None, None, None, 'a "b",\nc')
+    assert (two.rejected, two.qty, two.amount, two.b2b, two.status) == ([], None, None, True, None)
+
+
+def test_lookup_csv_is_ranked_by_its_order(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-", dir="/tmp"), "lookup.csv")
+    with open(path, "w") as handle:
+        handle.write('code,name\nVL,velkora \nTR,tarnisha\nVL,""\n')
+    assert [tuple(r) for r in read_lookup_csv(spark, path).collect()] == [("VL", "velkora ", 2), ("TR", "tarnisha", 3), ("VL", "", 4)]
+
+
+def test_description_shows_the_file_as_it_is(spark):
+    """A column missing, one retyped and one too many all show."""
+    folder = tempfile.mkdtemp(prefix="tables-", dir="/tmp")
+    raw_frame(spark).drop("asin").selectExpr("*", "cast(qty as string) as amount_text").write.parquet(os.path.join(folder, "sale_report.parquet"))
+    names = [r.column_name for r in jobs.describe_sale_report(spark, folder).collect()]
+    assert "asin" not in names and names[-1] == "amount_text" and len(names) == 24
+
+
+def test_partitioned_table_is_read_by_name(spark):
+    store = fresh_store(spark)
+    store.replace(spark.range(8).selectExpr("id", "id % 3 as part"), "parts", "by_name", partition_by=["part"])
+    assert spark.table("by_name.parts").count() == 8
+
+
 def test_describe_positions(spark, small_dir):
     rows = describe_table(read_table(spark, small_dir, "sale_report")).collect()
     assert [r.column_name for r in rows] == RAW_SALES_COLUMNS

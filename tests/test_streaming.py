@@ -3,6 +3,7 @@ batch merge whatever the batch split, arrival order, replays or restarts."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 import time
@@ -15,6 +16,7 @@ from starmart.plans.sales import clean_rows, stage_sales
 from starmart.sources import TableStore, read_table
 from starmart.streaming import ExportFileMonitor, SalesExportStream, finalized_daily_revenue, read_feed
 from tests.compare import diff, spark_rows
+from tests.rows import GOLDEN_ROWS, lookup_frame, raw_frame, updates_frame, with_changes
 
 
 @pytest.fixture(scope="module")
@@ -49,13 +51,14 @@ def _store(spark, name):
 
 def test_batch_upsert_is_idempotent_and_order_free(spark, inputs, expected):
     raw, feed, states = inputs
-    line_store = updates.SalesLineStore(_store(spark, "a"), states, bucket_width=500)
+    line_store = updates.SalesLineStore(_store(spark, "a"), states)
     line_store.initialize(raw)
     late_first = feed.where(F.col("exported_at") >= "2025-01-01")
     early = feed.where(F.col("exported_at") < "2025-01-01")
-    line_store.apply(late_first)
-    line_store.apply(early)
-    line_store.apply(feed)
+    line_store.apply(late_first, "late")
+    line_store.apply(early, "early")
+    line_store.apply(feed, "all")
+    line_store.apply(feed, "all")
     assert not diff(spark_rows(line_store.lines()), expected)
 
 
@@ -63,7 +66,7 @@ def test_stream_restart_gives_batch_result(spark, inputs, expected, feed_dir):
     raw, _, states = inputs
     store = _store(spark, "b")
     checkpoint = os.path.join(store.root, "_progress")
-    line_store = updates.SalesLineStore(store, states, bucket_width=500)
+    line_store = updates.SalesLineStore(store, states)
     line_store.initialize(raw)
     job = SalesExportStream(line_store)
 
@@ -86,15 +89,39 @@ def test_stream_restart_gives_batch_result(spark, inputs, expected, feed_dir):
 def test_stream_keeps_daily_figures(spark, inputs, feed_dir):
     raw, feed, states = inputs
     store = _store(spark, "c")
-    line_store = updates.SalesLineStore(store, states, bucket_width=500)
+    line_store = updates.SalesLineStore(store, states)
     line_store.initialize(raw)
     job = SalesExportStream(line_store, daily=True)
-    job.initialize_daily()
+    job.refresh_daily()
     job.start(read_feed(spark, feed_dir, max_files_per_trigger=1), os.path.join(store.root, "_p")).awaitTermination()
     want = reports.daily_sales_summary(updates.merge_sales_updates(raw, feed, states))
     assert not diff(spark_rows(job.daily_rows().select(*want.columns)), spark_rows(want))
 
 
+def test_unfinished_delivery_is_not_read_and_can_be_repeated(spark, inputs, expected):
+    raw, feed, states = inputs
+    line_store = updates.SalesLineStore(_store(spark, "f"), states)
+    assert not line_store.is_initialized()
+    line_store.initialize(raw)
+    before = line_store.lines().count()
+    line_store.apply(feed, "batch-0")
+    os.remove(os.path.join(line_store.store.path(line_store.name), "batch-0", "_SUCCESS"))  # as a stop would leave it
+    assert line_store.lines().count() == before
+    line_store.apply(feed, "batch-0")
+    assert not diff(spark_rows(line_store.lines()), expected)
+
+
+def test_daily_figures_follow_a_displaced_line(spark):
+    """A line that takes over its order and SKU empties the other line's date."""
+    first = with_changes(GOLDEN_ROWS[5], index=200, date="05-02-22")
+    late = with_changes(first, index=150, date="05-01-22")
+    line_store = updates.SalesLineStore(_store(spark, "g"), lookup_frame(spark))
+    line_store.initialize(raw_frame(spark, [first]))
+    job = SalesExportStream(line_store, daily=True)
+    job.apply_batch(updates_frame(spark, [("f1", dt.datetime(2022, 6, 1), *late)]), 0)
+    assert [(r.order_date, r.lines) for r in job.daily_rows().collect()] == [(dt.date(2022, 5, 1), 1)]
+
+
 def test_file_counts_survive_replay(spark, inputs, feed_dir):
     _, feed, _ = inputs
     store = _store(spark, "d")
