@@ -9,7 +9,6 @@ can be overridden by keyword.
 
 from __future__ import annotations
 
-import uuid
 from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
@@ -405,27 +404,26 @@ def export_volume_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dimension_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """History of dimension attributes over two builds: the initial export,
-    then after the re-exports (valid from the newest export instant)."""
-    store = TableStore(spark)
-    first = materialize(int_sales(spark, data_dir))
-    history = snapshots.snapshot(
-        snapshots.empty_history(spark),
-        snapshots.dimension_members(marts.build_dimensions(first)),
-        F.lit(None).cast("timestamp"),
-    )
-    history = store.replace(history, "dimension_history")
-    second = materialize(merged_lines(spark, data_dir))
-    built_at = sales_updates(spark, data_dir).agg(F.max("exported_at")).scalar()
-    history = snapshots.snapshot(history, snapshots.dimension_members(marts.build_dimensions(second)), built_at)
-    return store.replace(history, "dimension_history", reads_itself=True)
+    """History of dimension attributes across the warehouse builds of an input
+    folder.  The first run records the build of the initial export; every run
+    then compares the build after the re-exports, valid from the newest export
+    instant, with the stored history and adds what changed."""
+    store, table = TableStore(spark), _stored_name("dimension_history", data_dir)
 
+    def members(lines: DataFrame) -> DataFrame:
+        return materialize(snapshots.dimension_members(marts.build_dimensions(materialize(lines), keep=materialize)))
 
-# ---------------------------------------------------------------- streaming
+    if store.exists(table):
+        history = store.read(table)
+    else:
+        beginning = F.lit(None).cast("timestamp")
+        history = snapshots.snapshot(snapshots.empty_history(spark), members(int_sales(spark, data_dir)), beginning)
+    built_at = F.lit(sales_updates(spark, data_dir).agg(F.max("exported_at")).first()[0]).cast("timestamp")
+    history = snapshots.snapshot(history, members(merged_lines(spark, data_dir)), built_at)
+    return store.replace(history, table, reads_itself=True)
 
 
-def _run_id() -> str:
-    return uuid.uuid4().hex
+# ---------------------------------------------------------------- streaming
 
 
 def stream_sales_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -458,20 +456,18 @@ def stream_export_file_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_row_watermark_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Streaming daily revenue of re-export rows, finalised per date after a
-    30-day lateness bound; later rows are dropped."""
-    run = _run_id()
-    store = TableStore(spark)
-    feed = streaming.read_feed(spark, table_path(data_dir, "sale_report_updates"), max_files_per_trigger=1)
-    result = streaming.finalized_daily_revenue(feed, state_lookup(spark, data_dir))
-    target = store.path(f"{streaming.exports.WATERMARK_TABLE}_{run}")
+    """Streaming daily revenue over the initial export and the re-exports,
+    finalised per date after a 30-day lateness bound; later rows are dropped."""
+    store, name = TableStore(spark), _stored_name(streaming.exports.WATERMARK_TABLE, data_dir)
+    feeds = [streaming.read_feed(spark, table_path(data_dir, t), 1) for t in ("sale_report", "sale_report_updates")]
+    result = streaming.finalized_daily_revenue(feeds[0].union(feeds[1]), state_lookup(spark, data_dir))
     query = (
         result.writeStream.outputMode("append")
         .format("parquet")
-        .option("path", target)
-        .option("checkpointLocation", streaming.stream_checkpoint(spark, f"watermark_{run}"))
+        .option("path", store.path(name))
+        .option("checkpointLocation", streaming.stream_checkpoint(spark, name))
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(target)
+    return spark.read.parquet(store.path(name))

@@ -4,7 +4,8 @@ Each build's dimensions are compared with the current rows of the history:
 a member whose carried attributes changed, or that disappeared, has its
 current row closed at the build instant; a new or changed member gets a new
 current row.  Closed rows never change again, so the history only grows.
-The comparison is a full outer join on ``(relation, surrogate key)``.
+Members are matched by their natural keys (NULL parts equal each other), since
+two members may share a hash key.
 """
 
 from __future__ import annotations
@@ -63,7 +64,7 @@ def snapshot(history: DataFrame, members: DataFrame, built_at: Column) -> DataFr
     new = members.alias("n")
     joined = old.join(
         new,
-        (F.col("o.relation") == F.col("n.relation")) & (F.col("o.member_sk") == F.col("n.member_sk")),
+        (F.col("o.relation") == F.col("n.relation")) & (F.col("o.member") == F.col("n.member")),
         "full_outer",
     )
     same = F.col("o.member_sk").isNotNull() & F.col("n.member_sk").isNotNull() & (

@@ -152,13 +152,34 @@ def test_watermark_finalises_old_dates(spark, inputs, small_dir):
     got = spark.read.parquet(out)
     # One batch: every date older than the newest order date minus the
     # lateness bound is final and complete; newer dates are still open.
-    rows = clean_rows(stage_sales(updates.update_versions(feed), carry=["export_file"]), states, carry=["export_file"])
-    rows = rows.where(F.col("order_date").isNotNull()).dropDuplicates(["export_file", "row_id"])
+    rows = clean_rows(stage_sales(feed), states).where(F.col("order_date").isNotNull())
     newest = rows.agg(F.max("order_date")).first()[0]
     want = (
         rows.where(F.date_add("order_date", 1) <= F.date_sub(F.lit(newest), 30))
         .groupBy("order_date")
-        .agg(F.count(F.lit(1)).alias("rows"), F.sum("order_value").alias("revenue"))
+        .agg(F.count_distinct("row_id").alias("rows"))
     )
     assert got.count() > 0
-    assert not diff(spark_rows(got.select("order_date", "rows", "revenue")), spark_rows(want))
+    assert not diff(spark_rows(got.select("order_date", "rows")), spark_rows(want))
+
+
+def test_final_dates_do_not_depend_on_the_time_zone(spark):
+    """Three deliveries in turn; a line restated in two files counts once, and one that comes too late not at all."""
+    def line(index, date):
+        return with_changes(GOLDEN_ROWS[5], index=index, date=date)
+
+    deliveries = [[line(1, "05-01-22"), line(2, "05-02-22")], [line(1, "05-01-22"), line(3, "07-20-22")], [line(4, "05-01-22"), line(5, "09-30-22")]]
+    root = tempfile.mkdtemp(prefix="final-", dir="/tmp")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        for i, rows in enumerate(deliveries):
+            frame = updates_frame(spark, [(f"f{i}", dt.datetime(2022, 10, 1), *row) for row in rows])
+            frame.coalesce(1).write.mode("append").parquet(f"{root}/in")
+            stream = finalized_daily_revenue(read_feed(spark, f"{root}/in"), lookup_frame(spark))
+            writer = stream.writeStream.format("parquet").option("path", f"{root}/out").option("checkpointLocation", f"{root}/p")
+            writer.trigger(availableNow=True).start().awaitTermination()
+        got = sorted((str(r.order_date), r.rows, r.revenue) for r in spark.read.parquet(f"{root}/out").collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == [("2022-05-01", 1, 30.0), ("2022-05-02", 1, 30.0), ("2022-07-20", 1, 30.0)]
