@@ -23,7 +23,7 @@ def job_names() -> list[str]:
         if name.startswith("_") or getattr(fn, "__module__", "") != jobs.__name__:
             continue
         params = list(inspect.signature(fn).parameters)
-        if params[:2] == ["spark", "data_dir"]:
+        if params[:2] in (["spark", "data_dir"], ["spark", "path"]):
             names.append(name)
     return sorted(names)
 
@@ -31,7 +31,7 @@ def job_names() -> list[str]:
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m starmart", description="Run one warehouse job.")
     parser.add_argument("job", nargs="?", help="job name, e.g. build_sales_mart")
-    parser.add_argument("data_dir", nargs="?", help="folder with the input Parquet tables")
+    parser.add_argument("data_dir", nargs="?", help="folder with the input Parquet tables, or the CSV file to load")
     parser.add_argument("--show", type=int, default=20, help="rows to show (default 20)")
     parser.add_argument("--output", help="write the result as Parquet to this folder instead")
     parser.add_argument("--master", default=None, help="Spark master when no session is running")
@@ -46,7 +46,7 @@ def main(argv: list[str] | None = None) -> int:
 
     from pyspark.sql import SparkSession
 
-    from starmart.session import apply_recommended_conf, build_session
+    from starmart.session import apply_recommended_conf, build_session, remove_intermediates
 
     active = SparkSession.getActiveSession()
     spark = active or build_session(master=args.master or "local[*]")
@@ -56,6 +56,7 @@ def main(argv: list[str] | None = None) -> int:
         result.write.mode("overwrite").parquet(args.output)
     else:
         result.show(args.show, truncate=False)
+    remove_intermediates(spark)
     return 0
 
 

@@ -3,17 +3,13 @@
 from starmart.functions.cleansing import (
     abs_or_zero,
     clamp_non_negative,
-    fill_defaults,
     first_token,
     flag_equals,
     impute_when,
     line_value,
-    lowercase,
     split_codes,
-    uppercase,
 )
 from starmart.functions.dates import (
-    date_names,
     date_parts,
     day_name,
     day_of_week,
@@ -37,12 +33,10 @@ __all__ = [
     "abs_or_zero",
     "clamp_non_negative",
     "classify",
-    "date_names",
     "date_parts",
     "day_name",
     "day_of_week",
     "equals",
-    "fill_defaults",
     "first_token",
     "flag_equals",
     "impute_when",
@@ -52,7 +46,6 @@ __all__ = [
     "iso_week",
     "key_text",
     "line_value",
-    "lowercase",
     "month_name",
     "month_text",
     "one_of",
@@ -61,7 +54,6 @@ __all__ = [
     "quarter_label",
     "split_codes",
     "surrogate_key",
-    "uppercase",
     "utc_date",
     "week_start",
 ]

@@ -62,11 +62,6 @@ def month_name(col: str | Column) -> Column:
     return F.date_format(_col(col), "MMMM")
 
 
-def date_names(col: str | Column) -> dict[str, Column]:
-    """Full English day and month names."""
-    return {"day_name": day_name(col), "month_name": month_name(col)}
-
-
 def is_weekday(col: str | Column) -> Column:
     """False on Saturday and Sunday, otherwise true -- also for a NULL date."""
     return F.when(F.dayofweek(_col(col)).isin(1, 7), F.lit(False)).otherwise(F.lit(True))
@@ -98,11 +93,6 @@ def utc_date(ts: str | Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(86_400_000_000)).cast("int"))
 
 
-def utc_midnight_seconds(date: str | Column) -> Column:
-    """Epoch seconds of midnight UTC at the start of a date."""
-    return F.unix_date(_col(date)).cast("bigint") * F.lit(86_400)
-
-
 def instant(value: datetime | str) -> Column:
     """A timestamp literal for an instant; naive values and text are read as UTC."""
     if isinstance(value, str):

@@ -11,7 +11,6 @@ from starmart.operators.aggregates import (
     top_k_per_group,
 )
 from starmart.operators.dedup import (
-    distinct_rows,
     dropped_rows,
     first_of_group,
     keep_first,
@@ -32,18 +31,12 @@ from starmart.operators.joins import (
 from starmart.operators.project import (
     drop_columns,
     filter_prefix,
-    filter_rows,
     rename_columns,
-    select_columns,
 )
 from starmart.operators.quality import (
     Check,
-    check_accepted_values,
-    check_expression,
     check_freshness,
-    check_not_null,
     check_relationship,
-    check_scoped,
     check_unique,
     run_checks,
 )
@@ -58,19 +51,13 @@ __all__ = [
     "attach_key",
     "attach_nullable_key",
     "broadcast_if_small",
-    "check_accepted_values",
-    "check_expression",
     "check_freshness",
-    "check_not_null",
     "check_relationship",
-    "check_scoped",
     "check_unique",
     "dense_revenue_rank",
-    "distinct_rows",
     "drop_columns",
     "dropped_rows",
     "filter_prefix",
-    "filter_rows",
     "first_of_group",
     "fits_in",
     "frequent_values",
@@ -85,7 +72,6 @@ __all__ = [
     "rename_columns",
     "resolve_lookup",
     "run_checks",
-    "select_columns",
     "share_of_total",
     "share_within",
     "split_key_sets",

@@ -20,11 +20,6 @@ from pyspark.sql import functions as F
 _RN = "__rn"
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Remove identical rows (a partial and final hash aggregate)."""
-    return df.distinct()
-
-
 def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column]) -> DataFrame:
     """Keep one row per key: the first by ``order_by``.
 

@@ -23,6 +23,9 @@ RECOMMENDED_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
+# Folders that materialize() has written in this process.
+_intermediates: list[str] = []
+
 
 def build_session(
     master: str = "local[*]",
@@ -59,18 +62,18 @@ def apply_recommended_conf(spark: SparkSession) -> None:
 
 def warehouse_root(spark: SparkSession) -> str:
     """The session's warehouse folder, where stored tables live."""
-    root = spark.conf.get("spark.sql.warehouse.dir")
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    return root.rstrip("/") or "/"
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The cluster's checkpoint folder; set one inside the warehouse if unset."""
+    """The cluster's checkpoint folder.  In local mode, one inside the warehouse
+    serves if none is set; executors elsewhere need a shared one."""
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     target = configured or os.path.join(warehouse_root(spark), "_checkpoints")
     spark.sparkContext.setCheckpointDir(target)
     return spark.sparkContext.getCheckpointDir() or target
@@ -84,9 +87,21 @@ def materialize(df: DataFrame) -> DataFrame:
     the work runs once, the files on shared storage survive lost executors
     (unlike cached or locally checkpointed blocks), and the lineage is cut.
     Parquet keeps it columnar and compressed, and the planner sees its real
-    size.  Each call writes a new folder of its own.
+    size.  Each call writes a new folder of its own, which lasts until
+    :func:`remove_intermediates` is called or the user clears the checkpoint
+    folder.
     """
     spark = df.sparkSession
     target = os.path.join(checkpoint_dir(spark), "tables", uuid.uuid4().hex)
+    _intermediates.append(target)
     df.write.parquet(target)
     return spark.read.parquet(target)
+
+
+def remove_intermediates(spark: SparkSession) -> None:
+    """Delete the intermediate tables that this process has written.  Call it
+    once the results built on them are stored or shown."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    while _intermediates:
+        path = hadoop.Path(_intermediates.pop())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart import jobs
 from starmart.plans import warehouse
+from starmart.session import checkpoint_dir, remove_intermediates
 from starmart.sources import (
     RAW_SALES_COLUMNS,
     RAW_SALES_SCHEMA,
@@ -153,3 +154,13 @@ def test_quarantine_splits_rows(spark):
     assert got == {0: ["date_invalid"], 1: ["order_id_missing", "country_not_in"]}
     accepted = store.read(warehouse.ACCEPTED_TABLE)
     assert accepted.count() == len(rows) - 2
+
+
+def test_no_intermediate_data_is_left(spark):
+    store = fresh_store(spark)
+    warehouse.build_sales_mart(store, raw_frame(spark), lookup_frame(spark)).collect()
+    folder = checkpoint_dir(spark).removeprefix("file:")
+    assert os.listdir(os.path.join(folder, "tables"))
+    remove_intermediates(spark)
+    assert not os.listdir(os.path.join(folder, "tables"))
+    assert store.read("fact_sales").count() == 7
