@@ -19,6 +19,7 @@ from starmart.plans import checks, diagnostics, marts, reports, sales, snapshots
 from starmart.session import materialize
 from starmart.sources import (
     RAW_SALES_SCHEMA,
+    UPDATES_SCHEMA,
     TableStore,
     describe_table,
     preview,
@@ -383,6 +384,20 @@ def line_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return TableStore(spark).replace(history, "line_status_history")
 
 
+def sales_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "sale_report_revisions", UPDATES_SCHEMA)
+
+
+def line_version_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each order line entered and left each status class."""
+    return updates.line_version_timeline(raw_sales(spark, data_dir), sales_revisions(spark, data_dir))
+
+
+def delivery_days_by_service_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from order to delivery per service level and fulfilment type."""
+    return updates.delivery_days_by_service_level(raw_sales(spark, data_dir), sales_revisions(spark, data_dir))
+
+
 def late_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Re-export rows exported more than thirty days after their order date."""
     return updates.late_export_rows(sales_updates(spark, data_dir))

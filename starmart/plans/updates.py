@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import instant, parse_date, utc_date
@@ -151,6 +151,48 @@ def line_status_history(raw: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def _status_steps(raw: DataFrame, updates: DataFrame) -> DataFrame:
+    """For every line, the first version of each unbroken run of one status
+    class, with the columns of that version."""
+    cols = ["index", "date", "status", "ship_service_level", "fulfilment", *VERSION_COLUMNS]
+    versions = base_versions(raw).select(*cols).unionByName(update_versions(_distinct_deliveries(updates)).select(*cols))
+    in_order = Window.partitionBy("index").orderBy(*_oldest_first())
+    classed = versions.withColumn("order_status", status_class("status"))
+    before = classed.withColumn("__before", F.lag("order_status").over(in_order))
+    starts = before.where(~F.col("__before").eqNullSafe(F.col("order_status")))
+    return starts.select(
+        "index",
+        F.row_number().over(in_order).alias("step"),
+        "order_status",
+        F.col("exported_at").alias("entered_at"),
+        F.lead("exported_at").over(in_order).alias("left_at"),
+        F.datediff(utc_date("exported_at"), parse_date("date", lenient=True)).alias("days_from_order"),
+        F.lower("ship_service_level").alias("ship_service_level"),
+        F.lower("fulfilment").alias("fulfilment"),
+    )
+
+
+def line_version_timeline(raw: DataFrame, updates: DataFrame) -> DataFrame:
+    """The steps of every order line through the status classes: when each was
+    entered and left, and how many days after the order.  A class that is left
+    and entered again is a new step; the initial export has no instant."""
+    return _status_steps(raw, updates).drop("ship_service_level", "fulfilment")
+
+
+def delivery_days_by_service_level(raw: DataFrame, updates: DataFrame) -> DataFrame:
+    """Days from order to first delivery, per service level and fulfilment type.
+    Lines that the initial export has as delivered say nothing of the time it took."""
+    delivered = _status_steps(raw, updates).where("order_status = 'delivered'")
+    values = F.struct("days_from_order", "ship_service_level", "fulfilment")
+    first = delivered.groupBy("index").agg(F.min_by(values, "step").alias("first")).select("first.*")
+    return first.where("days_from_order is not null").groupBy("ship_service_level", "fulfilment").agg(
+        F.count("*").alias("lines"),
+        F.avg("days_from_order").alias("average_days"),
+        F.median("days_from_order").alias("median_days"),
+        F.max("days_from_order").alias("longest_days"),
+    )
+
+
 def late_export_rows(updates: DataFrame, max_lag_days: int = 30) -> DataFrame:
     """Re-export rows exported more than ``max_lag_days`` whole days after
     their order date (UTC calendar dates); repeated deliveries count once."""
