@@ -41,7 +41,7 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's tokens laid out in sequences of 1024."""
-    return packing.pack_documents(_table(spark, data_dir, "documents"))
+    return packing.pack_documents(_table(spark, data_dir, "documents"), known_pieces=800_000)
 
 
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:

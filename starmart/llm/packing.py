@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.text import slices
-from starmart.llm.tokens import word_encoder
+from starmart.llm.tokens import KNOWN_PIECES, word_encoder
 
 CAPACITY = 1024
 END_ID = 0
@@ -96,7 +96,11 @@ def pack(sizes: list[int], capacity: int = CAPACITY) -> list[list[tuple[int, int
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_file: str | None = None, capacity: int = CAPACITY, group_pieces: int = GROUP_PIECES
+    docs: DataFrame,
+    tokenizer_file: str | None = None,
+    capacity: int = CAPACITY,
+    group_pieces: int = GROUP_PIECES,
+    known_pieces: int = KNOWN_PIECES,
 ) -> DataFrame:
     """One row for each piece of a document in a sequence: ``doc_id``, ``start``
     (the document's tokens before it), ``length``, ``ids_crc32`` (of its ids as
@@ -106,13 +110,14 @@ def pack_documents(
     Every document ends with token id 0.  A NULL or empty text is that mark
     alone.  Repeated rows are packed each.  ``tokenizer_file`` is a byte-level
     tokenizer's JSON file, read by the driver; by default ``byte_bpe_50k.json``
-    in the folder that ``TOKENIZER_DIR`` names.
+    in the folder that ``TOKENIZER_DIR`` names.  Each Python worker remembers
+    the ids of ``known_pieces`` words, at some 200 bytes each; more save time.
     """
     with open(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(definition.value)
+        encoder = word_encoder(definition.value, known_pieces)
         sequence = TaskContext.get().partitionId() << _TASK_BITS
         rows: list[tuple] = []
         pieces: list[tuple] = []  # doc_id, start, ids, doc_tokens

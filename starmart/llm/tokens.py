@@ -26,14 +26,15 @@ class WordEncoder:
     that each is encoded about once per process.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, known_pieces: int = KNOWN_PIECES):
         self.tokenizer = Tokenizer.from_str(definition)
+        self.known_pieces = known_pieces
         self._forget()
 
     def _forget(self) -> None:
         self.index: dict[str, int] = {}
         self.ids = np.zeros(1 << 20, np.uint32)
-        self.ends = np.zeros(KNOWN_PIECES + 1, np.int64)
+        self.ends = np.zeros(max(self.known_pieces, BLOCK_CHARS) + 1, np.int64)
 
     def _learn(self, pieces: list[str]) -> None:
         found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
@@ -49,7 +50,7 @@ class WordEncoder:
         split = [_PIECE.findall(text) for text in texts]
         pieces = list(chain.from_iterable(split))
         new = list(set(pieces).difference(self.index))
-        if len(self.index) + len(new) > KNOWN_PIECES:
+        if len(self.index) + len(new) > self.known_pieces:
             self._forget()
             new = list(set(pieces))
         if new:
@@ -79,6 +80,6 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=1)
-def word_encoder(definition: str) -> WordEncoder:
+def word_encoder(definition: str, known_pieces: int = KNOWN_PIECES) -> WordEncoder:
     """The process's encoder for a tokenizer's JSON definition."""
-    return WordEncoder(definition)
+    return WordEncoder(definition, known_pieces)
