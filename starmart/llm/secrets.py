@@ -6,14 +6,19 @@ how many guesses an attacker would need: dynamic programming splits the value
 into dictionary words, dates, repeats, keyboard walks and brute-force spans so
 that the product of their guesses is least.  ``pwd: required`` is thus passed
 over, while ``pwd: 7hG$k2Lq!x`` is a secret.
+
+The dictionary is the corpus's own: the words that most documents use, in any
+language, so that ``the token is invalid`` stays as it is.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Mapping
 from hashlib import sha256
 from math import log10
+from string import punctuation
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -39,15 +44,26 @@ CONTEXT = re.compile(
 #: log10 of the guesses from which a value in such a context counts as a secret.
 MIN_GUESSES = 9.0
 
+#: Words that the dictionary takes from a corpus, at most (about 1 MB).
+DICTIONARY_WORDS = 50_000
+#: Documents that must use a word, other than as a credential, before it counts as one.
+MIN_DOCUMENTS = 2
+
 #: Words that people put into passwords or write where one would stand, most frequent first.
+#: They are known in any corpus, however small.
 WORDS = tuple(
     """password admin welcome login user test root default guest master secret changeme letmein hello dragon monkey
     sunshine princess football baseball shadow superman batman summer winter spring autumn love money freedom example
     sample dummy placeholder required optional unknown none null true false string value token key account email name
-    your here with from this that have what when there which other system server database service production""".split()
+    your here with from this that have what when there which other system server database service production
+    invalid incorrect missing expired wrong correct empty stored hashed encrypted generated provided accepted rejected
+    revoked needed necessary mandatory different identical similar visible hidden protected forgotten changed updated
+    created deleted disabled enabled supported available unavailable important sensitive private public temporary
+    permanent practice patience simplicity""".split()
 )
 _RANK = {word: rank for rank, word in enumerate(WORDS, 1)}
-_LONGEST = max(map(len, WORDS))
+_LONGEST = 24
+_EDGES = punctuation + "“”„‘’«»…–—¿¡"
 _PLAIN = str.maketrans("@4301!$5", "aaeoiiss")
 _KEY_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz")
 _WALKS = tuple(x for row in _KEY_ROWS for x in (row, row[::-1]))
@@ -68,16 +84,39 @@ def _char_cost(char: str) -> float:
     return log10(10 if char.isdigit() else 26 if char.isalpha() else 33)
 
 
-def guess_cost(value: str) -> float:
-    """log10 of the fewest guesses that reach ``value`` piece by piece."""
+def dictionary(docs: DataFrame, size: int = DICTIONARY_WORDS) -> dict[str, int]:
+    """Words with their ranks: :data:`WORDS`, then the ``size`` words that most
+    documents of ``docs`` use.
+
+    What stands as the value of a credential isn't counted, so a leaked
+    password can't vouch for itself.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            seen: Counter[str] = Counter()
+            for text in batch.column("text").to_pylist():
+                seen.update({w.strip(_EDGES) for w in set(CONTEXT.sub(" ", text or "").lower().split())})
+            words = [w for w in seen if 3 <= len(w) <= _LONGEST and w.replace("-", "").isalpha()]
+            yield pa.record_batch([pa.array(words, pa.string()), pa.array([seen[w] for w in words], pa.int64())], ["word", "n"])
+
+    counted = docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    top = counted.where(F.col("n") >= MIN_DOCUMENTS).orderBy(F.desc("n"), "word").limit(size)
+    words = dict.fromkeys([*WORDS, *(row["word"] for row in top.collect())])
+    return {word: rank for rank, word in enumerate(words, 1)}
+
+
+def guess_cost(value: str, ranks: Mapping[str, int] = _RANK) -> float:
+    """log10 of the fewest guesses that reach ``value`` piece by piece, with a
+    dictionary that gives words their ranks."""
     low = value.lower()
     plain = low.translate(_PLAIN)
     best = [0.0] + [float("inf")] * len(value)
     for i in range(len(value)):
         pieces = [(i + 1, _char_cost(value[i]) + (0.3 if value[i].isupper() else 0.0))]
         for j in range(i + 3, min(i + _LONGEST, len(value)) + 1):
-            if rank := _RANK.get(low[i:j]) or _RANK.get(plain[i:j]):
-                changed = low[i:j] not in _RANK or value[i:j] != low[i:j]
+            if rank := ranks.get(low[i:j]) or ranks.get(plain[i:j]):
+                changed = low[i:j] not in ranks or value[i:j] != low[i:j]
                 pieces.append((j, log10(rank + 1) + 0.3 * changed))
         if found := _DATE.match(value, i):
             pieces.append((found.end(), log10(365 * 120)))
@@ -96,7 +135,7 @@ def guess_cost(value: str) -> float:
     return best[-1]
 
 
-def find_secrets(text: str | None, min_guesses: float = MIN_GUESSES) -> list[Finding]:
+def find_secrets(text: str | None, min_guesses: float = MIN_GUESSES, ranks: Mapping[str, int] = _RANK) -> list[Finding]:
     """All findings of a text, by start and kind, in characters.
 
     A ``guess`` finding covers the value alone, and only values that no pattern
@@ -113,7 +152,7 @@ def find_secrets(text: str | None, min_guesses: float = MIN_GUESSES) -> list[Fin
         for m in CONTEXT.finditer(text):
             value = m[1].rstrip(".!?)")
             start, end = m.start(1), m.start(1) + len(value)
-            if not any(f.start < end and start < f.end for f in known) and guess_cost(value) >= min_guesses:
+            if not any(f.start < end and start < f.end for f in known) and guess_cost(value, ranks) >= min_guesses:
                 found.append(Finding(start, 3, end))
     return sorted(found)
 
@@ -139,10 +178,11 @@ def scan_documents(docs: DataFrame) -> DataFrame:
     NULL and empty texts have no findings.  Only ``doc_id`` and ``text`` are read.
     """
     names = ["doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans", "n_guess"]
+    known = docs.sparkSession.sparkContext.broadcast(dictionary(docs))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            found = [find_secrets(t.as_py()) for t in batch.column("text")]
+            found = [find_secrets(t.as_py(), ranks=known.value) for t in batch.column("text")]
             count = [pa.array([sum(f.kind == k for f in each) for each in found], pa.int64()) for k in range(4)]
             base = [sha256(",".join(str(f) for f in each if f.kind < 3).encode()).hexdigest() for each in found]
             spans = [",".join(map(str, each)) for each in found]
@@ -159,12 +199,13 @@ def redact_documents(docs: DataFrame) -> DataFrame:
     """``docs`` with the secrets in ``text`` replaced by a mark.  All rows and
     columns stay; where a text changes, ``n_chars``, if there is such a column,
     follows."""
+    known = docs.sparkSession.sparkContext.broadcast(dictionary(docs))
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             columns = dict(zip(batch.schema.names, batch.columns))
             old = batch.column("text").to_pylist()
-            new = [redact(text, find_secrets(text)) for text in old]
+            new = [redact(text, find_secrets(text, ranks=known.value)) for text in old]
             columns["text"] = pa.array(new, columns["text"].type)
             if "n_chars" in columns:
                 sizes = [n if a == b else len(b) for a, b, n in zip(old, new, columns["n_chars"].to_pylist())]
