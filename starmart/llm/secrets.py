@@ -135,11 +135,20 @@ def guess_cost(value: str, ranks: Mapping[str, int] = _RANK) -> float:
     return best[-1]
 
 
+def _covered(start: int, end: int, findings: list[Finding]) -> bool:
+    """Whether sorted findings leave no character from ``start`` to ``end`` out."""
+    for found in findings:
+        if found.start <= start:
+            start = max(start, found.end)
+    return start >= end
+
+
 def find_secrets(text: str | None, min_guesses: float = MIN_GUESSES, ranks: Mapping[str, int] = _RANK) -> list[Finding]:
     """All findings of a text, by start and kind, in characters.
 
-    A ``guess`` finding covers the value alone, and only values that no pattern
-    has found.
+    A ``guess`` finding covers the value alone.  Values that the patterns have
+    found whole are not judged again; where a pattern stops at a special
+    character within a value, all of it is.
     """
     text = text or ""
     found = [Finding(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
@@ -152,7 +161,7 @@ def find_secrets(text: str | None, min_guesses: float = MIN_GUESSES, ranks: Mapp
         for m in CONTEXT.finditer(text):
             value = m[1].rstrip(".!?)")
             start, end = m.start(1), m.start(1) + len(value)
-            if not any(f.start < end and start < f.end for f in known) and guess_cost(value, ranks) >= min_guesses:
+            if not _covered(start, end, known) and guess_cost(value, ranks) >= min_guesses:
                 found.append(Finding(start, 3, end))
     return sorted(found)
 
