@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.text import slices
+from starmart.session import materialize
 
 ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE
@@ -41,6 +42,8 @@ CONTEXT = re.compile(
     r"""(?:\x20*[:=]\x20*|\x20+is\x20+)["']?([^\s"',;<>]{6,})""",
     re.ASCII | re.IGNORECASE,
 )
+# Every match of CONTEXT has one of these, in some case.
+_HINTS = ("pass", "pwd", "secret", "token", "credential", "key")
 #: log10 of the guesses from which a value in such a context counts as a secret.
 MIN_GUESSES = 9.0
 
@@ -80,6 +83,10 @@ class Finding(NamedTuple):
         return f"{KINDS[self.kind]}:{self.start}:{self.end}"
 
 
+def _has_hint(lowered: str) -> bool:
+    return any(hint in lowered for hint in _HINTS)
+
+
 def _char_cost(char: str) -> float:
     return log10(10 if char.isdigit() else 26 if char.isalpha() else 33)
 
@@ -89,20 +96,30 @@ def dictionary(docs: DataFrame, size: int = DICTIONARY_WORDS) -> dict[str, int]:
     documents of ``docs`` use.
 
     What stands as the value of a credential isn't counted, so a leaked
-    password can't vouch for itself.
+    password can't vouch for itself.  Of words that equally many documents use,
+    all are taken or none.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             seen: Counter[str] = Counter()
             for text in batch.column("text").to_pylist():
-                seen.update({w.strip(_EDGES) for w in set(CONTEXT.sub(" ", text or "").lower().split())})
+                lowered = (text or "").lower()
+                if _has_hint(lowered):
+                    lowered = CONTEXT.sub(" ", lowered)
+                seen.update({w.strip(_EDGES) for w in set(lowered.split())})
             words = [w for w in seen if 3 <= len(w) <= _LONGEST and w.replace("-", "").isalpha()]
             yield pa.record_batch([pa.array(words, pa.string()), pa.array([seen[w] for w in words], pa.int64())], ["word", "n"])
 
     counted = docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counted.where(F.col("n") >= MIN_DOCUMENTS).orderBy(F.desc("n"), "word").limit(size)
-    words = dict.fromkeys([*WORDS, *(row["word"] for row in top.collect())])
+    counted = materialize(counted.where(F.col("n") >= MIN_DOCUMENTS))
+    least, room = None, size  # the driver gets the chosen words only, however many the corpus has
+    for n, same in sorted(counted.groupBy("n").count().collect(), reverse=True):
+        if same > room:
+            break
+        least, room = n, room - same
+    top = counted.where(F.col("n") >= least).collect() if least else []
+    words = dict.fromkeys([*WORDS, *(word for word, _ in sorted(top, key=lambda row: (-row["n"], row["word"])))])
     return {word: rank for rank, word in enumerate(words, 1)}
 
 
@@ -153,10 +170,9 @@ def find_secrets(text: str | None, min_guesses: float = MIN_GUESSES, ranks: Mapp
     text = text or ""
     found = [Finding(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     found += [Finding(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    assigning = ":" in text or "=" in text
-    if assigning:
+    if ":" in text or "=" in text:
         found += [Finding(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
-    if assigning or " is " in text:
+    if _has_hint(text.lower()):
         known = sorted(found)
         for m in CONTEXT.finditer(text):
             value = m[1].rstrip(".!?)")
