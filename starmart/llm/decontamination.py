@@ -1,8 +1,10 @@
 """Removal of benchmark passages from training text by spaced-seed hashing.
 
-A seed is the hash of five words under a fixed mask that ignores a position,
+A seed is the hash of a few words under a fixed mask that may ignore a position,
 so a changed word inside it does no harm.  The masks below are chosen so that
-any 12 to 20 words, of which a fifth were replaced, still share a seed.
+any 5 words or more, of which a fifth were replaced, still share a seed; shorter
+items are looked up whole.  In scripts without spaces, such as Chinese or Thai,
+each character is a word.
 
 All documents are read once.  A bitmap of fixed size, made from the benchmark's
 seeds, drops nearly all seeds of clean text on the spot; it may let strangers
@@ -20,11 +22,13 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.text import mix, slices, word_hashes
+from starmart.llm.text import mix, separated, slices, word_hashes
 from starmart.session import materialize
 
 #: 1 marks a word that counts, 0 one that is ignored.
 MASKS = ("11111", "110111")
+#: The same for items of 5 to 11 words, which can be too short for those.
+SHORT_MASKS = ("1111", "11011", "10111", "11101")
 #: Words compared around a hit, or the whole item if it is shorter.
 WINDOW = 20
 SIMILARITY = 0.8
@@ -45,25 +49,36 @@ def seeds(words: np.ndarray, mask: str) -> np.ndarray:
     return mix(total)
 
 
+def masks_for(n_words: int) -> tuple[str, ...]:
+    """The masks by which an item of so many words is looked up."""
+    if n_words < 5:
+        return ("1" * n_words,) if n_words else ()
+    return SHORT_MASKS if n_words < 12 else MASKS
+
+
 def _item_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        words, rows = word_hashes(batch.column("text"))
+        words, rows = word_hashes(separated(batch.column("text")))
         for item, a, b in zip(batch.column("item_id").to_pylist(), rows, rows[1:]):
-            found = [seeds(words[a:b], m) for m in MASKS]
+            masks = masks_for(b - a)
+            if not masks:
+                continue
+            found = [seeds(words[a:b], m) for m in masks]
             at = np.concatenate([np.arange(len(f)) for f in found])
             yield pa.record_batch(
                 [
                     pa.array([item] * len(at), pa.int64()),
                     pa.array(np.concatenate(found).view(np.int64)),
                     pa.array(at.astype(np.int32)),
+                    pa.array([m for m, f in zip(masks, found) for _ in f], pa.string()),
                 ],
-                ["item_id", "seed", "item_at"],
+                ["item_id", "seed", "item_at", "mask"],
             )
 
 
 def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        words, rows = word_hashes(batch.column("text"))
+        words, rows = word_hashes(separated(batch.column("text")))
         lists = pa.ListArray.from_arrays(pa.array(rows.astype(np.int32)), pa.array(words.view(np.int64)))
         yield pa.record_batch([batch.column("item_id"), lists], ["item_id", "item_words"])
 
@@ -81,20 +96,24 @@ def seed_filter(item_seeds: DataFrame) -> np.ndarray:
     return out
 
 
-def _hit_regions(known: Broadcast):
+def _hit_regions(known: Broadcast, masks: list[str]):
     """Stretches of documents around seeds that may be the benchmark's."""
 
     def regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = known.value
         for batch in slices(batches):
-            words, rows = word_hashes(batch.column("text"))
-            at, value = [], []
-            for mask in MASKS:
+            words, rows = word_hashes(separated(batch.column("text")))
+            at, value = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+            for mask in masks:
                 seed = seeds(words, mask)
                 low = seed & np.uint64(FILTER_BITS - 1)
                 hit = np.flatnonzero(bits[(low >> np.uint64(3)).view(np.int64)] >> (low & np.uint64(7)).astype(np.uint8) & 1)
                 row = np.searchsorted(rows, hit, "right")
-                hit = hit[hit + len(mask) <= rows[row]]  # within one document
+                inside = hit + len(mask) <= rows[row]  # within one document
+                hit, row = hit[inside], row[inside]
+                if len(mask) < 4:  # a whole item: its first place in a document says all
+                    _, first = np.unique(mix(seed[hit] + row.astype(np.uint64) * _FACTORS[-1]), return_index=True)
+                    hit = hit[first]
                 at.append(hit)
                 value.append(seed[hit])
             at, value = np.concatenate(at), np.concatenate(value)
@@ -166,17 +185,18 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, similarity: float
     item_id, start, length, similarity`` of the closest stretch, in words.
 
     An overlap has at least ``similarity`` equal words in place, among 20 in a
-    row or the whole of a shorter item.  Clean documents have no row.  NULL and
-    empty texts overlap with nothing, and neither do items of under five words,
-    which say too little.  Rows without an id are left out; of repeated ids,
+    row or the whole of a shorter item.  Items of under five words must be there
+    word by word; any document that happens to use them has a row.  Clean
+    documents have no row, and NULL and empty texts overlap with nothing.  Rows without an id are left out; of repeated ids,
     the closest stretch of any row counts.
     """
     spark = docs.sparkSession
     items = benchmark.where("item_id is not null").select(F.col("item_id").cast("long"), "text")
-    item_seeds = materialize(items.mapInArrow(_item_seeds, "item_id long, seed long, item_at int"))
+    item_seeds = materialize(items.mapInArrow(_item_seeds, "item_id long, seed long, item_at int, mask string"))
+    masks = sorted(row["mask"] for row in item_seeds.select("mask").distinct().collect())
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     known = spark.sparkContext.broadcast(seed_filter(item_seeds))
-    regions = materialize(texts.mapInArrow(_hit_regions(known), _REGION_DDL))
+    regions = materialize(texts.mapInArrow(_hit_regions(known, masks), _REGION_DDL))
 
     hits = regions.select("doc_id", "start", F.inline("hits"))
     pairs = hits.join(item_seeds, "seed").select("doc_id", "start", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))

@@ -95,6 +95,18 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), rows)
 
 
+# Scripts that are written without spaces between words.
+_UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
+
+
+def separated(texts: pa.Array) -> pa.Array:
+    """The texts with spaces for punctuation and symbols beyond ASCII, and
+    around each character of scripts that don't space their words."""
+    texts = pc.replace_substring_regex(texts, r"\p{Cf}+", "")  # invisible, such as soft hyphens
+    texts = pc.replace_substring_regex(texts, r"[^\x00-\x7F\p{L}\p{M}\p{N}]+", " ")
+    return pc.replace_substring_regex(texts, _UNSPACED, r" \1 ")
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each holds about :data:`SLICE_BYTES` of text,
     or a single longer row."""

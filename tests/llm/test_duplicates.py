@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import random
 
 import numpy as np
@@ -121,6 +122,33 @@ def test_benchmark_overlaps_tolerate_replaced_words(spark):
     docs = spark.createDataFrame([*enumerate(texts), (1, texts[1]), (None, texts[1])], "doc_id long, text string")
     benchmark = spark.createDataFrame([*enumerate(map(" ".join, items)), (7, None), (8, "")], "item_id long, text string")
     found = {(r.doc_id, r.item_id): r for r in decontamination.benchmark_overlaps(docs, benchmark).collect()}
-    assert set(found) == {(1, 0), (2, 1)}
+    assert set(found) == {(1, 0), (2, 1), (4, 3)}
     assert (found[1, 0].start, found[1, 0].length, found[1, 0].similarity) == (80, 15, 1.0)
     assert found[2, 1].length == 20 and found[2, 1].similarity >= 0.8
+
+
+@pytest.mark.parametrize("n", range(5, 21))
+def test_items_with_a_fifth_replaced_share_a_seed(n):
+    item = np.arange(1, n + 1, dtype=np.uint64)
+    for places in itertools.combinations(range(n), n // 5):
+        changed = item.copy()
+        changed[list(places)] = 99
+        assert any((decontamination.seeds(item, m) == decontamination.seeds(changed, m)).any() for m in decontamination.masks_for(n))
+
+
+def test_benchmark_overlaps_in_any_script_and_length(spark):
+    items = ["水在多少摄氏度时会沸腾？", "น้ำเดือดที่อุณหภูมิเท่าใด", "who wrote hamlet", "zebra", "one two three four five", "“to be”—or not to be…"]
+    texts = [
+        "问题：水在多少摄氏度时会沸腾？答案是一百。",
+        "คำถาม น้ำเดือดที่อุณหภูมิเท่าใด ครับ",
+        "Quiz: Who wrote Hamlet? A zebra, a zebra.",
+        "then one two 3 four five",
+        'he said "to be" - or not to be',
+        "今天天气很好，我们去公园散步吧。",
+    ]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r for r in decontamination.benchmark_overlaps(docs, benchmark).collect()}
+    assert set(found) == {(0, 0), (1, 1), (2, 2), (2, 3), (3, 4), (4, 5)}
+    assert (found[2, 3].start, found[2, 3].length, found[2, 3].similarity) == (5, 1, 1.0)
+    assert found[3, 4].similarity == pytest.approx(0.8)
