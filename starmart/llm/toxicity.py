@@ -26,6 +26,8 @@ from starmart.llm.text import distinct, slices, word_hashes
 TERM_BITS = 20
 #: Labelled documents of each class that the model is fitted on, at most about so many.
 SAMPLE_PER_CLASS = 15_000
+#: Sampled texts that must have a term for it to enter the model.
+MIN_TEXTS = 5
 
 
 @dataclass
@@ -72,14 +74,14 @@ def distinct_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit(
-    terms: list[np.ndarray], labels: np.ndarray, rank: int = 4, epochs: int = 60, evidence: float = 4.0, seed: int = 1
+    terms: list[np.ndarray], labels: np.ndarray, rank: int = 4, steps: int = 1500, doubt: float = 2.0, seed: int = 1
 ) -> FactorizationMachine:
     """Fit on texts given as arrays of distinct hashed terms.
 
-    Only terms whose share among toxic and other texts differs by at least
-    ``evidence`` standard errors enter the model, in either direction, so that
-    thousands of chance words don't add up in a long text.  The rest is
-    AdaGrad on the logistic loss with a small L2 penalty.
+    Every term of at least :data:`MIN_TEXTS` texts has a weight and factors.  So
+    that thousands of chance words don't add up in a long text, AdaGrad on the
+    logistic loss takes a penalty off each step: a term whose pull on what the
+    others leave unexplained is under ``doubt`` standard errors goes to zero.
     """
     labels = np.asarray(labels, float)
     n, n_toxic = len(labels), labels.sum()
@@ -90,10 +92,7 @@ def fit(
     rows = np.repeat(np.arange(n), [len(t) for t in terms])
     flat = np.concatenate(terms).astype(np.int64)
     seen = np.bincount(flat, minlength=len(slot))
-    toxic = np.bincount(flat, labels[rows], len(slot))
-    expected = seen * n_toxic / n
-    error = np.sqrt(expected * (1 - n_toxic / n) * (1 - seen / n)) + 0.5
-    used = np.flatnonzero((np.abs(toxic - expected) >= evidence * error) & (seen >= 3))
+    used = np.flatnonzero(seen >= MIN_TEXTS)
     slot[used] = np.arange(len(used))
     keep = slot[flat] >= 0
     rows, slots = rows[keep], slot[flat[keep]]
@@ -104,23 +103,45 @@ def fit(
     )
     past = [1e-8, np.full(len(used), 1e-8), np.full((len(used), rank), 1e-8)]
     starts = np.searchsorted(rows, np.arange(n + 1))
-    for _ in range(epochs):
-        for batch in np.array_split(rng.permutation(n), max(1, n // 512)):
+    penalty = doubt * np.sqrt(seen[used] * (n_toxic / n) * (1 - n_toxic / n)) / n
+    per_epoch = max(1, n // 512)
+    epochs = max(3, -(-steps // per_epoch))
+    settled = epochs * 2 // 3
+    for epoch in range(epochs):
+        if epoch == settled:  # what is left has proved itself, and now gets its full weight
+            penalty *= 0.1
+            past = [1e-8, np.full(len(used), 1e-8), np.full((len(used), rank), 1e-8)]
+            weighed, meeting = model.weights != 0, model.factors != 0
+            left = (weighed | meeting.any(1))[slots]
+            rows, slots = rows[left], slots[left]
+            starts = np.searchsorted(rows, np.arange(n + 1))
+        for batch in np.array_split(rng.permutation(n), per_epoch):
             sizes = starts[batch + 1] - starts[batch]
             at = np.repeat(starts[batch] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
             r, s = np.repeat(np.arange(len(batch)), sizes), slots[at]
-            error = (sigmoid(model.raw(r, s, len(batch))) - labels[batch]) / len(batch)
-            g = np.bincount(s, error[r], len(used)) + 1e-5 * model.weights
             v = model.factors[s]
             sums = np.stack([np.bincount(r, c, len(batch)) for c in v.T], 1)
-            pull = error[r][:, None] * (sums[r] - v)
-            gv = np.stack([np.bincount(s, c, len(used)) for c in pull.T], 1) + 1e-4 * model.factors
+            pairs = 0.5 * ((sums**2).sum(1) - np.bincount(r, (v * v).sum(1), len(batch)))
+            raw = model.bias + np.bincount(r, model.weights[s], len(batch)) + pairs
+            error = (sigmoid(raw) - labels[batch]) / len(batch)
+            pull = error[r]
+            g = np.bincount(s, pull, len(used))
+            pull = pull[:, None] * (sums[r] - v)
+            gv = np.stack([np.bincount(s, c, len(used)) for c in pull.T], 1)
             past[0] += error.sum() ** 2
             past[1] += g * g
             past[2] += gv * gv
             model.bias -= 0.1 * error.sum() / np.sqrt(past[0])
-            model.weights -= 0.2 * g / np.sqrt(past[1])
-            model.factors -= 0.05 * gv / np.sqrt(past[2])
+            step = 0.2 / np.sqrt(past[1])
+            weights = model.weights - step * g
+            model.weights = np.sign(weights) * np.maximum(np.abs(weights) - step * penalty, 0)
+            step = 0.05 / np.sqrt(past[2])
+            factors = model.factors - step * gv
+            spread = np.sqrt((sums**2).mean(0))  # a factor's pull is in proportion to those that it meets
+            model.factors = np.sign(factors) * np.maximum(np.abs(factors) - step * penalty[:, None] * spread, 0)
+            if epoch >= settled:
+                model.weights *= weighed
+                model.factors *= meeting
     return model
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -44,6 +45,31 @@ def test_toxicity(docs, labels):
     assert kept.columns == docs.columns and kept.count() == 404 - sum(r.predicted for r in rows)
 
 
+def made_up_terms(rng: np.random.Generator, n: int) -> list[np.ndarray]:
+    return [np.unique(rng.integers(100, 1000, 30)) for _ in range(n)]
+
+
+def test_words_that_are_toxic_only_together():
+    """Either of two words alone is harmless, and so is neither."""
+    rng = np.random.default_rng(3)
+    texts = [np.r_[[1] * (i & 1), [2] * (i >> 1 & 1), t].astype(int) for i, t in enumerate(made_up_terms(rng, 1200))]
+    model = toxicity.fit(texts[:800], [i % 4 == 3 for i in range(800)])
+    rows = np.repeat(np.arange(400), [len(t) for t in texts[800:]])
+    slots = model.slot[np.concatenate(texts[800:])]
+    score = model.raw(rows[slots >= 0], slots[slots >= 0], 400)
+    assert ((score > 0) == (np.arange(400) % 4 == 3)).mean() >= 0.98
+    one, two = model.slot[[1, 2]]
+    assert model.factors[one] @ model.factors[two] > 0
+
+
+def test_rare_insults_count():
+    """A word in ten toxic texts and no other is learned, beside a frequent one."""
+    rng = np.random.default_rng(4)
+    insults = [[1] if i < 390 else [2] if i < 400 else [] for i in range(800)]
+    model = toxicity.fit([np.r_[w, t].astype(int) for w, t in zip(insults, made_up_terms(rng, 800))], [i < 400 for i in range(800)])
+    assert model.slot[2] >= 0 and model.bias + model.weights[model.slot[2]] > 0
+
+
 def test_language(docs):
     model = language.train(docs)
     rows = {r.doc_id: r for r in language.identify_languages(docs, model).collect()}
