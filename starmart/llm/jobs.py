@@ -59,8 +59,9 @@ def rate_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well the rest of the corpus predicts each document's words."""
-    return ngram_scores.score_documents(_table(spark, data_dir, "documents"))
+    """How well the rest of the corpus predicts each document's words, given the
+    two words before each."""
+    return ngram_scores.score_documents(_table(spark, data_dir, "documents"), order=3)
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
