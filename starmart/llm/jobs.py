@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import decontamination, language, neighbours, ngram_scores, packing, quality, repeats, secrets, simhash, toxicity
+from starmart.llm import decontamination, language, neighbours, ngram_scores, packing, phrases, quality, repeats, secrets, simhash, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -74,3 +74,10 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of every document without passages of 100 bytes or more
     that start earlier in the corpus, as counts and a digest."""
     return repeats.remove_repeats(_table(spark, data_dir, "documents")).drop("kept")
+
+
+def remove_repeated_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without sequences of 13 words that an
+    earlier one has, as counts and a digest."""
+    found = phrases.remove_repeated_words(_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

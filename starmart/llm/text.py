@@ -23,7 +23,10 @@ SLICE_BYTES = 4 << 20
 _IS_WORD = np.zeros(256, np.uint8)
 _IS_WORD[[*range(ord("0"), ord("9") + 1), *range(ord("a"), ord("z") + 1), *range(ord("A"), ord("Z") + 1)]] = 1
 _IS_WORD[128:] = 1
-_BYTE_CODE = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) * _IS_WORD
+#: Bytes of words that only white space divides.
+NOT_SPACE = np.ones(256, np.uint8)
+NOT_SPACE[[ord(" "), *range(9, 14)]] = 0
+_BYTE_CODE = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -33,7 +36,7 @@ def _powers(n: int) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
-_POWERS = _powers(64)
+_POWERS = _powers(1 << 16)
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -64,18 +67,20 @@ def utf8(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[at[0] : at[-1]], at - at[0]
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, is_word: np.ndarray = _IS_WORD, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words in order, and per row the offset of its
-    first word (with the total at the end)."""
-    data, rows = utf8(texts, lower=True)
+    first word (with the total at the end).  ``is_word`` says for each byte
+    whether words can have it."""
+    data, rows = utf8(texts, lower)
+    byte_code = _BYTE_CODE * is_word
     hashes, starts = [], []
     begin = 0
     while begin < len(data):
         end = min(begin + BLOCK_BYTES, len(data))
-        while end < len(data) and _IS_WORD[data[end]] and _IS_WORD[data[end - 1]] and end not in rows:
+        while end < len(data) and is_word[data[end]] and is_word[data[end - 1]] and end not in rows:
             end += 1  # a word is never cut
         part = data[begin:end]
-        inside = _IS_WORD[part]
+        inside = is_word[part]
         opening = inside.copy()
         opening[1:] &= ~inside[:-1] & 1
         own = rows[np.searchsorted(rows, begin) : np.searchsorted(rows, end)] - begin
@@ -85,7 +90,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             tail = part[opens[0] :]
             place = np.arange(len(tail), dtype=np.int32)
             place -= np.repeat((opens - opens[0]).astype(np.int32), np.diff(opens, append=len(part)))
-            code = _BYTE_CODE[tail]  # bytes outside words count as 0
+            code = byte_code[tail]  # bytes outside words count as 0
             code *= _POWERS[place & (len(_POWERS) - 1)]
             hashes.append(mix(np.add.reduceat(code, opens - opens[0])))
             starts.append(opens + begin)
