@@ -33,8 +33,8 @@ from starmart.llm.text import NOT_SPACE, mix, slices, word_hashes
 from starmart.session import materialize
 
 WINDOW = 13
-#: Rounds before the first comparison; its symbols stand for three words on average.
-SHORT_ROUNDS = 4
+#: Rounds before the first comparison; its symbols stand for two or three words on average.
+SHORT_ROUNDS = 3
 #: Rounds whose symbols are compared in the second one; those of the last stand for some 200 words.
 LONG_ROUNDS = (8, 10, 12, 14, 16, 18)
 _COMPARISONS = 3
