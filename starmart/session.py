@@ -9,6 +9,7 @@ inside the warehouse.
 
 from __future__ import annotations
 
+import gc
 import os
 import uuid
 
@@ -105,3 +106,10 @@ def remove_intermediates(spark: SparkSession) -> None:
     while _intermediates:
         path = hadoop.Path(_intermediates.pop())
         path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps, which it does once
+    the driver has collected its garbage."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
