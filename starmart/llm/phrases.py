@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.text import NOT_SPACE, mix, slices, word_hashes
-from starmart.session import materialize
+from starmart.session import materialize, release_shuffles
 
 WINDOW = 13
 #: Rounds before the first comparison; its symbols stand for two or three words on average.
@@ -241,6 +241,8 @@ def remove_repeated_words(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         known = asked.select("*", F.min("doc_id").over(same).alias("first"), F.count("*").over(same).alias("blocks"))
         known = known.where("first < doc_id" if step else "blocks > 1")
         answers = answers.union(materialize(known.select("block", F.lit(step).alias("step"), "name", "first")))
+        del asked, known
+        release_shuffles(docs.sparkSession)
 
     def cut(left: pa.Table, right: pa.Table) -> pa.Table:
         texts, rows, removed = _searched(left, right, window, _COMPARISONS)

@@ -25,18 +25,17 @@ entry for each block.
 
 from __future__ import annotations
 
-import gc
 from collections.abc import Generator, Iterator
 from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.text import distinct, mix, slices, utf8
-from starmart.session import materialize
+from starmart.session import materialize, release_shuffles
 
 LENGTH = 100
 PERIOD = 73
@@ -179,13 +178,6 @@ def _answers(answers: pa.Table, n_steps: int) -> list[np.ndarray]:
     return [np.concatenate([np.zeros(0, bool), *(b for at, b in bits if at == step)]) for step in range(n_steps)]
 
 
-def _release_shuffles(spark: SparkSession) -> None:
-    """Let Spark delete the shuffle files of finished steps, which it does once
-    the driver has collected its garbage."""
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
-
-
 def remove_repeats(docs: DataFrame, length: int = LENGTH, table_names: int = TABLE_NAMES) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept`` for every row.
 
@@ -204,7 +196,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, table_names: int = TAB
     blocks = materialize(ordered.mapInArrow(_blocks, "block long, size long, docs binary, rows binary, text binary"))
     total = blocks.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
     n_tables = 1 + total * len(COVER) // PERIOD // table_names
-    _release_shuffles(spark)
+    release_shuffles(spark)
 
     def asking(step: int):
         def ask(left: pa.Table, right: pa.Table) -> pa.Table:
@@ -219,7 +211,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, table_names: int = TAB
         asked = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(asking(step), _ASK)
         answers = answers.union(_compared(asked, width, earlier).withColumn("step", F.lit(step)))
         del asked
-        _release_shuffles(spark)
+        release_shuffles(spark)
 
     def cut(left: pa.Table, right: pa.Table) -> pa.Table:
         row = left.to_pylist()[0]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from functools import lru_cache
 from itertools import chain
 
@@ -19,25 +20,68 @@ BLOCK_CHARS = 1_000_000
 _BLOCK = re.compile(rf"(?s).{{{BLOCK_CHARS}}}.*?\S(?=\s)|.+")
 
 
+# A single word of Latin letters, which a tokenizer's model takes as it is.
+_WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ɏ]+\Z")
+_SAMPLE = ["word", " Word", " camelCase", " ABCdef", " Straße", "élève", " Ǆǆȁ"]
+
+
+def _byte_letters() -> dict[int, str]:
+    """How byte-level tokenizers write bytes: as themselves where they print,
+    the others as letters from 256 on."""
+    plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = (b for b in range(256) if b not in plain)
+    return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(others)}
+
+
+_BYTE_LETTERS = _byte_letters()
+
+
 class WordEncoder:
     """Encodes texts with a byte-level BPE tokenizer.
 
     The ids equal those of encoding each whole text.  Words are remembered, so
-    that each is encoded about once per process.
+    that frequent ones are encoded about once per process.
     """
 
     def __init__(self, definition: str, known_pieces: int = KNOWN_PIECES):
         self.tokenizer = Tokenizer.from_str(definition)
         self.known_pieces = known_pieces
-        self._forget()
-
-    def _forget(self) -> None:
         self.index: dict[str, int] = {}
         self.ids = np.zeros(1 << 20, np.uint32)
         self.ends = np.zeros(max(self.known_pieces, BLOCK_CHARS) + 1, np.int64)
+        self.met_again = np.zeros(len(self.ends), bool)
+        # Tokenizers that change or divide words first must see them whole.
+        self.direct = all(self._model_ids(word) == self.tokenizer.encode(word, add_special_tokens=False).ids for word in _SAMPLE)
+
+    def _model_ids(self, word: str) -> list[int]:
+        return [token.id for token in self.tokenizer.model.tokenize(word.encode().decode("latin-1").translate(_BYTE_LETTERS))]
+
+    def _forget(self) -> None:
+        """Forget the words that were met only once, or all if most were met again."""
+        kept = [(piece, i) for piece, i in self.index.items() if self.met_again[i]]
+        if len(kept) > self.known_pieces // 2:
+            kept = []
+        at = np.fromiter((i for _, i in kept), np.int64, len(kept))
+        ids, sizes = self._ids_of(at)
+        self.ids[: len(ids)] = ids
+        self.ends[1 : len(at) + 1] = np.cumsum(sizes)
+        self.index = {piece: i for i, (piece, _) in enumerate(kept)}
+        self.met_again[:] = False
+
+    def _ids_of(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of remembered pieces in a row, and how many each has."""
+        begins, sizes = self.ends[at], self.ends[at + 1] - self.ends[at]
+        ends = np.cumsum(sizes)
+        return self.ids[np.arange(sizes.sum()) + np.repeat(begins - ends + sizes, sizes)], sizes
 
     def _learn(self, pieces: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        if self.direct:
+            pieces.sort(key=lambda piece: _WORD.match(piece) is None)
+            n_words = bisect(pieces, False, key=lambda piece: _WORD.match(piece) is None)
+            found = [self._model_ids(word) for word in pieces[:n_words]]
+        else:
+            n_words, found = 0, []
+        found += [e.ids for e in self.tokenizer.encode_batch_fast(pieces[n_words:], add_special_tokens=False)]
         n, sizes = len(self.index), np.fromiter(map(len, found), np.int64, len(found))
         ends = self.ends[n] + np.cumsum(sizes)
         if ends[-1] > len(self.ids):
@@ -52,14 +96,17 @@ class WordEncoder:
         new = list(set(pieces).difference(self.index))
         if len(self.index) + len(new) > self.known_pieces:
             self._forget()
+            new = list(set(pieces).difference(self.index))
+        if len(self.index) + len(new) >= len(self.ends):
+            self.index = {}
             new = list(set(pieces))
+        n_known = len(self.index)
         if new:
             self._learn(new)
         at = np.fromiter(map(self.index.__getitem__, pieces), np.int64, len(pieces))
-        begins, sizes = self.ends[at], self.ends[at + 1] - self.ends[at]
-        ends = np.cumsum(sizes)
-        ids = self.ids[np.arange(sizes.sum()) + np.repeat(begins - ends + sizes, sizes)]
-        return np.split(ids, np.r_[0, ends][np.cumsum([len(s) for s in split])[:-1]])
+        self.met_again[at[at < n_known]] = True
+        ids, sizes = self._ids_of(at)
+        return np.split(ids, np.r_[0, np.cumsum(sizes)][np.cumsum([len(s) for s in split])[:-1]])
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
