@@ -7,8 +7,9 @@ into dictionary words, dates, repeats, keyboard walks and brute-force spans so
 that the product of their guesses is least.  ``pwd: required`` is thus passed
 over, while ``pwd: 7hG$k2Lq!x`` is a secret.
 
-The dictionary is the corpus's own: the words that most documents use, in any
-language, so that ``the token is invalid`` stays as it is.
+The dictionary is the corpus's own, in any language, so that ``the token is
+invalid`` stays as it is.  Only words that stand somewhere inside a value are
+taken from it, which are few however large the corpus is.
 """
 
 from __future__ import annotations
@@ -47,8 +48,6 @@ _HINTS = ("pass", "pwd", "secret", "token", "credential", "key")
 #: log10 of the guesses from which a value in such a context counts as a secret.
 MIN_GUESSES = 9.0
 
-#: Words that the dictionary takes from a corpus, at most (about 1 MB).
-DICTIONARY_WORDS = 50_000
 #: Documents that must use a word, other than as a credential, before it counts as one.
 MIN_DOCUMENTS = 2
 
@@ -91,36 +90,58 @@ def _char_cost(char: str) -> float:
     return log10(10 if char.isdigit() else 26 if char.isalpha() else 33)
 
 
-def dictionary(docs: DataFrame, size: int = DICTIONARY_WORDS) -> dict[str, int]:
-    """Words with their ranks: :data:`WORDS`, then the ``size`` words that most
-    documents of ``docs`` use.
+def _values(text: str) -> Iterator[tuple[int, int]]:
+    """Where the values of credentials begin and end."""
+    for m in CONTEXT.finditer(text):
+        yield m.start(1), m.start(1) + len(m[1].rstrip(".!?)"))
+    for m in ASSIGN.finditer(text):
+        if len(m[2]) >= 8:
+            yield m.span(2)
 
-    What stands as the value of a credential isn't counted, so a leaked
-    password can't vouch for itself.  Of words that equally many documents use,
-    all are taken or none.
+
+def _parts(value: str) -> Iterator[str]:
+    """Everything in a value that could be a word."""
+    for low in {value.lower(), value.lower().translate(_PLAIN)}:
+        for i in range(len(low) - 2):
+            for j in range(i + 3, min(i + _LONGEST, len(low)) + 1):
+                if not (low[j - 1].isalpha() or low[j - 1] == "-"):
+                    break
+                yield low[i:j]
+
+
+def dictionary(docs: DataFrame) -> dict[str, int]:
+    """Words with their ranks: :data:`WORDS`, then the words of ``docs`` that
+    occur inside a credential's value, by how many documents use them or a more
+    frequent one.
+
+    What stands as the value of a credential doesn't count as use, so a leaked
+    password can't vouch for itself.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             seen: Counter[str] = Counter()
+            parts: set[str] = set()
             for text in batch.column("text").to_pylist():
-                lowered = (text or "").lower()
+                text = text or ""
+                lowered = text.lower()
                 if _has_hint(lowered):
+                    parts.update(part for start, end in _values(text) for part in _parts(text[start:end]))
                     lowered = CONTEXT.sub(" ", lowered)
                 seen.update({w.strip(_EDGES) for w in set(lowered.split())})
             words = [w for w in seen if 3 <= len(w) <= _LONGEST and w.replace("-", "").isalpha()]
-            yield pa.record_batch([pa.array(words, pa.string()), pa.array([seen[w] for w in words], pa.int64())], ["word", "n"])
+            inside = [w in parts for w in words] + [True] * len(parts := parts.difference(words))
+            counts = [seen[w] for w in words] + [0] * len(parts)
+            yield pa.record_batch([pa.array([*words, *parts], pa.string()), pa.array(counts, pa.int64()), pa.array(inside, pa.bool_())], ["word", "n", "inside"])
 
-    counted = docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    counted = materialize(counted.where(F.col("n") >= MIN_DOCUMENTS))
-    least, room = None, size  # the driver gets the chosen words only, however many the corpus has
+    counted = docs.select("text").mapInArrow(count, "word string, n long, inside boolean").groupBy("word")
+    counted = materialize(counted.agg(F.sum("n").alias("n"), F.max("inside").alias("inside")).where(F.col("n") >= MIN_DOCUMENTS))
+    ranks, rank = {}, len(WORDS)
     for n, same in sorted(counted.groupBy("n").count().collect(), reverse=True):
-        if same > room:
-            break
-        least, room = n, room - same
-    top = counted.where(F.col("n") >= least).collect() if least else []
-    words = dict.fromkeys([*WORDS, *(word for word, _ in sorted(top, key=lambda row: (-row["n"], row["word"])))])
-    return {word: rank for rank, word in enumerate(words, 1)}
+        rank += same
+        ranks[n] = rank
+    found = {row["word"]: ranks[row["n"]] for row in counted.where("inside").collect()}
+    return found | _RANK
 
 
 def guess_cost(value: str, ranks: Mapping[str, int] = _RANK) -> float:
@@ -194,6 +215,20 @@ def redact(text: str | None, findings: list[Finding], mark: str = "[secret]") ->
     return "".join([*out, text[done:]])
 
 
+def secret_values(text: str | None, min_guesses: float = MIN_GUESSES, ranks: Mapping[str, int] = _RANK) -> list[Finding]:
+    """What to hide of a text: access keys, long hexadecimal strings and the
+    values of credentials that are hard to guess.  ``password: required`` and the
+    names of credentials stay."""
+    text = text or ""
+    found = [Finding(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
+    found += [Finding(m.start(), 2, m.end()) for m in HEX.finditer(text)]
+    if _has_hint(text.lower()):
+        for start, end in set(_values(text)):
+            if guess_cost(text[start:end], ranks) >= min_guesses:
+                found.append(Finding(start, 3, end))
+    return sorted(found)
+
+
 def scan_documents(docs: DataFrame) -> DataFrame:
     """``doc_id, n_assign, n_access, n_hex, base_sha256, spans, n_guess`` for
     every row of ``docs``.
@@ -221,7 +256,7 @@ def scan_documents(docs: DataFrame) -> DataFrame:
 
 
 def redact_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` with the secrets in ``text`` replaced by a mark.  All rows and
+    """``docs`` with :func:`secret_values` in ``text`` replaced by a mark.  All rows and
     columns stay; where a text changes, ``n_chars``, if there is such a column,
     follows."""
     known = docs.sparkSession.sparkContext.broadcast(dictionary(docs))
@@ -230,7 +265,7 @@ def redact_documents(docs: DataFrame) -> DataFrame:
         for batch in slices(batches):
             columns = dict(zip(batch.schema.names, batch.columns))
             old = batch.column("text").to_pylist()
-            new = [redact(text, find_secrets(text, ranks=known.value)) for text in old]
+            new = [redact(text, secret_values(text, ranks=known.value)) for text in old]
             columns["text"] = pa.array(new, columns["text"].type)
             if "n_chars" in columns:
                 sizes = [n if a == b else len(b) for a, b, n in zip(old, new, columns["n_chars"].to_pylist())]

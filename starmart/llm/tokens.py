@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from bisect import bisect
 from functools import lru_cache
 from itertools import chain
 
@@ -75,13 +74,12 @@ class WordEncoder:
         return self.ids[np.arange(sizes.sum()) + np.repeat(begins - ends + sizes, sizes)], sizes
 
     def _learn(self, pieces: list[str]) -> None:
-        if self.direct:
-            pieces.sort(key=lambda piece: _WORD.match(piece) is None)
-            n_words = bisect(pieces, False, key=lambda piece: _WORD.match(piece) is None)
-            found = [self._model_ids(word) for word in pieces[:n_words]]
-        else:
-            n_words, found = 0, []
-        found += [e.ids for e in self.tokenizer.encode_batch_fast(pieces[n_words:], add_special_tokens=False)]
+        words = [piece for piece in pieces if _WORD.match(piece)] if self.direct else []
+        found = [self._model_ids(word) for word in words]
+        if len(words) < len(pieces):
+            others = list(set(pieces).difference(words))
+            pieces = words + others
+            found += [e.ids for e in self.tokenizer.encode_batch_fast(others, add_special_tokens=False)]
         n, sizes = len(self.index), np.fromiter(map(len, found), np.int64, len(found))
         ends = self.ends[n] + np.cumsum(sizes)
         if ends[-1] > len(self.ids):
