@@ -46,29 +46,37 @@ def _codes(column: pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(raw), np.int8).reshape(len(raw), -1 if raw else 0).astype(np.float32) / 127
 
 
+def _scaled(column: str) -> Column:
+    """The vector times a power of two that brings its largest component near 1,
+    so that no product of two components overflows or vanishes.  Angles and all
+    digits stay."""
+    largest = F.array_max(F.transform(column, F.abs))
+    exponent = F.greatest(F.lit(-1000), F.least(F.lit(1000), F.floor(F.log2(largest))))
+    return F.transform(column, lambda x: x * F.pow(F.lit(2.0), -exponent))
+
+
 def distinct_points(vectors: DataFrame, copies: int) -> DataFrame:
-    """``node, embedding, code, ids``: each different usable vector with the
+    """``node, embedding, scaled, code, ids``: each different usable vector with the
     smallest of its ids and the first ``copies`` of them."""
-    norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x))
     usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     found = vectors.where("vec_id is not null and embedding is not null").select(
         F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")
     )
-    found = found.where(usable).withColumn("norm", norm).where("norm > 0 and norm < double('inf')")
+    found = found.where(usable & F.exists("embedding", lambda x: x != 0))
+    width = found.agg(F.max(F.size("embedding"))).first()[0] or 0
     same = Window.partitionBy("embedding").orderBy("vec_id")
     first = found.withColumn("place", F.row_number().over(same)).where(F.col("place") <= copies)
     points = first.groupBy("embedding").agg(F.sort_array(F.collect_list("vec_id")).alias("ids"))
-    points = points.select(F.col("ids")[0].alias("node"), "embedding", "ids")
-    return points.mapInArrow(_with_codes, "node long, embedding array<double>, code binary, ids array<long>")
+    points = points.select(F.col("ids")[0].alias("node"), "embedding", _scaled("embedding").alias("scaled"), "ids")
 
+    def with_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [v.values.to_numpy() for v in batch.column("scaled")]
+            code = [np.round(v / np.linalg.norm(v) * 127).astype(np.int8).tobytes().ljust(width, b"\0") for v in rows]
+            columns = [batch.column("node"), batch.column("embedding"), batch.column("scaled"), pa.array(code, pa.binary()), batch.column("ids")]
+            yield pa.record_batch(columns, ["node", "embedding", "scaled", "code", "ids"])
 
-def _with_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        vectors = batch.column("embedding")
-        rows = [v.values.to_numpy() for v in vectors]
-        code = [np.round(v / np.linalg.norm(v) * 127).astype(np.int8).tobytes() for v in rows]
-        columns = [batch.column("node"), vectors, pa.array(code, pa.binary()), batch.column("ids")]
-        yield pa.record_batch(columns, ["node", "embedding", "code", "ids"])
+    return points.mapInArrow(with_codes, "node long, embedding array<double>, scaled array<double>, code binary, ids array<long>")
 
 
 def _closest(of: np.ndarray, other: np.ndarray, near: np.ndarray, keep: int) -> np.ndarray:
@@ -217,23 +225,23 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     ``vectors`` has ``vec_id`` and ``embedding``; ``queries`` has the ``vec_id``
     of the rows to search for, which never find themselves.  Vectors that are
     NULL, zero, or hold a NULL or non-finite component take no part, and
-    neither do rows without an id.
+    neither do rows without an id.  What a shorter vector lacks counts as 0.
     """
     points = materialize(distinct_points(vectors, k + 1))
     graph = build_graph(points)
     asked = vectors.join(queries.select("vec_id").distinct(), "vec_id", "left_semi").select(
         F.col("vec_id").cast("long").alias("query_id"), F.col("embedding").cast("array<double>").alias("embedding")
     )
-    asked = materialize(asked.join(points.select(F.col("embedding"), F.col("node").alias("query")), "embedding"))
+    asked = materialize(asked.join(points.select("embedding", "scaled", F.col("node").alias("query")), "embedding").drop("embedding"))
     nodes = asked.select(F.col("query").alias("node")).distinct()
     found = walk_graph(graph, points, nodes).union(nodes.select("node", "node"))
 
     def dot(a: str, b: str):
-        return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
+        return F.aggregate(F.zip_with(a, b, lambda x, y: F.coalesce(x * y, F.lit(0.0))), F.lit(0.0), lambda total, x: total + x)
 
-    others = points.select("node", F.col("embedding").alias("other"), "ids")
+    others = points.select("node", F.col("scaled").alias("other"), "ids")
     pairs = asked.join(found, "query").join(others, "node")
-    score = dot("embedding", "other") / F.sqrt(dot("embedding", "embedding")) / F.sqrt(dot("other", "other"))
+    score = dot("scaled", "other") / F.sqrt(dot("scaled", "scaled")) / F.sqrt(dot("other", "other"))
     scored = pairs.select("query_id", score.alias("score"), F.explode("ids").alias("vec_id")).where("query_id != vec_id")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
