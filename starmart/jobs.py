@@ -15,13 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart import streaming
-from starmart.plans import checks, diagnostics, marts, reports, sales, snapshots, updates, warehouse
+from starmart.operators import profile_columns
+from starmart.plans import baskets, changes, checks, diagnostics, mappings, marts, reports, sales, snapshots, updates, warehouse
 from starmart.session import materialize
 from starmart.sources import (
     RAW_SALES_SCHEMA,
     UPDATES_SCHEMA,
     TableStore,
     describe_table,
+    files_state,
     preview,
     read_csv,
     read_lookup_csv,
@@ -150,6 +152,7 @@ weekly_revenue_change = _report(reports.weekly_revenue_change)
 running_monthly_revenue = _report(reports.running_monthly_revenue)
 category_rank_by_state = _report(reports.category_rank_by_state)
 status_courier_funnel = _report(reports.status_courier_funnel)
+skus_bought_together = _report(baskets.skus_bought_together)
 zero_value_lines = _report(reports.zero_value_lines)
 approx_distinct_orders_by_state = _report(reports.approx_distinct_orders_by_state)
 approx_distinct_skus_by_month = _report(reports.approx_distinct_skus_by_month)
@@ -165,6 +168,16 @@ sku_style_mismatches = _report(diagnostics.sku_style_mismatches)
 # -------------------------------------------------------------- diagnostics
 
 
+def suggest_state_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Destination states that the lookup doesn't know, with the nearest one it does."""
+    return mappings.suggest_state_mappings(int_sales(spark, data_dir), state_lookup(spark, data_dir))
+
+
+def profile_sale_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing, distinct and dominant values of every column of the raw export."""
+    return profile_columns(raw_sales(spark, data_dir))
+
+
 def state_lookup_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lookup codes listed more than once, and the name that wins."""
     return diagnostics.state_lookup_conflicts(state_lookup(spark, data_dir))
@@ -328,15 +341,17 @@ def publish_marts_to_namespace(
 # ---------------------------------------------------------------- re-exports
 
 
-def _stored_name(name: str, data_dir: str) -> str:
-    """A name that stays the same for one input folder, so that a later run
-    goes on where an earlier one stopped."""
-    return f"{name}_{crc32(data_dir.rstrip('/').encode()):08x}"
+def _stored_name(name: str, data_dir: str, *inputs: str) -> str:
+    """A name that stays the same for one input folder and the state of some of
+    its tables, so that a later run goes on where an earlier one stopped."""
+    return f"{name}_{crc32('|'.join([data_dir.rstrip('/'), *inputs]).encode()):08x}"
 
 
 def _line_store(spark: SparkSession, data_dir: str, name: str) -> updates.SalesLineStore:
-    """The stored lines of an input folder, begun with its initial export."""
-    store = updates.SalesLineStore(TableStore(spark), state_lookup(spark, data_dir), _stored_name(name, data_dir))
+    """The stored lines of an input folder, begun with its initial export.  When
+    that or the lookup is replaced, the lines are stored anew."""
+    begun_from = [files_state(spark, table_path(data_dir, table)) for table in ("sale_report", "state_lookup")]
+    store = updates.SalesLineStore(TableStore(spark), state_lookup(spark, data_dir), _stored_name(name, data_dir, *begun_from))
     if not store.is_initialized():
         store.initialize(raw_sales(spark, data_dir))
     return store
@@ -398,6 +413,11 @@ def delivery_days_by_service_level(spark: SparkSession, data_dir: str) -> DataFr
     return updates.delivery_days_by_service_level(raw_sales(spark, data_dir), sales_revisions(spark, data_dir))
 
 
+def sales_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned lines that the revised exports inserted, changed or deleted."""
+    return changes.sales_change_feed(raw_sales(spark, data_dir), sales_revisions(spark, data_dir), state_lookup(spark, data_dir))
+
+
 def late_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Re-export rows exported more than thirty days after their order date."""
     return updates.late_export_rows(sales_updates(spark, data_dir))
@@ -435,7 +455,7 @@ def dimension_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
         history = snapshots.snapshot(snapshots.empty_history(spark), members(int_sales(spark, data_dir)), beginning)
     built_at = F.lit(sales_updates(spark, data_dir).agg(F.max("exported_at")).first()[0]).cast("timestamp")
     history = snapshots.snapshot(history, members(merged_lines(spark, data_dir)), built_at)
-    return store.replace(history, table, reads_itself=True)
+    return store.replace(history, table)
 
 
 # ---------------------------------------------------------------- streaming
@@ -446,7 +466,7 @@ def stream_sales_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     line_store = _line_store(spark, data_dir, "streamed_lines")
     job = streaming.SalesExportStream(line_store)
     feed = streaming.read_feed(spark, table_path(data_dir, "sale_report_updates"))
-    job.start(feed, streaming.stream_checkpoint(spark, _stored_name("sales_exports", data_dir))).awaitTermination()
+    job.start(feed, line_store.progress()).awaitTermination()
     return line_store.lines()
 
 
@@ -457,16 +477,16 @@ def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     job = streaming.SalesExportStream(line_store, daily=True, daily_table=daily_table)
     job.refresh_daily()
     feed = streaming.read_feed(spark, table_path(data_dir, "sale_report_updates"))
-    job.start(feed, streaming.stream_checkpoint(spark, _stored_name("daily_revenue", data_dir))).awaitTermination()
+    job.start(feed, line_store.progress()).awaitTermination()
     return job.daily_rows()
 
 
 def stream_export_file_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the re-export feed, counting rows and lines per export file."""
-    table = _stored_name(streaming.exports.FILE_COUNTS_TABLE, data_dir)
-    monitor = streaming.ExportFileMonitor(TableStore(spark), table=table)
+    store, table = TableStore(spark), _stored_name(streaming.exports.FILE_COUNTS_TABLE, data_dir)
+    monitor = streaming.ExportFileMonitor(store, table=table)
     feed = streaming.read_feed(spark, table_path(data_dir, "sale_report_updates"))
-    monitor.start(feed, streaming.stream_checkpoint(spark, _stored_name("file_counts", data_dir))).awaitTermination()
+    monitor.start(feed, store.progress(table)).awaitTermination()
     return monitor.counts()
 
 
@@ -480,7 +500,7 @@ def late_row_watermark_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
         result.writeStream.outputMode("append")
         .format("parquet")
         .option("path", store.path(name))
-        .option("checkpointLocation", streaming.stream_checkpoint(spark, name))
+        .option("checkpointLocation", store.progress(name))
         .trigger(availableNow=True)
         .start()
     )

@@ -28,6 +28,7 @@ from starmart.operators.joins import (
     reduce_lookup,
     resolve_lookup,
 )
+from starmart.operators.profile import profile_columns
 from starmart.operators.project import (
     drop_columns,
     filter_prefix,
@@ -67,6 +68,7 @@ __all__ = [
     "latest_version",
     "members_of_key_sets",
     "one_per_key",
+    "profile_columns",
     "ratio",
     "reduce_lookup",
     "rename_columns",

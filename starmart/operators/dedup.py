@@ -33,17 +33,18 @@ def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Colu
 def keep_lowest_id(df: DataFrame, keys: Sequence[str], id_col: str) -> DataFrame:
     """Keep one row per key: the one with the lowest ``id_col``.
 
-    ``id_col`` must be unique and never NULL.  The surviving id of each key is
-    found by a narrow hash aggregate (partial ``min`` in every map task, so a
-    hot key is reduced before it moves); the full rows are then kept by a semi
-    join on the id.  Its shuffle is keyed by the unique id, so it is evenly
-    spread whatever the key skew, and it can spill.  NULL keys form one group.  Same result as
-    :func:`keep_first` ordered by ``id_col``.
+    ``id_col`` must be unique and never NULL.  A narrow hash aggregate (partial in
+    every map task, so a hot key is reduced before it moves) finds the keys with
+    more than one row, and an anti join takes out their later rows.  Where keys
+    seldom repeat, adaptive execution broadcasts these few keys; otherwise the
+    join sorts, can spill and is split at hot keys.  NULL keys form one group.
+    Same result as :func:`keep_first` ordered by ``id_col``.
     """
-    survivors = df.groupBy(*keys).agg(F.min(F.col(id_col)).alias("__survivor")).select(
-        F.col("__survivor").alias(id_col)
-    )
-    return df.join(survivors, id_col, "left_semi")
+    repeated = df.groupBy(*[F.col(key).alias(f"__{key}") for key in keys]).agg(F.min(id_col).alias("__kept"), F.count("*").alias("__rows"))
+    later = F.col(id_col) > F.col("__kept")
+    for key in keys:
+        later &= F.col(key).eqNullSafe(F.col(f"__{key}"))
+    return df.join(repeated.where("__rows > 1"), later, "left_anti")
 
 
 def one_per_key(

@@ -280,6 +280,10 @@ class SalesLineStore:
         cleaned = clean_rows(staged, self.states, carry=VERSION_COLUMNS)
         cleaned.write.mode("overwrite").parquet(f"{self.store.path(self.name, self.namespace)}/{delivery}")
 
+    def progress(self) -> str:
+        """Where a stream into these lines records how far it is."""
+        return self.store.progress(self.name, self.namespace)
+
     def is_initialized(self) -> bool:
         return self.INITIAL in self.store.complete_parts(self.name, self.namespace)
 

@@ -12,6 +12,7 @@ from starmart.sources.store import (
     TableStore,
     clean_namespace,
     describe_table,
+    files_state,
     preview,
     publish_view,
     replace_table,
@@ -27,6 +28,7 @@ __all__ = [
     "UPDATES_SCHEMA",
     "clean_namespace",
     "describe_table",
+    "files_state",
     "read_lookup_csv",
     "preview",
     "publish_view",

@@ -3,8 +3,12 @@
 Stored tables are Parquet folders under ``<root>/<namespace>/<name>``, where
 ``root`` defaults to the session's warehouse folder (shared storage on a
 cluster).  Each is also registered in the session catalog as an external
-table ``namespace.name``, so SQL users can query it by name.  Writes replace
-a table in full.
+table ``namespace.name``, so SQL users can query it by name.
+
+A write replaces a table in full.  The new rows go to a folder beside the old
+ones, and the table is whichever of its two folders was completed last.  A write
+that fails leaves the old rows as they are, and a table can be computed from
+itself.
 """
 
 from __future__ import annotations
@@ -15,9 +19,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from starmart.session import materialize, warehouse_root
+from starmart.session import warehouse_root
 
 DEFAULT_NAMESPACE = "default"
+_VERSIONS = ("version_a", "version_b")
 
 
 def clean_namespace(namespace: str | None) -> str:
@@ -47,22 +52,39 @@ class TableStore:
     def path(self, name: str, namespace: str | None = None) -> str:
         return os.path.join(self.root, clean_namespace(namespace), name)
 
+    def _complete(self, name: str, namespace: str | None) -> list[str]:
+        """Names of the folders in a table's whose writes have ended, oldest first."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path(name, namespace))
+        files = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        marks = files.globStatus(path.suffix("/*/_SUCCESS")) or []
+        return [mark.getPath().getParent().getName() for mark in sorted(marks, key=lambda mark: mark.getModificationTime())]
+
+    def _current(self, name: str, namespace: str | None) -> str:
+        """The folder with a table's rows."""
+        versions = [part for part in self._complete(name, namespace) if part in _VERSIONS]
+        return os.path.join(self.path(name, namespace), *versions[-1:])
+
     def exists(self, name: str, namespace: str | None = None) -> bool:
         try:
-            self.spark.read.parquet(self.path(name, namespace)).schema
+            self.read(name, namespace).schema
             return True
         except AnalysisException:
             return False
 
     def read(self, name: str, namespace: str | None = None) -> DataFrame:
-        return self.spark.read.parquet(self.path(name, namespace))
+        return self.spark.read.parquet(self._current(name, namespace))
+
+    def progress(self, name: str, namespace: str | None = None) -> str:
+        """Where a stream that fills a table records how far it is: inside the
+        table's folder, so that neither is ever there without the other."""
+        return os.path.join(self.path(name, namespace), "_progress")
 
     def _register(self, name: str, namespace: str | None, partitioned: bool) -> None:
         ns = clean_namespace(namespace)
         qualified = f"`{ns}`.`{name}`"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{ns}`")
         self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-        self.spark.catalog.createTable(qualified, path=self.path(name, namespace), source="parquet")
+        self.spark.catalog.createTable(qualified, path=self._current(name, namespace), source="parquet")
         if partitioned:
             self.spark.catalog.recoverPartitions(qualified)
 
@@ -72,33 +94,32 @@ class TableStore:
         name: str,
         namespace: str | None = None,
         partition_by: list[str] | None = None,
-        reads_itself: bool = False,
         register: bool = True,
     ) -> DataFrame:
-        """Replace table ``name`` in full with ``df`` and return the stored rows.
-
-        Set ``reads_itself`` when ``df`` is computed from the table being
-        replaced: the result is then first written to the checkpoint folder,
-        so the old files are not deleted while still being read.
-        """
-        if reads_itself:
-            df = materialize(df)
+        """Replace table ``name`` in full with ``df``, which may be computed from
+        the table itself, and return the stored rows."""
+        first, second = _VERSIONS
+        target = second if self._current(name, namespace).endswith(first) else first
         writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        target = self.path(name, namespace)
-        writer.parquet(target)
+        writer.parquet(os.path.join(self.path(name, namespace), target))
         if register:
             self._register(name, namespace, bool(partition_by))
-        return self.spark.read.parquet(target)
+        return self.read(name, namespace)
 
     def complete_parts(self, name: str, namespace: str | None = None) -> list[str]:
         """Folders of a table whose parts are written apart, as far as their
         writes have ended."""
-        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path(name, namespace))
-        files = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        marks = files.globStatus(path.suffix("/*/_SUCCESS")) or []
-        return sorted(mark.getPath().getParent().getName() for mark in marks)
+        return sorted(self._complete(name, namespace))
+
+
+def files_state(spark: SparkSession, path: str) -> str:
+    """A text that changes when the files at ``path`` do: their number, size and time."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    total = files.getContentSummary(target)
+    return f"{total.getFileCount()}/{total.getLength()}/{files.getFileStatus(target).getModificationTime()}"
 
 
 def scan_table(spark: SparkSession, name: str) -> DataFrame:

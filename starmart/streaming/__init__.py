@@ -6,7 +6,6 @@ from starmart.streaming.exports import (
     feed_path,
     finalized_daily_revenue,
     read_feed,
-    stream_checkpoint,
 )
 
 __all__ = [
@@ -15,5 +14,4 @@ __all__ = [
     "feed_path",
     "finalized_daily_revenue",
     "read_feed",
-    "stream_checkpoint",
 ]
