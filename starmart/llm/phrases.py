@@ -122,8 +122,8 @@ def search(words: np.ndarray, rows: np.ndarray, window: int) -> Generator[Asked,
     Returns a mask of the words.
     """
     n = len(words)
-    place = np.arange(n)
-    doc = np.repeat(np.arange(len(rows) - 1), np.diff(rows))
+    place = np.arange(n, dtype=np.int32)
+    doc = np.repeat(np.arange(len(rows) - 1, dtype=np.int32), np.diff(rows))
     powers = np.cumprod(np.r_[np.uint64(1), np.full(n, _BASE)], dtype=np.uint64)
     inverse = np.cumprod(np.r_[np.uint64(1), np.full(n, pow(int(_BASE), -1, 2**64), np.uint64)], dtype=np.uint64)
     sums = np.r_[np.uint64(0), np.cumsum(mix(words + _BASE) * powers[:n], dtype=np.uint64)]
