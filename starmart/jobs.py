@@ -490,6 +490,14 @@ def stream_export_file_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitor.counts()
 
 
+def stuck_line_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the revised exports, and name the lines that stayed pending or in
+    transit for more than thirty days."""
+    monitor = streaming.StuckLineMonitor(TableStore(spark), _stored_name(streaming.alerts.ALERTS_TABLE, data_dir))
+    monitor.start(streaming.read_feed(spark, table_path(data_dir, "sale_report_revisions"))).awaitTermination()
+    return monitor.alerts()
+
+
 def late_row_watermark_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming daily revenue over the initial export and the re-exports,
     finalised per date after a 30-day lateness bound; later rows are dropped."""

@@ -287,12 +287,6 @@ FROM (SELECT count(*) AS total,
       FROM fact_sales)
 UNPIVOT (null_rows FOR key_column IN (date_sk, product_sk, location_sk, channel_sk, order_status_sk))"""
 
-COURIER_STATUS_COLLISIONS_SQL = """SELECT s.row_id, s.order_id, s.sku, s.order_status, s.courier_status, count(*) AS copies
-FROM int_sales s JOIN dim_order_status os ON s.order_status = os.order_status
-     AND coalesce(s.courier_status, 'unknown') = coalesce(os.courier_status, 'unknown')
-     AND s.is_cancelled = os.is_cancelled
-GROUP BY s.row_id, s.order_id, s.sku, s.order_status, s.courier_status HAVING count(*) > 1"""
-
 FACT_RECONCILIATION_SQL = """SELECT (SELECT count(*) FROM sale_report) AS raw_rows,
        (SELECT count(*) FROM sale_report) - (SELECT count(*) FROM int_sales) AS dropped_duplicates,
        (SELECT count(*) FROM int_sales) AS clean_lines,

@@ -1,5 +1,6 @@
 """Structured Streaming jobs over the re-export feed."""
 
+from starmart.streaming.alerts import StuckLineMonitor, stuck_lines
 from starmart.streaming.exports import (
     ExportFileMonitor,
     SalesExportStream,
@@ -11,7 +12,9 @@ from starmart.streaming.exports import (
 __all__ = [
     "ExportFileMonitor",
     "SalesExportStream",
+    "StuckLineMonitor",
     "feed_path",
     "finalized_daily_revenue",
     "read_feed",
+    "stuck_lines",
 ]

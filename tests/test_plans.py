@@ -33,7 +33,7 @@ def test_no_python_and_no_cartesian(spark, small_dir, name):
 def test_dedup_reduces_before_shuffle(spark, small_dir):
     plan = plan_text(jobs.int_sales(spark, small_dir))
     assert "partial_min(index" in plan
-    assert "LeftSemi" in plan
+    assert "LeftAnti" in plan
 
 
 def test_report_reads_only_needed_columns(spark, small_dir):
