@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starmart import streaming
 from starmart.operators import profile_columns
-from starmart.plans import baskets, changes, checks, diagnostics, mappings, marts, reports, sales, snapshots, updates, warehouse
+from starmart.plans import baskets, changes, checks, cube, diagnostics, mappings, marts, reports, sales, snapshots, updates, warehouse
 from starmart.session import materialize
 from starmart.sources import (
     RAW_SALES_SCHEMA,
@@ -153,6 +153,7 @@ running_monthly_revenue = _report(reports.running_monthly_revenue)
 category_rank_by_state = _report(reports.category_rank_by_state)
 status_courier_funnel = _report(reports.status_courier_funnel)
 skus_bought_together = _report(baskets.skus_bought_together)
+sales_cube = _report(cube.sales_cube)
 zero_value_lines = _report(reports.zero_value_lines)
 approx_distinct_orders_by_state = _report(reports.approx_distinct_orders_by_state)
 approx_distinct_skus_by_month = _report(reports.approx_distinct_skus_by_month)
@@ -408,6 +409,11 @@ def line_version_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return updates.line_version_timeline(raw_sales(spark, data_dir), sales_revisions(spark, data_dir))
 
 
+def line_status_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sequences of status classes that order lines pass through."""
+    return updates.line_status_paths(raw_sales(spark, data_dir), sales_revisions(spark, data_dir))
+
+
 def delivery_days_by_service_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days from order to delivery per service level and fulfilment type."""
     return updates.delivery_days_by_service_level(raw_sales(spark, data_dir), sales_revisions(spark, data_dir))

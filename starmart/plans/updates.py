@@ -179,6 +179,30 @@ def line_version_timeline(raw: DataFrame, updates: DataFrame) -> DataFrame:
     return _status_steps(raw, updates).drop("ship_service_level", "fulfilment")
 
 
+def line_status_paths(raw: DataFrame, updates: DataFrame) -> DataFrame:
+    """The sequences of status classes that order lines pass through: how many
+    lines took each, the average days from order to its last step, and whether
+    goods went out again after a return.
+
+    Most lines are never restated.  Their path is the one class that they have, so
+    they are counted as they are read, and only the others are put in order."""
+    restated = updates.select("index").distinct()
+    single = raw.join(restated, "index", "left_anti").groupBy(F.array(status_class("status")).alias("path")).agg(
+        F.count("*").alias("lines"), F.lit(None).cast("long").alias("days"), F.lit(0).cast("long").alias("dated")
+    )
+    steps = _status_steps(raw.join(restated, "index", "left_semi"), updates).select("index", F.struct("step", "order_status", "days_from_order").alias("step"))
+    lines = steps.groupBy("index").agg(F.sort_array(F.collect_list("step")).alias("steps"))
+    last = F.element_at("steps", -1)["days_from_order"]
+    several = lines.groupBy(F.col("steps.order_status").alias("path")).agg(
+        F.count("*").alias("lines"), F.sum(last).alias("days"), F.count(last).alias("dated")
+    )
+    paths = single.unionByName(several).groupBy("path").agg(*[F.sum(c).alias(c) for c in ("lines", "days", "dated")])
+    returned = F.array_position("path", "returned").cast("int")
+    after = F.slice("path", returned + 1, F.size("path"))
+    again = (returned > 0) & F.arrays_overlap(after, F.array(F.lit("shipped"), F.lit("delivered")))
+    return paths.select("path", "lines", F.try_divide("days", "dated").alias("average_days"), again.alias("shipped_again"))
+
+
 def delivery_days_by_service_level(raw: DataFrame, updates: DataFrame) -> DataFrame:
     """Days from order to first delivery, per service level and fulfilment type.
     Lines that the initial export has as delivered say nothing of the time it took."""
