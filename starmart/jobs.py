@@ -16,7 +16,22 @@ from pyspark.sql import functions as F
 
 from starmart import streaming
 from starmart.operators import profile_columns
-from starmart.plans import baskets, changes, checks, cube, diagnostics, mappings, marts, reports, sales, snapshots, updates, warehouse
+from starmart.plans import (
+    baskets,
+    changes,
+    checks,
+    cube,
+    diagnostics,
+    forecasts,
+    mappings,
+    marts,
+    publication,
+    reports,
+    sales,
+    snapshots,
+    updates,
+    warehouse,
+)
 from starmart.session import materialize
 from starmart.sources import (
     RAW_SALES_SCHEMA,
@@ -36,6 +51,7 @@ DEFAULT_STATE_PREFIX = "Kot"
 DEFAULT_FRESHNESS_AS_OF = "2025-07-08T00:00:00Z"
 DEFAULT_SALES_AS_OF = "2025-01-01T00:00:00Z"
 DEFAULT_NAMESPACE = "  analytics_test "
+DEFAULT_FORECAST_START = "2025-06-01"
 
 
 # ------------------------------------------------------------------ inputs
@@ -166,6 +182,11 @@ postal_code_city_conflicts = _report(diagnostics.postal_code_city_conflicts)
 sku_style_mismatches = _report(diagnostics.sku_style_mismatches)
 
 
+def forecast_category_demand(spark: SparkSession, data_dir: str, first_day: str = DEFAULT_FORECAST_START) -> DataFrame:
+    """Units expected per category and day in the four weeks from ``first_day`` on."""
+    return forecasts.forecast_category_demand(int_sales(spark, data_dir), first_day)
+
+
 # -------------------------------------------------------------- diagnostics
 
 
@@ -464,6 +485,20 @@ def dimension_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.replace(history, table)
 
 
+def fact_sales_as_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales lines after the revised exports, with the attributes that their
+    members had on the order date."""
+    lines = updates.merge_sales_updates(raw_sales(spark, data_dir), sales_revisions(spark, data_dir), state_lookup(spark, data_dir))
+    return snapshots.fact_sales_as_ordered(lines, dimension_snapshot_history(spark, data_dir))
+
+
+def publish_checked_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the marts from the export and both re-export feeds, and publish them
+    together if every declared check passes; returns the published fact."""
+    feeds = [sales_updates(spark, data_dir), sales_revisions(spark, data_dir)]
+    return publication.publish_checked_marts(TableStore(spark), raw_sales(spark, data_dir), feeds, state_lookup(spark, data_dir))
+
+
 # ---------------------------------------------------------------- streaming
 
 

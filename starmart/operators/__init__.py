@@ -39,10 +39,11 @@ from starmart.operators.quality import (
     check_freshness,
     check_relationship,
     check_unique,
+    failed_checks,
     run_checks,
 )
 from starmart.operators.sketches import approx_distinct_by, approx_quantiles_by, frequent_values
-from starmart.operators.versions import latest_version, version_history
+from starmart.operators.versions import attach_valid_version, latest_version, version_history
 
 __all__ = [
     "Check",
@@ -51,6 +52,7 @@ __all__ = [
     "attach_composite_key",
     "attach_key",
     "attach_nullable_key",
+    "attach_valid_version",
     "broadcast_if_small",
     "check_freshness",
     "check_relationship",
@@ -58,6 +60,7 @@ __all__ = [
     "dense_revenue_rank",
     "drop_columns",
     "dropped_rows",
+    "failed_checks",
     "filter_prefix",
     "first_of_group",
     "fits_in",

@@ -117,22 +117,37 @@ def relationship(relation: str, col: str, parent: str, parent_column: str | None
     return Check(relation, col, "relationships", parent=parent, parent_column=parent_column or col)
 
 
-def _row_level_failures(check: Check) -> Column:
-    """Failure count of a row-level check, as an aggregate expression."""
+ROW_LEVEL_KINDS = ("not_null", "min", "max", "accepted_values")
+
+
+def _violated(check: Check) -> Column:
+    """Whether a row fails a row-level check."""
     c = F.col(check.column)
     scope = F.expr(check.where) if check.where else F.lit(True)
     if check.kind == "not_null":
-        return F.count_if(scope & c.isNull())
+        return scope & c.isNull()
     if check.kind == "min":
-        return F.count_if(scope & (c < F.lit(check.bound)))
+        return scope & (c < F.lit(check.bound))
     if check.kind == "max":
-        return F.count_if(scope & (c > F.lit(check.bound)))
+        return scope & (c > F.lit(check.bound))
     if check.kind == "accepted_values":
-        bad = scope & c.isNotNull() & ~c.isin(*check.values)
-        return F.count_distinct(F.when(bad, c))
+        return scope & c.isNotNull() & ~c.isin(*check.values)
     raise ValueError(f"not a row-level check: {check.kind}")
 
 
+def _row_level_failures(check: Check) -> Column:
+    """Failure count of a row-level check, as an aggregate expression."""
+    if check.kind == "accepted_values":
+        return F.count_distinct(F.when(_violated(check), F.col(check.column)))
+    return F.count_if(_violated(check))
+
+
+def failed_checks(checks: Sequence[Check]) -> Column:
+    """The ids of the row-level checks among ``checks`` that a row fails, in order."""
+    ids = [F.when(_violated(c), F.lit(c.check_id)) for c in checks if c.kind in ROW_LEVEL_KINDS]
+    return F.filter(F.array(*ids), lambda check_id: check_id.isNotNull())
+
+
 def _as_rows(one_row: DataFrame, ids: Sequence[str]) -> DataFrame:
     """Turn a one-row aggregate with columns ``c0..cN`` into (check_id, failures) rows."""
     pairs = [
@@ -155,7 +170,7 @@ def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> Data
     for relation in relations:
         df = tables[relation]
         mine = [c for c in checks if c.relation == relation]
-        row_level = [c for c in mine if c.kind in ("not_null", "min", "max", "accepted_values")]
+        row_level = [c for c in mine if c.kind in ROW_LEVEL_KINDS]
         if row_level:
             agg = df.agg(*[_row_level_failures(c).alias(f"c{i}") for i, c in enumerate(row_level)])
             parts.append(_as_rows(agg, [c.check_id for c in row_level]).withColumn("relation", F.lit(relation)))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.dedup import keep_first
+from starmart.operators.joins import BROADCAST_MAX_ROWS, fits_in
 
 
 def latest_version(df: DataFrame, key: Sequence[str], newest_first: Sequence[Column]) -> DataFrame:
@@ -39,3 +40,37 @@ def version_history(
         .withColumn("valid_to", nxt)
         .withColumn("is_current", F.lead(F.lit(1)).over(w).isNull())
     )
+
+
+def attach_valid_version(
+    df: DataFrame, history: DataFrame, key: Sequence[str], at: Column, version: str, columns: Sequence[str]
+) -> DataFrame:
+    """Fetch, for each row, the version of its ``key`` that was valid at the
+    instant ``at``: its number (1 for the oldest) as ``version``, and ``columns``.
+
+    ``history`` has ``key``, ``columns``, ``valid_from`` and ``valid_to``; a version is
+    valid from the first instant on and before the second, and a NULL bound is open.
+    Rows without such a version keep NULLs, and so do those with a NULL in the key
+    or the instant.  No row is dropped or repeated.
+
+    The versions of a key become one array before the join, so a row meets one
+    partner instead of every version.  An array grows with the changes of its key,
+    never with ``df``.
+    """
+    ordered = F.struct("valid_from", F.col("valid_to").isNull().alias("open"), "valid_to", *columns)
+    versions = history.groupBy(*[F.col(k).alias(f"__{k}") for k in key]).agg(
+        F.sort_array(F.collect_list(ordered)).alias("__versions")
+    )
+    if fits_in(history, BROADCAST_MAX_ROWS):
+        versions = F.broadcast(versions)
+    same_key = F.lit(True)
+    for k in key:
+        same_key &= F.col(k) == F.col(f"__{k}")
+    numbered = F.transform("__versions", lambda v, number: F.struct((number + 1).alias("number"), v.alias("row")))
+    valid = F.filter(
+        numbered,
+        lambda v: F.coalesce(v["row"]["valid_from"] <= at, at.isNotNull()) & F.coalesce(at < v["row"]["valid_to"], at.isNotNull()),
+    )
+    joined = df.join(versions, same_key, "left").withColumn("__valid", F.get(valid, F.lit(0)))
+    fetched = [F.col("__valid.number").alias(version), *[F.col(f"__valid.row.{c}").alias(c) for c in columns]]
+    return joined.select(*df.columns, *fetched)

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starmart.operators import attach_valid_version
 from starmart.plans import marts
 
 HISTORY_SCHEMA = T.StructType(
@@ -85,3 +86,25 @@ def snapshot(history: DataFrame, members: DataFrame, built_at: Column) -> DataFr
 
 def empty_history(spark) -> DataFrame:
     return spark.createDataFrame([], HISTORY_SCHEMA)
+
+
+def fact_sales_as_ordered(lines: DataFrame, history: DataFrame) -> DataFrame:
+    """Sales lines with the attributes that their product, destination and channel
+    had on the order date, at midnight UTC, and the number of that version.
+
+    A later build closes versions and adds new ones, but changes no line ordered
+    before it.  A line whose member had no valid version keeps NULLs.
+    """
+    dims = {"product_version": marts.PRODUCT, "location_version": marts.LOCATION, "channel_version": marts.CHANNEL}
+    keys = [k for dim in dims.values() for k in dim.keys]
+    fact = lines.select("row_id", "order_date", "order_value", *keys)
+    ordered_at = F.timestamp_seconds(F.unix_date("order_date").cast("long") * 86_400)
+    for version, dim in dims.items():
+        members = history.where(F.col("relation") == dim.name).select(
+            *[F.get("member", F.lit(i)).cast(lines.schema[k].dataType).alias(k) for i, k in enumerate(dim.keys)],
+            *[F.col("attributes")[a].alias(a) for a in dim.attrs],
+            "valid_from",
+            "valid_to",
+        )
+        fact = attach_valid_version(fact, members, dim.keys, ordered_at, version, dim.attrs)
+    return fact.drop(*keys)

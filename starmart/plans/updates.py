@@ -18,6 +18,7 @@ sku)``) are read through :meth:`SalesLineStore.lines`.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -68,16 +69,23 @@ def newest_versions(versions: DataFrame) -> DataFrame:
     return latest_version(versions, ["index"], _newest_first())
 
 
-def merge_sales_updates(raw: DataFrame, updates: DataFrame, states: DataFrame) -> DataFrame:
-    """Cleaned lines after applying the re-exports: newest version per line,
-    then cleaned exactly as the initial export is (including keeping the
-    lowest index per ``(order_id, sku)``).
+def newest_rows(raw: DataFrame, *feeds: DataFrame) -> DataFrame:
+    """The newest version of every raw row, in the export's layout.  Of equally
+    new ones, that of the later feed counts.
 
     A re-export beats the initial row, whose index is unique, so only the
     re-exports are ordered."""
-    restated = newest_versions(update_versions(updates)).select(*RAW_SALES_COLUMNS)
-    untouched = raw.select(*RAW_SALES_COLUMNS).join(restated.select("index"), "index", "left_anti")
-    return clean_sales(stage_sales(untouched.unionByName(restated)), states)
+    versions = [update_versions(feed).withColumn("feed", F.lit(number)) for number, feed in enumerate(feeds)]
+    newest = latest_version(reduce(DataFrame.unionByName, versions), ["index"], [*_newest_first(), F.col("feed").desc()])
+    restated = newest.select(*RAW_SALES_COLUMNS)
+    return raw.select(*RAW_SALES_COLUMNS).join(restated.select("index"), "index", "left_anti").unionByName(restated)
+
+
+def merge_sales_updates(raw: DataFrame, updates: DataFrame, states: DataFrame) -> DataFrame:
+    """Cleaned lines after applying the re-exports: newest version per line,
+    then cleaned exactly as the initial export is (including keeping the
+    lowest index per ``(order_id, sku)``)."""
+    return clean_sales(stage_sales(newest_rows(raw, updates)), states)
 
 
 def sales_as_of(raw: DataFrame, updates: DataFrame, states: DataFrame, as_of: datetime | str) -> DataFrame:

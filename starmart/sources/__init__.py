@@ -18,12 +18,14 @@ from starmart.sources.store import (
     replace_table,
     scan_table,
 )
+from starmart.sources.table_set import TableSet
 
 __all__ = [
     "DEFAULT_NAMESPACE",
     "RAW_SALES_COLUMNS",
     "RAW_SALES_SCHEMA",
     "STATE_LOOKUP_SCHEMA",
+    "TableSet",
     "TableStore",
     "UPDATES_SCHEMA",
     "clean_namespace",
