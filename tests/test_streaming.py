@@ -11,6 +11,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from starmart import jobs
 from starmart.plans import reports, updates
 from starmart.plans.sales import clean_rows, stage_sales
 from starmart.sources import TableStore, read_table
@@ -183,3 +184,16 @@ def test_final_dates_do_not_depend_on_the_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert got == [("2022-05-01", 1, 30.0), ("2022-05-02", 1, 30.0), ("2022-07-20", 1, 30.0)]
+
+
+def test_files_of_one_export_do_not_make_each_other_late(spark):
+    """The first file has the newest date, four months after that of the second."""
+    root = tempfile.mkdtemp(prefix="final-", dir="/tmp")
+    for index, date in ((1, "09-30-22"), (2, "05-01-22")):
+        row = with_changes(GOLDEN_ROWS[5], index=index, date=date)
+        raw_frame(spark, [row]).coalesce(1).write.mode("append").parquet(f"{root}/sale_report.parquet")
+        time.sleep(1.1)  # files are taken in the order of their times
+    updates_frame(spark, []).write.parquet(f"{root}/sale_report_updates.parquet")
+    lookup_frame(spark).write.parquet(f"{root}/state_lookup.parquet")
+    got = jobs.late_row_watermark_revenue(spark, root)
+    assert [(str(r.order_date), r.rows) for r in got.collect()] == [("2022-05-01", 1)]
