@@ -27,6 +27,7 @@ from starmart.operators.joins import (
     fits_in,
     reduce_lookup,
     resolve_lookup,
+    without_ids,
 )
 from starmart.operators.profile import profile_columns
 from starmart.operators.project import (
@@ -83,4 +84,5 @@ __all__ = [
     "top_k",
     "top_k_per_group",
     "version_history",
+    "without_ids",
 ]

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import instant, parse_date, utc_date
-from starmart.operators import latest_version, version_history
+from starmart.operators import latest_version, version_history, without_ids
 from starmart.plans.sales import (
     CLEAN_COLUMNS,
     clean_rows,
@@ -77,8 +77,8 @@ def newest_rows(raw: DataFrame, *feeds: DataFrame) -> DataFrame:
     re-exports are ordered."""
     versions = [update_versions(feed).withColumn("feed", F.lit(number)) for number, feed in enumerate(feeds)]
     newest = latest_version(reduce(DataFrame.unionByName, versions), ["index"], [*_newest_first(), F.col("feed").desc()])
-    restated = newest.select(*RAW_SALES_COLUMNS)
-    return raw.select(*RAW_SALES_COLUMNS).join(restated.select("index"), "index", "left_anti").unionByName(restated)
+    restated = reduce(DataFrame.unionByName, [feed.select("index") for feed in feeds])
+    return without_ids(raw.select(*RAW_SALES_COLUMNS), restated, "index").unionByName(newest.select(*RAW_SALES_COLUMNS))
 
 
 def merge_sales_updates(raw: DataFrame, updates: DataFrame, states: DataFrame) -> DataFrame:
@@ -337,8 +337,9 @@ class SalesLineStore:
         initial = self.store.spark.read.parquet(f"{folder}/{self.INITIAL}")
         if not later:
             return initial
-        newest = latest_version(self.store.spark.read.parquet(*later), ["row_id"], _newest_first())
-        return initial.join(newest.select("row_id"), "row_id", "left_anti").unionByName(newest)
+        restated = self.store.spark.read.parquet(*later)
+        newest = latest_version(restated, ["row_id"], _newest_first())
+        return without_ids(initial, restated, "row_id").unionByName(newest)
 
     def lines(self) -> DataFrame:
         """The cleaned lines: lowest index per ``(order_id, sku)``."""

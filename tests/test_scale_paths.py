@@ -3,14 +3,17 @@ to broadcast, and a line key holding a third of all rows."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from starmart.operators import joins
 from starmart.plans import marts, sales
 from starmart.plans.sales import clean_sales, stage_sales
+from starmart.plans.updates import newest_rows
 from starmart.sources import read_table
 from tests.compare import diff, spark_rows
-from tests.rows import GOLDEN_ROWS, lookup_frame, raw_frame, with_changes
+from tests.rows import GOLDEN_ROWS, lookup_frame, raw_frame, updates_frame, with_changes
 
 
 def test_fact_without_broadcasts_matches(spark, small_dir, monkeypatch):
@@ -68,3 +71,30 @@ def test_skewed_sku_counts(spark):
 
     got = {r.sku: r.est_lines for r in reports.frequent_skus(lines).collect()}
     assert got["SET389-S"] == 301.0
+
+
+def test_ids_near_and_far_apart_are_left_out(spark, monkeypatch):
+    ids = [-40_000, -7, 0, 1, 8, 32_768, 32_769, 100_000]
+    df = spark.createDataFrame([(i, str(i)) for i in ids], "id long, text string")
+    gone = spark.createDataFrame([(i,) for i in (-7, 0, 8, 8, 9, 32_768, 10**12)], "id long")
+    for most in (joins.BITMAPS_MAX, 1):
+        monkeypatch.setattr(joins, "BITMAPS_MAX", most)
+        got = joins.without_ids(df, gone, "id")
+        assert got.columns == df.columns
+        assert sorted(r.id for r in got.collect()) == [-40_000, 1, 32_769, 100_000]
+
+
+def test_lines_never_restated_are_not_moved(spark):
+    """However many lines are restated, the others of the export are not sorted or sent."""
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        feed = updates_frame(spark, [("f1", dt.datetime(2022, 6, 1), *with_changes(GOLDEN_ROWS[0], qty=9))])
+        rows = newest_rows(raw_frame(spark), feed)
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        got = {r["index"]: r.qty for r in rows.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "SortMergeJoin" not in plan
+    assert len(got) == len(GOLDEN_ROWS)
+    assert got[GOLDEN_ROWS[0][0]] == 9
