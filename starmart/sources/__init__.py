@@ -12,6 +12,7 @@ from starmart.sources.store import (
     TableStore,
     clean_namespace,
     describe_table,
+    divide_shuffles,
     files_state,
     preview,
     publish_view,
@@ -30,6 +31,7 @@ __all__ = [
     "UPDATES_SCHEMA",
     "clean_namespace",
     "describe_table",
+    "divide_shuffles",
     "files_state",
     "read_lookup_csv",
     "preview",

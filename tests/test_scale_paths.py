@@ -4,14 +4,16 @@ to broadcast, and a line key holding a third of all rows."""
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
+from starmart import jobs
 from starmart.operators import joins
 from starmart.plans import marts, sales
 from starmart.plans.sales import clean_sales, stage_sales
 from starmart.plans.updates import newest_rows
-from starmart.sources import read_table
+from starmart.sources import read_table, store
 from tests.compare import diff, spark_rows
 from tests.rows import GOLDEN_ROWS, lookup_frame, raw_frame, updates_frame, with_changes
 
@@ -98,3 +100,15 @@ def test_lines_never_restated_are_not_moved(spark):
     assert "SortMergeJoin" not in plan
     assert len(got) == len(GOLDEN_ROWS)
     assert got[GOLDEN_ROWS[0][0]] == 9
+
+
+def test_large_tables_get_more_partitions(spark, small_dir, monkeypatch):
+    setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    try:
+        jobs.raw_sales(spark, small_dir)
+        assert spark.conf.get(setting, None) is None
+        monkeypatch.setattr(store, "PARTITION_BYTES", 1000)
+        jobs.raw_sales(spark, small_dir)
+        assert int(spark.conf.get(setting)) == os.path.getsize(f"{small_dir}/sale_report.parquet") // 1000
+    finally:
+        spark.conf.unset(setting)
