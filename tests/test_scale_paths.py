@@ -8,7 +8,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from starmart import jobs
+from starmart import jobs, session
 from starmart.operators import joins
 from starmart.plans import marts, sales
 from starmart.plans.sales import clean_sales, stage_sales
@@ -112,3 +112,11 @@ def test_large_tables_get_more_partitions(spark, small_dir, monkeypatch):
         assert int(spark.conf.get(setting)) == os.path.getsize(f"{small_dir}/sale_report.parquet") // 1000
     finally:
         spark.conf.unset(setting)
+
+
+def test_dimension_history_keeps_only_columns_of_dimensions(spark, small_dir):
+    before = len(session._intermediates)
+    jobs.dimension_snapshot_history(spark, small_dir).count()
+    written = session._intermediates[before:]
+    assert written
+    assert not any("promotion_id" in spark.read.parquet(path).columns for path in written)
