@@ -102,6 +102,26 @@ def test_lines_never_restated_are_not_moved(spark):
     assert got[GOLDEN_ROWS[0][0]] == 9
 
 
+def test_repeated_keys_dont_move_whole_lines(spark, capsys, monkeypatch):
+    """However many orders and SKUs repeat, only keys and ids are sent, also where
+    new lines have ids far from the others."""
+    monkeypatch.setattr(joins, "BITMAPS_MAX", 3)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        far = [with_changes(GOLDEN_ROWS[7], index=5_000_000_000 + i, order_id=f"F-{i // 2}") for i in range(8)]
+        lines = clean_sales(stage_sales(raw_frame(spark, [*GOLDEN_ROWS, *far])), lookup_frame(spark))
+        capsys.readouterr()
+        lines.explain("formatted")
+        sent = [part for part in capsys.readouterr().out.split("\n\n") if ") Exchange" in part and "Input" in part]
+        got = {r.row_id for r in lines.collect() if r.row_id >= 5_000_000_000}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert sent
+    assert not any("promotion_id" in part for part in sent)
+    assert got == {5_000_000_000 + i for i in (0, 2, 4, 6)}
+
+
 def test_large_tables_get_more_partitions(spark, small_dir, monkeypatch):
     setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
     try:
