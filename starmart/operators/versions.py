@@ -18,8 +18,13 @@ from starmart.operators.joins import BROADCAST_MAX_ROWS, fits_in
 
 
 def latest_version(df: DataFrame, key: Sequence[str], newest_first: Sequence[Column]) -> DataFrame:
-    """One row per key: the newest by ``newest_first`` (descending orders)."""
-    return keep_first(df, key, newest_first)
+    """One row per key: the newest by ``newest_first`` (descending orders).
+
+    A key has few versions, so rows go to their key's partition before they are
+    put in order.  A task then sorts its share of a shuffle, never all that it has
+    read of a file.
+    """
+    return keep_first(df.repartition(*key), key, newest_first)
 
 
 def version_history(

@@ -12,7 +12,7 @@ from starmart import jobs, session
 from starmart.operators import joins
 from starmart.plans import marts, sales
 from starmart.plans.sales import clean_sales, stage_sales
-from starmart.plans.updates import newest_rows
+from starmart.plans.updates import newest_rows, newest_versions, update_versions
 from starmart.sources import read_table, store
 from tests.compare import diff, spark_rows
 from tests.rows import GOLDEN_ROWS, lookup_frame, raw_frame, updates_frame, with_changes
@@ -122,6 +122,15 @@ def test_repeated_keys_dont_move_whole_lines(spark, capsys, monkeypatch):
     assert got == {5_000_000_000 + i for i in (0, 2, 4, 6)}
 
 
+def test_versions_are_sorted_after_they_are_divided(spark):
+    """No task sorts all rows that it reads of a file."""
+    feed = updates_frame(spark, [("f1", dt.datetime(2022, 6, day), *with_changes(GOLDEN_ROWS[0], qty=day)) for day in (1, 3, 2)])
+    newest = newest_versions(update_versions(feed))
+    plan = newest._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("Exchange") > plan.rindex("Sort ")
+    assert [r.qty for r in newest.collect()] == [3]
+
+
 def test_large_tables_get_more_partitions(spark, small_dir, monkeypatch):
     setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
     try:
