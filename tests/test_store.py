@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from starmart import jobs
@@ -103,6 +104,23 @@ def test_csv_reports_what_it_cannot_read(spark):
     assert (two.rejected, two.qty, two.amount, two.b2b, two.status) == ([], None, None, True, None)
 
 
+@pytest.mark.parametrize("status", ["Shipped, paid", 'two\nlines, ""\n\n"quoted"\n', "\n"])
+def test_many_tasks_read_one_csv_file(spark, status):
+    """Wherever the file is divided, also inside a quoted field, its records stay whole."""
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-", dir="/tmp"), "long.csv")
+    with open(path, "w") as handle:
+        quoted = status.replace('"', '""')
+        handle.write("Status,index\n" + "".join(f'"{quoted}",{i}\n' for i in range(200)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    try:
+        back = read_csv(spark, path, RAW_SALES_SCHEMA)
+        assert "FileScan text" in back._jdf.queryExecution().executedPlan().toString()  # divided, unlike CSV with line breaks
+        assert sorted((row["index"], row.status) for row in back.collect()) == [(i, status) for i in range(200)]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_lookup_csv_is_ranked_by_its_order(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="csv-", dir="/tmp"), "lookup.csv")
     with open(path, "w") as handle:
