@@ -141,6 +141,23 @@ def test_large_tables_get_more_partitions(spark, small_dir, monkeypatch):
         assert int(spark.conf.get(setting)) == os.path.getsize(f"{small_dir}/sale_report.parquet") // 1000
     finally:
         spark.conf.unset(setting)
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+
+
+def test_merged_partitions_of_large_tables_stay_small(spark, small_dir, monkeypatch):
+    """Else the ids that a task sorts grow with the table."""
+    settings = [f"spark.sql.adaptive.{s}" for s in ("advisoryPartitionSizeInBytes", "coalescePartitions.initialPartitionNum")]
+    monkeypatch.setattr(store, "PARTITION_BYTES", 1000)
+    try:
+        jobs.raw_sales(spark, small_dir)
+        assert int(spark.conf.get(settings[0])) == store.MERGED_BYTES
+        spark.conf.set(settings[0], "1m")
+        spark.conf.unset(settings[1])
+        jobs.raw_sales(spark, small_dir)
+        assert spark.conf.get(settings[0]) == "1m"
+    finally:
+        for setting in settings:
+            spark.conf.unset(setting)
 
 
 def test_dimension_history_keeps_only_columns_of_dimensions(spark, small_dir):
