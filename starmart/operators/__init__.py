@@ -27,6 +27,7 @@ from starmart.operators.joins import (
     fits_in,
     reduce_lookup,
     resolve_lookup,
+    with_ids,
     without_ids,
 )
 from starmart.operators.profile import profile_columns
@@ -84,5 +85,6 @@ __all__ = [
     "top_k",
     "top_k_per_group",
     "version_history",
+    "with_ids",
     "without_ids",
 ]

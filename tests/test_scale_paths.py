@@ -9,7 +9,7 @@ import os
 from pyspark.sql import functions as F
 
 from starmart import jobs, session
-from starmart.operators import joins
+from starmart.operators import joins, keep_lowest_id
 from starmart.plans import marts, sales
 from starmart.plans.sales import clean_sales, stage_sales
 from starmart.plans.updates import newest_rows, newest_versions, update_versions
@@ -166,3 +166,26 @@ def test_dimension_history_keeps_only_columns_of_dimensions(spark, small_dir):
     written = session._intermediates[before:]
     assert written
     assert not any("promotion_id" in spark.read.parquet(path).columns for path in written)
+
+
+def test_merged_partitions_stay_small_however_many_there_are(spark, small_dir):
+    """A session with more partitions than a table needs merges them all the same."""
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.unset(setting)
+    try:
+        jobs.raw_sales(spark, small_dir)
+        assert int(spark.conf.get(setting)) == store.MERGED_BYTES
+    finally:
+        spark.conf.unset(setting)
+
+
+def test_duplicates_are_found_without_sorting_all_ids(spark):
+    """However many lines there are, no task puts all their ids in order to compare them."""
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = keep_lowest_id(raw_frame(spark), ["order_id", "sku"], "index")
+        plan = lines._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "SortMergeJoin" not in plan
