@@ -48,7 +48,7 @@ def version_history(
 
 
 def attach_valid_version(
-    df: DataFrame, history: DataFrame, key: Sequence[str], at: Column, version: str, columns: Sequence[str]
+    df: DataFrame, history: DataFrame, key: Sequence[str], at: Column, version: str, columns: Sequence[str], keep=None
 ) -> DataFrame:
     """Fetch, for each row, the version of its ``key`` that was valid at the
     instant ``at``: its number (1 for the oldest) as ``version``, and ``columns``.
@@ -60,22 +60,34 @@ def attach_valid_version(
 
     The versions of a key become one array before the join, so a row meets one
     partner instead of every version.  An array grows with the changes of its key,
-    never with ``df``.
+    never with ``df``.  If the history is too large to broadcast, the arrays of frequent
+    keys still are, so only rows with a rare key are sent to theirs.  ``df`` is then read
+    several times, after ``keep`` (for instance writing to the checkpoint folder).
     """
     ordered = F.struct("valid_from", F.col("valid_to").isNull().alias("open"), "valid_to", *columns)
     versions = history.groupBy(*[F.col(k).alias(f"__{k}") for k in key]).agg(
         F.sort_array(F.collect_list(ordered)).alias("__versions")
     )
-    if fits_in(history, BROADCAST_MAX_ROWS):
-        versions = F.broadcast(versions)
-    same_key = F.lit(True)
+    same_key, no_key = F.lit(True), F.lit(False)
     for k in key:
         same_key &= F.col(k) == F.col(f"__{k}")
+        no_key |= F.col(k).isNull()
     numbered = F.transform("__versions", lambda v, number: F.struct((number + 1).alias("number"), v.alias("row")))
     valid = F.filter(
         numbered,
         lambda v: F.coalesce(v["row"]["valid_from"] <= at, at.isNotNull()) & F.coalesce(at < v["row"]["valid_to"], at.isNotNull()),
     )
-    joined = df.join(versions, same_key, "left").withColumn("__valid", F.get(valid, F.lit(0)))
     fetched = [F.col("__valid.number").alias(version), *[F.col(f"__valid.row.{c}").alias(c) for c in columns]]
-    return joined.select(*df.columns, *fetched)
+
+    def fetch(joined: DataFrame) -> DataFrame:
+        return joined.withColumn("__valid", F.get(valid, F.lit(0))).select(*df.columns, *fetched)
+
+    if fits_in(history, BROADCAST_MAX_ROWS):
+        return fetch(df.join(F.broadcast(versions), same_key, "left"))
+    df = keep(df) if keep is not None else df
+    rows_per_key = df.groupBy(*[F.col(k).alias(f"__{k}") for k in key]).agg(F.count("*").alias("__rows"))
+    frequent = rows_per_key.where(F.col("__rows") * BROADCAST_MAX_ROWS > df.count())  # so they are fewer than the bound
+    near = F.broadcast(frequent.join(versions, [f"__{k}" for k in key], "left"))
+    here = df.join(near, same_key, "left").where(F.col("__rows").isNotNull() | no_key)
+    rare = df.where(~no_key).join(F.broadcast(frequent), same_key, "left_anti")
+    return fetch(here).unionByName(fetch(rare.join(versions, same_key, "left")))

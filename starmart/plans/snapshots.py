@@ -88,12 +88,13 @@ def empty_history(spark) -> DataFrame:
     return spark.createDataFrame([], HISTORY_SCHEMA)
 
 
-def fact_sales_as_ordered(lines: DataFrame, history: DataFrame) -> DataFrame:
+def fact_sales_as_ordered(lines: DataFrame, history: DataFrame, keep=None) -> DataFrame:
     """Sales lines with the attributes that their product, destination and channel
     had on the order date, at midnight UTC, and the number of that version.
 
     A later build closes versions and adds new ones, but changes no line ordered
-    before it.  A line whose member had no valid version keeps NULLs.
+    before it.  A line whose member had no valid version keeps NULLs.  ``keep`` is
+    applied to lines that are read several times, as those of a large history are.
     """
     dims = {"product_version": marts.PRODUCT, "location_version": marts.LOCATION, "channel_version": marts.CHANNEL}
     keys = [k for dim in dims.values() for k in dim.keys]
@@ -106,5 +107,5 @@ def fact_sales_as_ordered(lines: DataFrame, history: DataFrame) -> DataFrame:
             "valid_from",
             "valid_to",
         )
-        fact = attach_valid_version(fact, members, dim.keys, ordered_at, version, dim.attrs)
-    return fact.drop(*keys)
+        fact = attach_valid_version(fact, members, dim.keys, ordered_at, version, dim.attrs, keep).drop(*dim.keys)
+    return fact

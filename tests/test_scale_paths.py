@@ -9,7 +9,7 @@ import os
 from pyspark.sql import functions as F
 
 from starmart import jobs, session
-from starmart.operators import joins, keep_lowest_id
+from starmart.operators import joins, keep_lowest_id, one_per_key, versions
 from starmart.plans import marts, sales
 from starmart.plans.sales import clean_sales, stage_sales
 from starmart.plans.updates import newest_rows, newest_versions, update_versions
@@ -189,3 +189,41 @@ def test_duplicates_are_found_without_sorting_all_ids(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     assert "SortMergeJoin" not in plan
+
+
+def test_lines_of_many_members_are_not_moved(spark, monkeypatch):
+    """Attributes of more members than can be broadcast are read where the lines are."""
+    monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 2)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        members = one_per_key(spark.range(8).selectExpr("id", "id % 4 AS k", "id * 10 AS a"), ["k"], ["a"], "id")
+        plan = members._jdf.queryExecution().executedPlan().toString()
+        got = sorted(tuple(r) for r in members.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "SortMergeJoin" not in plan
+    assert got == [(0, 0), (1, 10), (2, 20), (3, 30)]
+
+
+def test_only_rows_with_rare_keys_are_sent_to_a_large_history(spark, monkeypatch):
+    """Frequent keys, with and without versions, rare ones and NULL give the same rows as a small history does."""
+    keys = ["a"] * 6 + ["gone"] * 6 + ["b", "c", "d", None, None]
+    df = spark.createDataFrame([(i, k, dt.datetime(2024, 1, 1 + i % 4)) for i, k in enumerate(keys)], "id long, k string, at timestamp")
+    bounds = [(None, dt.datetime(2024, 1, 3)), (dt.datetime(2024, 1, 3), None)]
+    history = spark.createDataFrame(
+        [(k, f"{k}{i}", *bound) for k in ("a", "b", "c", "e") for i, bound in enumerate(bounds)],
+        "k string, name string, valid_from timestamp, valid_to timestamp",
+    )
+    kept = []
+
+    def attached():
+        result = versions.attach_valid_version(df, history, ["k"], F.col("at"), "version", ["name"], lambda rows: kept.append(rows) or rows)
+        return result.columns, sorted(result.collect(), key=lambda r: r.id)
+
+    small = attached()
+    assert not kept
+    monkeypatch.setattr(versions, "BROADCAST_MAX_ROWS", 4)
+    assert attached() == small
+    assert len(kept) == 1
+    assert [r.name for r in small[1]][:4] == ["a0", "a0", "a1", "a1"]
